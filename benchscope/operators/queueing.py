@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchscope.functions.rounding import r2, r3
+from benchscope.session import pickle_by_value
 
 HEADROOM = 1.05
 CURVE_POINTS = 50
@@ -136,5 +137,6 @@ def fit_service_rate(usable: DataFrame, keys: list[str]) -> DataFrame:
         row.update({"runs": [len(pdf)], "mu_fit": [mu], "sse": [sse]})
         return pd.DataFrame(row)
 
+    pickle_by_value(__name__)
     return (usable.select(*keys, "avg_latency_ms", "throughput_tps")
             .groupBy(*keys).applyInPandas(fit, out_schema))

@@ -58,3 +58,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), "benchscope", purpose, uuid.uuid4().hex)
+
+
+def pickle_by_value(module_name: str) -> None:
+    """Ship a module's functions inside pandas-function closures.
+
+    Workers then need only numpy and pandas, not this package, on their
+    path.  On clusters that distribute the package (``--py-files``) this is
+    harmless.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    if module_name not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(module)
