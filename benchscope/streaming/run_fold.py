@@ -1,0 +1,93 @@
+"""Stateful per-run fold of request outcomes that leaves warm-up requests out.
+
+The warm-up requests of a run are its 3 lowest issue numbers, which a stream
+only knows for sure once every row has arrived.  The state of a run keeps
+the 3 lowest-``seq`` requests seen so far apart from the running sums of all
+other requests.  When a lower ``seq`` arrives, the request it pushes out of
+the warm-up set can never re-enter it, so it is folded into the sums.  The
+state is constant-size per run, and the result after all input equals the
+batch metrics whatever the arrival order.
+
+Input rows must already be deduplicated on ``(run_id, seq)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from benchscope.session import pickle_by_value
+
+WARMUP = 3
+
+STATE_SCHEMA = ("version long, attempts long, successes long, latency_sum_us long, "
+                "first_start_us long, last_end_us long, "
+                "warm_seq array<long>, warm_ok array<boolean>, warm_lat array<long>, "
+                "warm_start array<long>, warm_end array<long>")
+OUTPUT_SCHEMA = ("run_id long, version long, attempts long, successes long, latency_sum_us long, "
+                 "first_start_us long, last_end_us long")
+_NULL = -(2 ** 63)  # stands for NULL inside integer arrays of the state
+
+
+def outcome_rows(requests: DataFrame) -> DataFrame:
+    """Columns the fold needs: keys, microsecond times, success and latency."""
+    success = F.col("error").isNull() & F.col("ended_at").isNotNull()
+    return requests.select(
+        "run_id", "seq",
+        F.unix_micros("started_at").alias("start_us"),
+        F.unix_micros("ended_at").alias("end_us"),
+        success.alias("success"),
+        F.when(success, F.unix_micros("ended_at") - F.unix_micros("started_at")).alias("latency_us"))
+
+
+def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        (version, attempts, successes, lat_sum, first_start, last_end,
+         w_seq, w_ok, w_lat, w_start, w_end) = state.get
+        warm = pd.DataFrame({"seq": list(w_seq), "success": list(w_ok),
+                             "latency_us": [np.nan if v == _NULL else v for v in w_lat],
+                             "start_us": [np.nan if v == _NULL else v for v in w_start],
+                             "end_us": [np.nan if v == _NULL else v for v in w_end]})
+    else:
+        version, attempts, successes, lat_sum = 0, 0, 0, 0
+        first_start, last_end = None, None
+        warm = pd.DataFrame({"seq": [], "success": [], "latency_us": [], "start_us": [],
+                             "end_us": []})
+    for chunk in chunks:
+        pool = pd.concat([warm, chunk[["seq", "success", "latency_us", "start_us", "end_us"]]],
+                         ignore_index=True).sort_values("seq", kind="mergesort")
+        warm, out = pool.iloc[:WARMUP], pool.iloc[WARMUP:]
+        if len(out):
+            ok = out["success"].astype(bool)
+            attempts += int(len(out))
+            successes += int(ok.sum())
+            lat_sum += int(out.loc[ok, "latency_us"].astype("int64").sum())
+            s_min = out["start_us"].min()
+            e_max = out["end_us"].max()
+            if not pd.isna(s_min):
+                first_start = int(s_min) if first_start is None else min(first_start, int(s_min))
+            if not pd.isna(e_max):
+                last_end = int(e_max) if last_end is None else max(last_end, int(e_max))
+    version += 1
+
+    def ints(col):
+        return [_NULL if pd.isna(v) else int(v) for v in warm[col]]
+
+    state.update((version, attempts, successes, lat_sum, first_start, last_end,
+                  [int(v) for v in warm["seq"]], [bool(v) for v in warm["success"]],
+                  ints("latency_us"), ints("start_us"), ints("end_us")))
+    yield pd.DataFrame({"run_id": [key[0]], "version": [version], "attempts": [attempts],
+                        "successes": [successes], "latency_sum_us": [lat_sum],
+                        "first_start_us": [first_start], "last_end_us": [last_end]})
+
+
+def fold_runs(distinct_outcomes: DataFrame) -> DataFrame:
+    """Per-run sums over attempts (warm-ups left out), one updated row per touched run."""
+    pickle_by_value(__name__)
+    return distinct_outcomes.groupBy("run_id").applyInPandasWithState(
+        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
