@@ -26,13 +26,13 @@ BATCH_COLUMN = "stream_batch"
 
 def read_files_stream(spark: SparkSession, path: str, schema: StructType,
                       file_name: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files arriving under ``path`` as a stream, oldest first.
+    """Parquet files arriving anywhere under ``path`` as a stream, oldest first.
 
     ``file_name`` restricts the stream to files with that name (a folder of
     several tables).
     """
     reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false").option("recursiveFileLookup", "true"))
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(path)
