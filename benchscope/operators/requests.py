@@ -26,8 +26,17 @@ REQUEST_KEY = ["run_id", "seq"]
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per logged request; repeated deliveries are identical copies."""
-    return log.dropDuplicates(REQUEST_KEY)
+    """One row per logged request; repeated deliveries are identical copies.
+
+    The log is hash-partitioned on the request key first.  Copies are rare,
+    so a map-side partial dedup would shrink nothing; partitioning up front
+    is the one shuffle the dedup needs anyway, and every later step (the
+    anti join on the same key, per-run partial aggregates) then runs on all
+    tasks instead of on the scan's few.
+    """
+    if log.isStreaming:
+        return log.dropDuplicates(REQUEST_KEY)
+    return log.repartition(*REQUEST_KEY).dropDuplicates(REQUEST_KEY)
 
 
 def success_flag() -> Column:

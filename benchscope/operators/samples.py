@@ -23,8 +23,10 @@ DEFAULT_BUCKET_SECONDS = 60
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per sample; repeated samples are identical copies."""
-    return samples.dropDuplicates(SAMPLE_KEY)
+    """One row per sample; repeated samples are identical copies (hash-partitioned first)."""
+    if samples.isStreaming:
+        return samples.dropDuplicates(SAMPLE_KEY)
+    return samples.repartition(*SAMPLE_KEY).dropDuplicates(SAMPLE_KEY)
 
 
 def _bucket(ts_col, bucket_us: int):

@@ -30,20 +30,22 @@ def running_totals(df: DataFrame, keys: list[str], block: str, order: list[Colum
 
     ``block`` must be non-decreasing in ``order``.  Each output column
     ``name`` holds the sum over all rows of the same keys up to and
-    including this row.
+    including this row.  The rows are shuffled once, by ``(keys, block)``;
+    the block totals are aggregated from that same partitioning, and only
+    the small per-block offsets move again.
     """
     staged = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()])
-    block_totals = (staged.groupBy(*keys, block)
+    inside = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = staged.select(
+        "*", *[F.sum(f"_v_{k}").over(inside).alias(f"_loc_{k}") for k in values])
+    block_totals = (local.groupBy(*keys, block)
                     .agg(*[F.sum(f"_v_{k}").alias(f"_bt_{k}") for k in values]))
     before = Window.partitionBy(*keys).orderBy(block).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = block_totals.select(
         *keys, block,
         *[F.coalesce(F.sum(f"_bt_{k}").over(before), F.lit(0)).alias(f"_off_{k}") for k in values])
-    inside = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = staged.select(
-        "*", *[F.sum(f"_v_{k}").over(inside).alias(f"_loc_{k}") for k in values])
     joined = local.join(offsets, [*keys, block], "inner")
     return joined.select(
         *df.columns, *[(F.col(f"_off_{k}") + F.col(f"_loc_{k}")).alias(k) for k in values])
@@ -58,7 +60,7 @@ def previous_value(df: DataFrame, keys: list[str], block: str, value: str,
     """
     inside = Window.partitionBy(*keys, block).orderBy(value)
     local = df.withColumn("_local_prev", F.lag(value).over(inside))
-    bounds = df.groupBy(*keys, block).agg(F.max(value).alias("_block_max"))
+    bounds = local.groupBy(*keys, block).agg(F.max(value).alias("_block_max"))
     across = Window.partitionBy(*keys).orderBy(block)
     carried = bounds.select(*keys, block, F.lag("_block_max").over(across).alias("_carried"))
     return (local.join(carried, [*keys, block], "inner")

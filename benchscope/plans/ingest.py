@@ -8,6 +8,7 @@ partitioned by date.  Re-running over the same files gives the same rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +47,16 @@ def clean_requests(labelled: DataFrame) -> DataFrame:
 def ingest_request_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean requests table, partitioned by start date; bad rows quarantined with a reason."""
     labelled = label_requests(tables.request_log(spark, base_dir), tables.runs(spark, base_dir))
-    target = clean_dir(spark, out_dir)
-    datasets.write_version(labelled.where(F.col("reason").isNotNull()), target,
-                           "request_quarantine")
-    clean = clean_requests(labelled).withColumn("start_date", F.to_date("started_at"))
-    path = datasets.write_version(clean.select(*REQUEST_COLUMNS, "start_date"), target, "requests",
-                                  partition_by=["start_date"])
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)  # feeds both writes below
+    try:
+        target = clean_dir(spark, out_dir)
+        datasets.write_version(labelled.where(F.col("reason").isNotNull()), target,
+                               "request_quarantine")
+        clean = clean_requests(labelled).withColumn("start_date", F.to_date("started_at"))
+        path = datasets.write_version(clean.select(*REQUEST_COLUMNS, "start_date"), target,
+                                      "requests", partition_by=["start_date"])
+    finally:
+        labelled.unpersist()
     return spark.read.parquet(path).select(*REQUEST_COLUMNS)
 
 

@@ -122,7 +122,9 @@ def merge_status_updates_incremental(spark: SparkSession, base_dir: str, batch_h
         .select("order_id", "batch", F.col("w.commit").alias("commit"),
                 F.col("w.new_status").alias("new_status"))
     target = table_dir(spark, out_dir)
-    log_path = datasets.write_version(changelog, target, "order_status_changelog", ["batch"])
+    # one file per arrival batch: a batch holds at most one row per order id it touched
+    log_path = datasets.write_version(changelog.repartition("batch"), target,
+                                      "order_status_changelog", ["batch"])
     stored = spark.read.parquet(log_path)
     final = (stored.groupBy("order_id")
              .agg(F.max(F.struct("batch", "new_status")).alias("_w"))
