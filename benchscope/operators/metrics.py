@@ -15,6 +15,7 @@ from benchscope.operators.requests import (
     throughput_tps,
 )
 from benchscope.operators.samples import distinct_samples, run_resource_means, tag_samples
+from benchscope.session import materialise
 
 METHOD = "measured"
 
@@ -45,7 +46,7 @@ def run_summary(log: DataFrame, samples: DataFrame, runs: DataFrame,
     Resource means come from the samples taken on the run's host within its
     span; a run without samples gets 0.0 for both.
     """
-    metrics = run_metrics(log, runs, warmup)
+    metrics = materialise(run_metrics(log, runs, warmup))  # one row per run, used twice
     spans = metrics.select("run_id", "host", F.col("first_start").alias("span_start"),
                            F.col("last_end").alias("span_end"))
     resources = run_resource_means(tag_samples(distinct_samples(samples), spans))

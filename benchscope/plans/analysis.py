@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from benchscope.functions.rounding import r2
 from benchscope.operators import metrics
 from benchscope.plans import runs as run_jobs
+from benchscope.session import materialise
 from benchscope.sources import tables
 
 SCENARIO = ["engine", "connections", "workload"]
@@ -23,7 +24,9 @@ def _hundredths(c: Column) -> Column:
 
 
 def _run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.run_metrics(tables.request_log(spark, base_dir), tables.runs(spark, base_dir))
+    """Per-run metrics, computed once for the branches that read them."""
+    return materialise(metrics.run_metrics(tables.request_log(spark, base_dir),
+                                           tables.runs(spark, base_dir)))
 
 
 def engine_ranking(spark: SparkSession, base_dir: str) -> DataFrame:

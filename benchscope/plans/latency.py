@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benchscope.operators import requests, sequences
+from benchscope.session import materialise
 from benchscope.sources import tables
 
 PERCENTILES = [50, 95, 99]
@@ -153,24 +154,25 @@ def concurrency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     a sweep over +1 (start) and -1 (end) events, ends first at equal times,
     gives the in-flight count after every event; its maximum is the answer.
     """
-    attempts = (requests.attempts_of(tables.request_log(spark, base_dir))
-                .where(F.col("ended_at").isNotNull()))
-    spans = attempts.select("run_id", F.unix_micros("started_at").alias("s"),
-                            F.unix_micros("ended_at").alias("e")).where(F.col("e") > F.col("s"))
-    events = spans.select("run_id", F.explode(F.array(
-        F.struct(F.col("s").alias("t"), F.lit(1).alias("delta")),
-        F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta")))).alias("ev")) \
-        .select("run_id", "ev.t", "ev.delta") \
-        .withColumn("_block", sequences.block_of(F.col("t"), TIME_BLOCK_US))
+    spans = (requests.attempts_of(tables.request_log(spark, base_dir))
+             .where(F.col("ended_at").isNotNull())
+             .select("run_id", F.unix_micros("started_at").alias("s"),
+                     F.unix_micros("ended_at").alias("e")))
+    # an empty interval (end <= start) contributes one zero event, so its run still appears
+    nonempty = F.col("e") > F.col("s")
+    ev = F.when(nonempty, F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("delta")),
+                                  F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta")))) \
+        .otherwise(F.array(F.struct(F.col("s").alias("t"), F.lit(0).alias("delta"))))
+    events = (spans.select("run_id", F.explode(ev).alias("ev"))
+              .select("run_id", "ev.t", "ev.delta")
+              .withColumn("_block", sequences.block_of(F.col("t"), TIME_BLOCK_US)))
     swept = sequences.running_totals(events, ["run_id"], "_block",
                                      [F.col("t"), F.col("delta")],
                                      {"in_flight": F.col("delta").cast("bigint")})
-    peaks = swept.groupBy("run_id").agg(F.max("in_flight").alias("peak"))
-    run_ids = attempts.select("run_id").distinct()
+    peaks = swept.groupBy("run_id").agg(F.max("in_flight").alias("max_in_flight"))
     conns = tables.runs(spark, base_dir).select("run_id", "connections")
-    return (run_ids.join(peaks, "run_id", "left").join(conns, "run_id", "left")
-            .select("run_id", "connections",
-                    F.coalesce(F.col("peak"), F.lit(0).cast("bigint")).alias("max_in_flight"))
+    return (peaks.join(conns, "run_id", "left")
+            .select("run_id", "connections", "max_in_flight")
             .withColumn("over_limit", F.col("max_in_flight") > F.col("connections")))
 
 
@@ -190,15 +192,16 @@ def steady_state_truncation(spark: SparkSession, base_dir: str,
           .withColumn("_block", sequences.block_of(F.col("seq"), SEQ_BLOCK)))
     ranked = sequences.running_totals(ok, ["run_id"], "_block", [F.col("seq")],
                                       {"position": F.lit(1).cast("bigint")})
-    batches = (ranked.withColumn("j", F.floor((F.col("position") - 1) / F.lit(batch)).cast("bigint") + 1)
+    batches = materialise(ranked.withColumn("j", F.floor((F.col("position") - 1) / F.lit(batch)).cast("bigint") + 1)
                .groupBy("run_id", "j")
                .agg(F.count(F.lit(1)).alias("size"), F.sum("latency_us").alias("total_us"))
-               .where(F.col("size") == batch))
+               .where(F.col("size") == batch)
+               .select("run_id", "j", "total_us"))
     # k = complete batches; incomplete last batch dropped above
     counted = batches.withColumn("_block", sequences.block_of(F.col("j"), SEQ_BLOCK))
     b = F.col("total_us").cast("decimal(20,0)")
-    cum = sequences.running_totals(counted, ["run_id"], "_block", [F.col("j")],
-                                   {"c1": b, "c2": b * b})
+    cum = materialise(sequences.running_totals(counted, ["run_id"], "_block", [F.col("j")],
+                                               {"c1": b, "c2": b * b}))
     totals = cum.groupBy("run_id").agg(F.count(F.lit(1)).alias("k"), F.sum(b).alias("t1"),
                                        F.sum(b * b).alias("t2"))
     # candidate d = j (cut after batch j) for j in 0..floor(k/2); d = 0 uses no prefix

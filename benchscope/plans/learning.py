@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from benchscope.functions.random import uniform
 from benchscope.operators import requests, samples
 from benchscope.plans import runs as run_jobs
-from benchscope.session import shared_dir
+from benchscope.session import materialise
 from benchscope.sources import tables
 
 TEST_SHARE = 0.2
@@ -27,12 +27,6 @@ ROBUST_Z_LIMIT = 3.5
 MAD_SCALE = 1.4826  # makes the MAD a consistent estimator of a normal standard deviation
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage before iterative training: a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _split(*keys: Column) -> Column:
     return F.when(uniform(SEED, "split", *keys) < F.lit(TEST_SHARE), F.lit("test")).otherwise(
         F.lit("train"))
@@ -66,7 +60,7 @@ def latency_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     over the data per level), trained on the train split of usable runs
     (latency > 0 for latency, known throughput for throughput).
     """
-    data = _materialise(run_features(spark, base_dir))
+    data = materialise(run_features(spark, base_dir))
     stages = _features(["engine", "workload"], ["log_connections", "log_rows", "cpu_pct"])
     out = data
     for target, name in [("avg_latency_ms", "predicted_latency_ms"),
@@ -104,7 +98,7 @@ def request_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_failure_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that a request fails, by logistic regression on request features."""
-    data = _materialise(request_features(spark, base_dir))
+    data = materialise(request_features(spark, base_dir))
     stages = _features(["engine", "workload", "op"],
                        ["log_connections", "hour", "host_cpu_pct", "cpu_missing"])
     lr = LogisticRegression(labelCol="failed", featuresCol="features", maxIter=50, regParam=0.01)
@@ -121,7 +115,7 @@ def run_anomaly_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     absolute deviation of each metric come from bounded quantile sketches;
     a run's score is its largest absolute robust z-score, flagged above 3.5.
     """
-    data = run_features(spark, base_dir)
+    data = materialise(run_features(spark, base_dir))
     scenario = ["engine", "connections", "workload"]
     metrics = ["avg_latency_ms", "throughput_tps", "availability_pct", "cpu_pct"]
     medians = data.groupBy(*scenario).agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from benchscope.operators import metrics, queueing
 from benchscope.plans.runs import report_dir
+from benchscope.session import materialise
 from benchscope.sources import datasets, tables
 
 SESSION_KEYS = ["session_id", "engine"]
@@ -22,7 +23,9 @@ POINT_COLUMNS = ["session_id", "run_id", "engine", "connections", "rho", "measur
 
 
 def _run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.run_metrics(tables.request_log(spark, base_dir), tables.runs(spark, base_dir))
+    """Per-run metrics, computed once: the rates and the points both read them."""
+    return materialise(metrics.run_metrics(tables.request_log(spark, base_dir),
+                                           tables.runs(spark, base_dir)))
 
 
 def model_points(per_run: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from benchscope.functions.units import BYTES_PER_MIB
 from benchscope.operators import requests, samples, sequences
+from benchscope.session import materialise
 from benchscope.sources import tables
 
 TIME_BLOCK_US = 60_000_000
@@ -36,18 +37,19 @@ def tag_samples_with_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sample count and the longest gap between distinct sample times per run."""
-    spans = run_spans_with_host(spark, base_dir, known_only=False).where(
-        F.col("span_end").isNotNull())
+    spans = materialise(run_spans_with_host(spark, base_dir, known_only=False).where(
+        F.col("span_end").isNotNull()))  # one row per run, read twice
     tagged = samples.tag_samples(samples.distinct_samples(tables.host_samples(spark, base_dir)),
                                  spans.where(F.col("host").isNotNull()))
-    counts = tagged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
-    times = (tagged.select("run_id", F.unix_micros("ts").alias("t")).distinct()
+    # samples per (run, distinct time): their sum is the count, their times give the gaps
+    times = (tagged.groupBy("run_id", F.unix_micros("ts").alias("t"))
+             .agg(F.count(F.lit(1)).alias("k"))
              .withColumn("_block", sequences.block_of(F.col("t"), TIME_BLOCK_US)))
     gaps = (sequences.previous_value(times, ["run_id"], "_block", "t", "prev_t")
-            .where(F.col("prev_t").isNotNull())
-            .groupBy("run_id").agg(F.max(F.col("t") - F.col("prev_t")).alias("gap_us")))
+            .groupBy("run_id")
+            .agg(F.sum("k").alias("n"), F.max(F.col("t") - F.col("prev_t")).alias("gap_us")))
     span_us = F.unix_micros("span_end") - F.unix_micros("span_start")
-    return (spans.join(counts, "run_id", "left").join(gaps, "run_id", "left")
+    return (spans.join(gaps, "run_id", "left")
             .select("run_id", F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("samples"),
                     (F.col("gap_us") / F.lit(1000.0)).alias("max_gap_ms"),
                     (span_us / F.lit(1000.0)).alias("span_ms")))

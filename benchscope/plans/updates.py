@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from benchscope.operators import sequences, updates
 from benchscope.schemas import BENCH_ORDERS
-from benchscope.session import shared_dir
+from benchscope.session import materialise, shared_dir
 from benchscope.sources import datasets, tables
 
 TABLE_FOLDER = "benchscope/tables"
@@ -79,9 +79,9 @@ def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = (known.select("order_id", "new_status", "run_id", "seq", "ended_at",
                            F.unix_micros("ended_at").alias("_t"))
               .withColumn("_block", sequences.block_of(F.col("_t"), TIME_BLOCK_US)))
-    versioned = sequences.running_totals(
+    versioned = materialise(sequences.running_totals(
         staged, ["order_id"], "_block", [F.col("_t"), F.col("run_id"), F.col("seq")],
-        {"version": F.lit(1).cast("bigint")})
+        {"version": F.lit(1).cast("bigint")}))
     nxt = versioned.select("order_id", (F.col("version") - 1).alias("version"),
                            F.col("ended_at").alias("valid_to"))
     return (versioned.join(nxt, ["order_id", "version"], "left")

@@ -74,3 +74,14 @@ def pickle_by_value(module_name: str) -> None:
     module = sys.modules[module_name]
     if module_name not in cloudpickle.list_registry_pickle_by_value():
         cloudpickle.register_pickle_by_value(module)
+
+
+def materialise(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a derived table feeds several branches of one job (so the
+    branches do not each recompute it) and before iterative algorithms.
+    The checkpoint is reliable: losing an executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
