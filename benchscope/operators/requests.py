@@ -83,6 +83,11 @@ def attempts_of(log: DataFrame, warmup: int = WARMUP_REQUESTS) -> DataFrame:
     return with_outcome(drop_warmup(distinct_requests(log), warmup))
 
 
+def successful_requests(requests: DataFrame) -> DataFrame:
+    """Only the successes: they alone feed latency figures."""
+    return with_outcome(requests).where(F.col("success"))
+
+
 def outcome_aggregates() -> list[Column]:
     """Mergeable per-group sums behind the latency/throughput/availability metrics."""
     return [

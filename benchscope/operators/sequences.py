@@ -66,3 +66,17 @@ def previous_value(df: DataFrame, keys: list[str], block: str, value: str,
     return (local.join(carried, [*keys, block], "inner")
             .withColumn(name, F.coalesce(F.col("_local_prev"), F.col("_carried")))
             .drop("_local_prev", "_carried"))
+
+
+def consecutive_ids(df: DataFrame, order: list[str], block_width: int = 4096,
+                    start: int = 1, name: str = "id") -> DataFrame:
+    """Number rows ``start, start + 1, ...`` in ``order`` without gaps, as auto-increment keys do.
+
+    The first order column (an integer) is cut into blocks of ``block_width``
+    values; block sizes are prefix-summed over the blocks only.  Order
+    values must be unique.
+    """
+    staged = df.withColumn("_id_block", block_of(F.col(order[0]), block_width))
+    numbered = running_totals(staged, [], "_id_block", [F.col(c) for c in order],
+                              {name: F.lit(1).cast("bigint")})
+    return numbered.withColumn(name, F.col(name) + F.lit(int(start) - 1)).drop("_id_block")

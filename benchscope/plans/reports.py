@@ -18,8 +18,26 @@ from benchscope.sources import tables
 REPORT_KEYS = ["report_id", "engine"]
 ENGINES = ["MySQL", "PostgreSQL"]
 CHART_METRICS = ["avg_latency_ms", "throughput_tps", "availability_pct"]
-RESULT_COLUMNS = ["engine", "connections", "avg_latency_ms", "throughput_tps", "cpu_pct",
-                  "ram_mb", "availability_pct"]
+
+
+# The two sheet layouts: the interactive one has memory, the command-line one does not.
+UI_LAYOUT = ["engine", "connections", "avg_latency_ms", "throughput_tps", "cpu_pct", "ram_mb",
+             "availability_pct"]
+CLI_LAYOUT = ["engine", "connections", "avg_latency_ms", "throughput_tps", "cpu_pct",
+              "availability_pct"]
+RESULT_COLUMNS = UI_LAYOUT
+
+
+def report_columns(results: DataFrame, layout: str = "ui") -> DataFrame:
+    """Results in a sheet layout (``ui``: 7 columns, ``cli``: 6), without the method tag."""
+    if layout not in ("ui", "cli"):
+        raise ValueError("layout must be 'ui' or 'cli'")
+    return results.select(*(UI_LAYOUT if layout == "ui" else CLI_LAYOUT))
+
+
+def modelled_engines(curve: DataFrame) -> DataFrame:
+    """Distinct engines that have a model curve."""
+    return curve.select("engine").distinct()
 
 
 def sheet_connections() -> Column:
