@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchscope.functions.rounding import r2, r3
@@ -48,21 +48,40 @@ def mm1_curve(rates: DataFrame, keys: list[str], points: int = CURVE_POINTS,
                     r2(lam).alias("throughput_tps")))
 
 
-def mm1_points(results: DataFrame, rates: DataFrame, keys: list[str],
-               carry: list[str]) -> DataFrame:
-    """Measured against predicted latency for each usable run.
+def mm1_utilization(tps: Column, mu: Column) -> Column:
+    """Estimated utilisation ``r3(lambda / mu)``."""
+    return r3(tps / mu)
+
+
+def mm1_latency(tps: Column, mu: Column) -> Column:
+    """Predicted M/M/1 response time in ms, ``r2((1 / (mu - lambda)) * 1000)``."""
+    return r2((F.lit(1.0) / (mu - tps)) * F.lit(1000.0))
+
+
+def attach_service_rate(results: DataFrame, rates: DataFrame, keys: list[str]) -> DataFrame:
+    """Each run with its engine's ``mu`` (an equi-join on the rate keys)."""
+    return results.join(rates, keys, "inner")
 
-    Usable: ``mu > 0``, ``avg_latency_ms > 0`` and a known throughput.  A run
-    where every request failed still counted toward ``mu`` but gets no point.
+
+def model_inputs(rated: DataFrame) -> DataFrame:
+    """Runs the model can judge: ``mu > 0``, latency above 0 and a known throughput.
+
+    A run where every request failed still counted toward ``mu`` but is
+    dropped here, after the rate was taken.
     """
-    tps = F.col("throughput_tps")
-    model = r2((F.lit(1.0) / (F.col("mu") - tps)) * F.lit(1000.0))
-    return (results.join(rates, keys, "inner")
-            .where((F.col("mu") > 0) & (F.col("avg_latency_ms") > 0) & tps.isNotNull())
+    return rated.where((F.col("mu") > 0) & (F.col("avg_latency_ms") > 0)
+                       & F.col("throughput_tps").isNotNull())
+
+
+def mm1_points(results: DataFrame, rates: DataFrame, keys: list[str],
+               carry: list[str]) -> DataFrame:
+    """Measured against predicted latency for each usable run, with the signed residual."""
+    tps, mu = F.col("throughput_tps"), F.col("mu")
+    return (model_inputs(attach_service_rate(results, rates, keys))
             .select(*carry,
-                    r3(tps / F.col("mu")).alias("rho"),
+                    mm1_utilization(tps, mu).alias("rho"),
                     F.col("avg_latency_ms").alias("measured_latency_ms"),
-                    model.alias("model_latency_ms"))
+                    mm1_latency(tps, mu).alias("model_latency_ms"))
             .withColumn("residual_ms", r2(F.col("measured_latency_ms") - F.col("model_latency_ms")))
             .withColumn("note", F.lit(NOTE_OK)))
 

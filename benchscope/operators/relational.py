@@ -42,6 +42,11 @@ def read_query_rows(users: DataFrame, orders: DataFrame,
     return user_orders(users_older_than(users, age), orders)
 
 
+def limit_rows(df: DataFrame, n: int = READ_LIMIT, order_by: list[str] | None = None) -> DataFrame:
+    """At most ``n`` rows; with ``order_by`` the lowest ``n`` (a repeatable top-k)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def read_query(users: DataFrame, orders: DataFrame, age: int = MIN_AGE_EXCLUSIVE,
                limit: int = READ_LIMIT) -> DataFrame:
     """The benchmark read: ``limit`` qualifying rows.
@@ -51,7 +56,7 @@ def read_query(users: DataFrame, orders: DataFrame, age: int = MIN_AGE_EXCLUSIVE
     that keeps only ``limit`` rows per task.
     """
     rows = read_query_rows(users, orders, age)
-    return order_details(rows.orderBy("order_id").limit(limit))
+    return order_details(limit_rows(rows, limit, ["order_id"]))
 
 
 def orphan_orders(orders: DataFrame, users: DataFrame) -> DataFrame:

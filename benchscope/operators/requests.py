@@ -53,6 +53,12 @@ def with_outcome(requests: DataFrame) -> DataFrame:
                         F.when(success, micros_between(F.col("started_at"), F.col("ended_at")))))
 
 
+def request_outcomes(log: DataFrame) -> DataFrame:
+    """Outcome of each logged attempt: ``success`` and ``latency_us`` (0 on any failure)."""
+    return with_outcome(log).withColumn(
+        "latency_us", F.coalesce(F.col("latency_us"), F.lit(0).cast("bigint")))
+
+
 def warmup_keys(requests: DataFrame, warmup: int = WARMUP_REQUESTS) -> DataFrame:
     """Keys ``(run_id, seq)`` of the ``warmup`` lowest issue numbers per run."""
     by_seq = Window.partitionBy("run_id").orderBy("seq")

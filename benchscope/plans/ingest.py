@@ -39,9 +39,7 @@ def label_requests(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def clean_requests(labelled: DataFrame) -> DataFrame:
     """Outcome, latency (0 on failure) and warm-up flag for the clean rows."""
-    clean = requests.with_outcome(labelled.where(F.col("reason").isNull()))
-    clean = clean.withColumn("latency_us", F.coalesce(F.col("latency_us"), F.lit(0).cast("bigint")))
-    return requests.mark_warmup(clean)
+    return requests.mark_warmup(requests.request_outcomes(labelled.where(F.col("reason").isNull())))
 
 
 def ingest_request_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

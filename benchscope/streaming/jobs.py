@@ -200,8 +200,7 @@ def stream_ingest_request_log(spark: SparkSession, base_dir: str, source: str |
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            good = requests.with_outcome(batch.where(F.col("reason").isNull()))
-            good = (good.withColumn("latency_us", F.coalesce("latency_us", F.lit(0).cast("bigint")))
+            good = (requests.request_outcomes(batch.where(F.col("reason").isNull()))
                     .withColumn("start_date", F.to_date("started_at"))
                     .drop("reason", "logged_at"))
             clean_writer(good, batch_id)
