@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from benchscope.functions.rounding import r2
 from benchscope.functions.units import BYTES_PER_MIB
+from benchscope.functions.time import utc_trunc
 
 SAMPLE_KEY = ["host", "probe", "ts"]
 DEFAULT_BUCKET_SECONDS = 60
@@ -83,7 +84,7 @@ def run_resource_means(tagged: DataFrame) -> DataFrame:
 def per_minute_utilisation(samples: DataFrame) -> DataFrame:
     """Per host and UTC minute: samples, mean CPU (r2) and peak RSS."""
     return (distinct_samples(samples)
-            .withColumn("minute_start", F.date_trunc("minute", F.col("ts")))
+            .withColumn("minute_start", utc_trunc(F.col("ts"), "minute"))
             .groupBy("host", "minute_start")
             .agg(F.count(F.lit(1)).alias("samples"),
                  F.sum((F.col("cpu_pct") * F.lit(10)).cast("bigint")).alias("cpu_tenths_sum"),

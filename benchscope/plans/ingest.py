@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchscope.functions.units import BYTES_PER_MIB
+from benchscope.functions.time import utc_date
 from benchscope.operators import requests, samples
 from benchscope.session import shared_dir
 from benchscope.sources import datasets, tables
@@ -50,7 +51,7 @@ def ingest_request_log(spark: SparkSession, base_dir: str, out_dir: str | None =
         target = clean_dir(spark, out_dir)
         datasets.write_version(labelled.where(F.col("reason").isNotNull()), target,
                                "request_quarantine")
-        clean = clean_requests(labelled).withColumn("start_date", F.to_date("started_at"))
+        clean = clean_requests(labelled).withColumn("start_date", utc_date(F.col("started_at")))
         path = datasets.write_version(clean.select(*REQUEST_COLUMNS, "start_date"), target,
                                       "requests", partition_by=["start_date"])
     finally:
@@ -69,7 +70,7 @@ def ingest_host_samples(spark: SparkSession, base_dir: str, out_dir: str | None
     datasets.write_version(labelled.where(F.col("reason").isNotNull()), target, "sample_quarantine")
     clean = (labelled.where(F.col("reason").isNull())
              .withColumn("ram_mb", rss / F.lit(float(BYTES_PER_MIB)))
-             .withColumn("sample_date", F.to_date("ts")))
+             .withColumn("sample_date", utc_date(F.col("ts"))))
     path = datasets.write_version(clean.select(*SAMPLE_COLUMNS, "sample_date"), target, "samples",
                                   partition_by=["sample_date"])
     return spark.read.parquet(path).select(*SAMPLE_COLUMNS)

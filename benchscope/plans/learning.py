@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchscope.functions.random import uniform
+from benchscope.functions.time import utc_hour, utc_trunc
 from benchscope.operators import requests, samples
 from benchscope.plans import runs as run_jobs
 from benchscope.session import materialise
@@ -85,11 +86,11 @@ def request_features(spark: SparkSession, base_dir: str) -> DataFrame:
     cpu = samples.per_minute_utilisation(tables.host_samples(spark, base_dir)).select(
         "host", "minute_start", F.col("avg_cpu_pct").alias("host_cpu_pct"))
     return (attempts.join(dims, "run_id", "inner")
-            .withColumn("minute_start", F.date_trunc("minute", F.col("started_at")))
+            .withColumn("minute_start", utc_trunc(F.col("started_at"), "minute"))
             .join(cpu, ["host", "minute_start"], "left")
             .select("run_id", "seq", "engine", "workload", "op",
                     F.log1p(F.col("connections").cast("double")).alias("log_connections"),
-                    F.hour("started_at").cast("double").alias("hour"),
+                    utc_hour(F.col("started_at")).cast("double").alias("hour"),
                     F.coalesce(F.col("host_cpu_pct"), F.lit(-1.0)).alias("host_cpu_pct"),
                     F.col("host_cpu_pct").isNull().cast("double").alias("cpu_missing"),
                     (~F.col("success")).cast("double").alias("failed"),

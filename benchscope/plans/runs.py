@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchscope.operators import metrics, requests
+from benchscope.functions.time import utc_trunc
+from benchscope.operators import metrics, queueing, requests
 from benchscope.schemas import RUN_RESULTS
 from benchscope.session import shared_dir
 from benchscope.sources import datasets, tables
@@ -74,7 +75,7 @@ def engine_connection_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_engine_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly (UTC, by request start) latency and availability per engine."""
     attempts = (_attempts_with_runs(spark, base_dir)
-                .withColumn("hour_start", F.date_trunc("hour", F.col("started_at"))))
+                .withColumn("hour_start", utc_trunc(F.col("started_at"), "hour")))
     return (attempts.groupBy("engine", "hour_start").agg(*requests.outcome_aggregates())
             .select("engine", "hour_start", "attempts", "successes",
                     requests.avg_latency_ms().alias("avg_latency_ms"),
@@ -93,7 +94,7 @@ def latency_by_operation(spark: SparkSession, base_dir: str) -> DataFrame:
 def throughput_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-second series of each run: attempts started, successes, mean latency."""
     attempts = (requests.attempts_of(tables.request_log(spark, base_dir))
-                .withColumn("second_start", F.date_trunc("second", F.col("started_at"))))
+                .withColumn("second_start", utc_trunc(F.col("started_at"), "second")))
     return (attempts.groupBy("run_id", "second_start").agg(*requests.outcome_aggregates())
             .select("run_id", "second_start", "attempts", "successes",
                     requests.avg_latency_ms().alias("avg_latency_ms")))
@@ -112,6 +113,5 @@ def sla_compliance(spark: SparkSession, base_dir: str, target_ms: float = 100.0)
 
 def session_service_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """``mu`` per session and engine from request throughput alone (no samples needed)."""
-    from benchscope.operators import queueing
     per_run = metrics.run_metrics(tables.request_log(spark, base_dir), tables.runs(spark, base_dir))
     return queueing.service_rates(per_run, ["session_id", "engine"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benchscope.operators import sequences, updates
+from benchscope.operators.requests import distinct_requests
 from benchscope.schemas import BENCH_ORDERS
 from benchscope.session import materialise, shared_dir
 from benchscope.sources import datasets, tables
@@ -55,7 +56,6 @@ def orders_changed_by_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_key_contention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes per order id: how many, how many succeeded, from how many runs and hosts."""
-    from benchscope.operators.requests import distinct_requests
     writes = distinct_requests(tables.request_log(spark, base_dir)).where(F.col("op") == "write")
     ok = F.col("error").isNull() & F.col("ended_at").isNotNull()
     return (writes.groupBy("order_id")
@@ -102,8 +102,10 @@ def merge_status_updates_incremental(spark: SparkSession, base_dir: str, batch_h
     the batch winner, then a running max over that order's batches in
     arrival order.  The result is a change log keyed by batch -- version
     ``b`` of the table is the stored orders overlaid with, per order id, the
-    latest change-log row with batch <= b.  The change log is written once,
-    partitioned by batch; the table after the last batch is returned.
+    latest change-log row with batch <= b.  The change log holds at most one
+    row per (order id, batch that touched it); it is written once, sorted by
+    batch so that reading version b skips row groups of later batches, and
+    the table after the last batch is returned.
     """
     if batch_hours <= 0:
         raise ValueError("batch_hours must be positive")
@@ -122,9 +124,8 @@ def merge_status_updates_incremental(spark: SparkSession, base_dir: str, batch_h
         .select("order_id", "batch", F.col("w.commit").alias("commit"),
                 F.col("w.new_status").alias("new_status"))
     target = table_dir(spark, out_dir)
-    # one file per arrival batch: a batch holds at most one row per order id it touched
-    log_path = datasets.write_version(changelog.repartition("batch"), target,
-                                      "order_status_changelog", ["batch"])
+    log_path = datasets.write_version(changelog.sortWithinPartitions("batch", "order_id"),
+                                      target, "order_status_changelog")
     stored = spark.read.parquet(log_path)
     final = (stored.groupBy("order_id")
              .agg(F.max(F.struct("batch", "new_status")).alias("_w"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from benchscope.functions.rounding import r2
 from benchscope.functions.text import error_class
+from benchscope.functions.time import utc_date, utc_trunc
 from benchscope.operators import queueing, requests, samples
 from benchscope.operators.updates import apply_winners
 from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
@@ -100,7 +101,7 @@ def stream_throughput_per_minute(spark: SparkSession, base_dir: str, source: str
                                  out_dir: str | None = None) -> DataFrame:
     """Per-run, per-minute started requests, successes and mean latency, late rows included."""
     distinct = requests.with_outcome(requests.distinct_requests(_log_stream(spark, base_dir, source)))
-    agg = (distinct.withColumn("minute_start", F.date_trunc("minute", F.col("started_at")))
+    agg = (distinct.withColumn("minute_start", utc_trunc(F.col("started_at"), "minute"))
            .groupBy("run_id", "minute_start")
            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successes"),
                 F.sum("latency_us").alias("latency_sum_us")))
@@ -127,7 +128,7 @@ def stream_host_utilization_per_minute(spark: SparkSession, base_dir: str,
                                        out_dir: str | None = None) -> DataFrame:
     """Live per-host, per-minute CPU and client memory, out-of-order samples included."""
     distinct = samples.distinct_samples(_sample_stream(spark, base_dir, source))
-    agg = (distinct.withColumn("minute_start", F.date_trunc("minute", F.col("ts")))
+    agg = (distinct.withColumn("minute_start", utc_trunc(F.col("ts"), "minute"))
            .groupBy("host", "minute_start")
            .agg(F.count(F.lit(1)).alias("samples"),
                 F.sum((F.col("cpu_pct") * F.lit(10)).cast("bigint")).alias("cpu_tenths_sum"),
@@ -201,7 +202,7 @@ def stream_ingest_request_log(spark: SparkSession, base_dir: str, source: str |
         batch.persist()
         try:
             good = (requests.request_outcomes(batch.where(F.col("reason").isNull()))
-                    .withColumn("start_date", F.to_date("started_at"))
+                    .withColumn("start_date", utc_date(F.col("started_at")))
                     .drop("reason", "logged_at"))
             clean_writer(good, batch_id)
             quarantine_writer(batch.where(F.col("reason").isNotNull()), batch_id)

@@ -84,3 +84,20 @@ def test_stalls_cross_block_boundaries(spark):
     folder = write_tables(spark, bench_runs=[run_row(1)], request_log=log)
     gaps = sorted(r.gap_ms for r in latency.request_stalls(spark, folder).collect())
     assert gaps == [69500.0, 129800.0]
+
+
+def test_time_buckets_are_utc_whatever_the_session_zone(spark):
+    log = _warmups(1) + [request_row(1, 3, 3599.5, 1.0), request_row(1, 4, 3600.5, 1.0)]
+    folder = write_tables(spark, bench_runs=[run_row(1)], request_log=log)
+    before = sorted((r.hour_start, r.attempts) for r in runs.hourly_engine_metrics(spark, folder).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # a half-hour offset
+    try:
+        rows = runs.hourly_engine_metrics(spark, folder).collect()
+        got = sorted((r.hour_start.isoformat(), r.attempts) for r in rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [a for _, a in before] == [1, 1]
+    # collected timestamps are shown in the test process zone (UTC): whole UTC hours,
+    # where a session-zone truncation would give 09:30 and 10:30
+    assert got == [("2026-03-02T10:00:00", 1), ("2026-03-02T11:00:00", 1)]
