@@ -224,3 +224,19 @@ def steady_state_truncation(spark: SparkSession, base_dir: str,
                        F.col("best.d").alias("truncated_batches"),
                        (F.col("best.d") * F.lit(batch)).alias("truncated_requests"),
                        F.col("best.steady").alias("steady_mean_ms"))
+
+
+def engine_connection_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest-rank latency percentiles pooled over all runs of each engine and connection count.
+
+    Run means hide tails; this pools every successful attempt of registered
+    runs.  The state is a value-to-count map per group, merged map-side.
+    """
+    runs = tables.runs(spark, base_dir).select("run_id", "engine", "connections")
+    pooled = _successes(spark, base_dir).join(runs, "run_id", "inner")
+    pct = [F.expr(f"percentile_disc({q / 100}) WITHIN GROUP (ORDER BY latency_us)").alias(f"_p{q}")
+           for q in PERCENTILES]
+    return (pooled.groupBy("engine", "connections")
+            .agg(F.count(F.lit(1)).alias("successes"), *pct)
+            .select("engine", "connections", "successes",
+                    *[(F.col(f"_p{q}") / F.lit(1000.0)).alias(f"p{q}_ms") for q in PERCENTILES]))

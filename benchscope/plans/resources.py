@@ -83,3 +83,34 @@ def rss_growth_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def host_utilization_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-host, per-minute sample count, mean CPU and peak client memory."""
     return samples.per_minute_utilisation(tables.host_samples(spark, base_dir))
+
+
+def run_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each run was registered, warmed up, measured and sampled.
+
+    Per registered run with attempts: registration time, end of the last
+    warm-up request, first attempt start and last attempt end (the span),
+    and the first and last sample on its host inside the span; plus the
+    seconds from registration to the first attempt.  Shows whether warm-ups
+    finished before measuring began and whether sampling covered the span.
+    """
+    reqs = requests.with_outcome(requests.mark_warmup(
+        requests.distinct_requests(tables.request_log(spark, base_dir))))
+    per_run = (reqs.groupBy("run_id")
+               .agg(F.max(F.when(F.col("warmup"), F.col("ended_at"))).alias("warmup_end"),
+                    F.min(F.when(~F.col("warmup"), F.col("started_at"))).alias("span_start"),
+                    F.max(F.when(~F.col("warmup"), F.col("ended_at"))).alias("span_end"),
+                    F.count_if(~F.col("warmup")).alias("attempts"))
+               .where(F.col("attempts") > 0))
+    runs = tables.runs(spark, base_dir).select("run_id", "host", "created_at")
+    spans = materialise(per_run.join(runs, "run_id", "inner"))  # one row per run, read twice
+    tagged = samples.tag_samples(samples.distinct_samples(tables.host_samples(spark, base_dir)),
+                                 spans.select("run_id", "host", "span_start", "span_end"))
+    sampled = tagged.groupBy("run_id").agg(F.min("ts").alias("first_sample"),
+                                           F.max("ts").alias("last_sample"))
+    lead_us = F.unix_micros("span_start") - F.unix_micros("created_at")
+    return (spans.join(sampled, "run_id", "left")
+            .select("run_id", F.col("created_at").alias("registered_at"), "warmup_end",
+                    F.col("span_start").alias("first_attempt_start"),
+                    F.col("span_end").alias("last_attempt_end"), "first_sample", "last_sample",
+                    (lead_us / F.lit(1e6)).alias("registration_lead_s")))

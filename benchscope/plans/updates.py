@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from benchscope.functions.time import utc_trunc
 from benchscope.operators import sequences, updates
 from benchscope.operators.requests import distinct_requests
 from benchscope.schemas import BENCH_ORDERS
@@ -141,3 +142,22 @@ def orders_as_of_batch(spark: SparkSession, orders: DataFrame, changelog_path: s
                .agg(F.max(F.struct("batch", "new_status")).alias("_w"))
                .select("order_id", F.col("_w.new_status").alias("new_status")))
     return updates.apply_winners(orders, winners)
+
+
+def write_conflict_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often concurrent runs commit writes to the same order within one UTC minute.
+
+    Per order id: minutes with a committed write, minutes where writes of two
+    or more runs landed, and that share in percent (unrounded).  Sizes the
+    lost-update risk of the mixed workload.
+    """
+    writes = updates.committed_writes(tables.request_log(spark, base_dir)).where(
+        F.col("order_id").isNotNull())
+    per_minute = (writes.withColumn("minute", utc_trunc(F.col("ended_at"), "minute"))
+                  .groupBy("order_id", "minute")
+                  .agg(F.count_distinct("run_id").alias("runs")))
+    return (per_minute.groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("minutes_written"),
+                 F.count_if(F.col("runs") >= 2).alias("contended_minutes"))
+            .withColumn("contended_pct",
+                        (F.lit(100.0) * F.col("contended_minutes")) / F.col("minutes_written")))
