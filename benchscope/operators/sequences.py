@@ -68,15 +68,53 @@ def previous_value(df: DataFrame, keys: list[str], block: str, value: str,
             .drop("_local_prev", "_carried"))
 
 
-def consecutive_ids(df: DataFrame, order: list[str], block_width: int = 4096,
+def global_numbering(df: DataFrame, group: str, order: str, name: str = "row_number",
+                     group_block: int = 4096, order_block: int = 65536) -> DataFrame:
+    """Number rows 1..N in ``(group, order)`` order without gaps, at any skew.
+
+    Three levels, none of which puts many rows in one task:
+
+    1. rows are cut into blocks ``(group, order // order_block)``; inside a
+       block a ``row_number`` gives the position (a block is bounded);
+    2. block sizes get exclusive prefix sums inside ranges of
+       ``group_block`` consecutive groups (one row per block);
+    3. the range totals get a global exclusive prefix (one row per range).
+
+    The only join of the full data is on the block key, which spreads even a
+    group holding a third of all rows.  ``(group, order)`` must be unique.
+    """
+    rows = df.withColumn("_ob", block_of(F.col(order), order_block))
+    inside = Window.partitionBy(group, "_ob").orderBy(order)
+    local = rows.withColumn("_pos", F.row_number().over(inside))
+    sizes = (local.groupBy(group, "_ob").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_gb", block_of(F.col(group), group_block)))
+    in_range = Window.partitionBy("_gb").orderBy(group, "_ob").rowsBetween(
+        Window.unboundedPreceding, -1)
+    sized = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(in_range), F.lit(0)))
+    range_totals = sized.groupBy("_gb").agg(F.sum("_n").alias("_range_n"))
+    ranges_before = Window.orderBy("_gb").rowsBetween(Window.unboundedPreceding, -1)
+    range_offsets = range_totals.select(
+        "_gb", F.coalesce(F.sum("_range_n").over(ranges_before), F.lit(0)).alias("_range_off"))
+    offsets = (sized.join(range_offsets, "_gb")
+               .select(group, "_ob", (F.col("_range_off") + F.col("_before")).alias("_off")))
+    return (local.join(offsets, [group, "_ob"])
+            .withColumn(name, (F.col("_off") + F.col("_pos")).cast("bigint"))
+            .drop("_ob", "_pos", "_off"))
+
+
+def consecutive_ids(df: DataFrame, order: list[str], block_width: int = 65536,
                     start: int = 1, name: str = "id") -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order`` without gaps, as auto-increment keys do.
 
-    The first order column (an integer) is cut into blocks of ``block_width``
-    values; block sizes are prefix-summed over the blocks only.  Order
-    values must be unique.
+    ``order`` is one integer column, or a group column and an integer column
+    within it; values must be unique.
     """
-    staged = df.withColumn("_id_block", block_of(F.col(order[0]), block_width))
-    numbered = running_totals(staged, [], "_id_block", [F.col(c) for c in order],
-                              {name: F.lit(1).cast("bigint")})
-    return numbered.withColumn(name, F.col(name) + F.lit(int(start) - 1)).drop("_id_block")
+    if len(order) == 1:
+        staged = df.withColumn("_id_group", block_of(F.col(order[0]), block_width))
+        numbered = global_numbering(staged, "_id_group", order[0], name,
+                                    order_block=block_width).drop("_id_group")
+    elif len(order) == 2:
+        numbered = global_numbering(df, order[0], order[1], name, order_block=block_width)
+    else:
+        raise ValueError("order takes one or two columns")
+    return numbered.withColumn(name, F.col(name) + F.lit(int(start) - 1))

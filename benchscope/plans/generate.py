@@ -13,8 +13,6 @@ from benchscope.session import shared_dir
 from benchscope.sources import datasets, tables
 
 DEFAULT_SEED = 42
-RUN_BLOCK = 4096
-SEQ_BLOCK = 4096
 
 
 def generate_benchmark_users(spark: SparkSession, base_dir: str, session_id: int | None = None,
@@ -45,16 +43,12 @@ def scenario_grid(spark: SparkSession, base_dir: str, connections: list[int] | N
 def assign_request_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive numbers 1..N for distinct requests in (run_id, seq) order.
 
-    A global ``row_number()`` would run in one task.  Instead the requests
-    are cut into blocks of (run, seq range); block sizes are prefix-summed
-    over the (few) blocks, and each row adds its position inside its block.
+    A global ``row_number()`` would run in one task; the three-level
+    numbering in ``operators.sequences`` keeps every step bounded, however
+    many runs there are and however large one run is.
     """
-    reqs = (requests.distinct_requests(tables.request_log(spark, base_dir).select("run_id", "seq"))
-            .withColumn("_block", F.struct(F.col("run_id").alias("r"),
-                                           sequences.block_of(F.col("seq"), SEQ_BLOCK).alias("s"))))
-    numbered = sequences.running_totals(reqs, [], "_block", [F.col("run_id"), F.col("seq")],
-                                        {"row_number": F.lit(1).cast("bigint")})
-    return numbered.select("row_number", "run_id", "seq")
+    reqs = requests.distinct_requests(tables.request_log(spark, base_dir).select("run_id", "seq"))
+    return sequences.global_numbering(reqs, "run_id", "seq").select("row_number", "run_id", "seq")
 
 
 def cluster_benchmark_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -200,10 +200,10 @@ def steady_state_truncation(spark: SparkSession, base_dir: str,
     # k = complete batches; incomplete last batch dropped above
     counted = batches.withColumn("_block", sequences.block_of(F.col("j"), SEQ_BLOCK))
     b = F.col("total_us").cast("decimal(20,0)")
-    cum = materialise(sequences.running_totals(counted, ["run_id"], "_block", [F.col("j")],
-                                               {"c1": b, "c2": b * b}))
-    totals = cum.groupBy("run_id").agg(F.count(F.lit(1)).alias("k"), F.sum(b).alias("t1"),
-                                       F.sum(b * b).alias("t2"))
+    cum = sequences.running_totals(counted, ["run_id"], "_block", [F.col("j")],
+                                   {"c1": b, "c2": b * b})
+    totals = batches.groupBy("run_id").agg(F.count(F.lit(1)).alias("k"), F.sum(b).alias("t1"),
+                                           F.sum(b * b).alias("t2"))
     # candidate d = j (cut after batch j) for j in 0..floor(k/2); d = 0 uses no prefix
     cands = (cum.select("run_id", F.col("j").alias("d"), "c1", "c2")
              .unionByName(totals.select("run_id", F.lit(0).cast("bigint").alias("d"),
