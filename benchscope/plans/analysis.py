@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benchscope.functions.rounding import r2
+from benchscope.functions.time import utc_trunc
 from benchscope.operators import metrics
 from benchscope.plans import runs as run_jobs
 from benchscope.session import materialise
@@ -45,8 +46,11 @@ def session_over_session_change(spark: SparkSession, base_dir: str) -> DataFrame
     """Each run's latency and throughput against the previous session's run of its scenario.
 
     Runs are first reduced to one row per (scenario, session) -- the
-    session's representative run, the one with the largest id -- and the
-    previous session is found with a lag over those rows only.
+    session's representative run, the one with the largest id.  A scenario
+    is one of a handful of keys, so the previous session is found in two
+    levels: a lag inside (scenario, day of session start), and for the first
+    session of a day the last session of the scenario's previous day with
+    sessions (a window over one row per scenario and day).
     """
     runs = tables.runs(spark, base_dir)
     session_start = runs.groupBy("session_id").agg(F.min("created_at").alias("session_start"))
@@ -55,9 +59,17 @@ def session_over_session_change(spark: SparkSession, base_dir: str) -> DataFrame
                .join(session_start, "session_id"))
     representative = (per_run.groupBy(*SCENARIO, "session_id", "session_start")
                       .agg(F.max(F.struct("run_id", "avg_latency_ms", "throughput_tps")).alias("rep")))
-    order = Window.partitionBy(*SCENARIO).orderBy("session_start", "session_id")
-    previous = representative.select(
-        *SCENARIO, "session_id", F.lag("rep").over(order).alias("prev"))
+    day = utc_trunc(F.col("session_start"), "day")
+    reps = representative.withColumn("_day", day)
+    inside = Window.partitionBy(*SCENARIO, "_day").orderBy("session_start", "session_id")
+    local = reps.withColumn("_local_prev", F.lag("rep").over(inside))
+    last_of_day = (reps.groupBy(*SCENARIO, "_day")
+                   .agg(F.max(F.struct("session_start", "session_id", "rep")).alias("_last")))
+    across = Window.partitionBy(*SCENARIO).orderBy("_day")
+    carried = last_of_day.select(*SCENARIO, "_day", F.lag("_last").over(across).alias("_carried"))
+    previous = (local.join(carried, SCENARIO + ["_day"])
+                .select(*SCENARIO, "session_id",
+                        F.coalesce(F.col("_local_prev"), F.col("_carried.rep")).alias("prev")))
     joined = (per_run.join(previous, SCENARIO + ["session_id"], "inner")
               .where(F.col("prev").isNotNull()))
 

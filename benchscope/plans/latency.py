@@ -1,8 +1,7 @@
 """Latency distribution and timing jobs per run.
 
-Percentiles use aggregates whose state is bounded by the number of distinct
-latency values (exact) or by the sketch size (approximate), never by the
-number of requests; ordered passes over a run (stalls, concurrency, MSER-5)
+Exact percentiles come from counted values and running counts, approximate
+ones from a fixed-size sketch, never from one run's values in one task; ordered passes over a run (stalls, concurrency, MSER-5)
 use the two-level block helpers so one long run does not land in one task.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from benchscope.operators import requests, sequences
+from benchscope.operators import distribution, requests, sequences
 from benchscope.session import materialise
 from benchscope.sources import tables
 
@@ -28,17 +27,14 @@ def _successes(spark: SparkSession, base_dir: str) -> DataFrame:
 def latency_percentiles_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest-rank median, 95th and 99th percentile and maximum per run.
 
-    ``percentile_disc`` returns the smallest value whose cumulative share
-    reaches q, which is the nearest-rank definition; its state is a
-    value-to-count map that combines map-side.
+    Computed from per-(run, latency) counts and running counts (see
+    ``operators.distribution``), so even the largest run never meets in one task.
     """
-    pct = [F.expr(f"percentile_disc({q / 100}) WITHIN GROUP (ORDER BY latency_us)").alias(f"_p{q}")
-           for q in PERCENTILES]
-    return (_successes(spark, base_dir).groupBy("run_id")
-            .agg(F.count(F.lit(1)).alias("successes"), *pct, F.max("latency_us").alias("_max"))
-            .select("run_id", "successes",
-                    *[(F.col(f"_p{q}") / F.lit(1000.0)).alias(f"p{q}_ms") for q in PERCENTILES],
-                    (F.col("_max") / F.lit(1000.0)).alias("max_ms")))
+    stats = distribution.nearest_rank_percentiles(_successes(spark, base_dir), ["run_id"],
+                                                  "latency_us", PERCENTILES)
+    return stats.select("run_id", F.col("n").alias("successes"),
+                        *[(F.col(f"p{q}") / F.lit(1000.0)).alias(f"p{q}_ms") for q in PERCENTILES],
+                        (F.col("max") / F.lit(1000.0)).alias("max_ms"))
 
 
 def latency_percentiles_approx(spark: SparkSession, base_dir: str,
@@ -230,13 +226,12 @@ def engine_connection_percentiles(spark: SparkSession, base_dir: str) -> DataFra
     """Nearest-rank latency percentiles pooled over all runs of each engine and connection count.
 
     Run means hide tails; this pools every successful attempt of registered
-    runs.  The state is a value-to-count map per group, merged map-side.
+    runs.  A handful of groups hold all rows, so the percentiles come from
+    counted values and running counts, never from one group's values in one task.
     """
     runs = tables.runs(spark, base_dir).select("run_id", "engine", "connections")
     pooled = _successes(spark, base_dir).join(runs, "run_id", "inner")
-    pct = [F.expr(f"percentile_disc({q / 100}) WITHIN GROUP (ORDER BY latency_us)").alias(f"_p{q}")
-           for q in PERCENTILES]
-    return (pooled.groupBy("engine", "connections")
-            .agg(F.count(F.lit(1)).alias("successes"), *pct)
-            .select("engine", "connections", "successes",
-                    *[(F.col(f"_p{q}") / F.lit(1000.0)).alias(f"p{q}_ms") for q in PERCENTILES]))
+    stats = distribution.nearest_rank_percentiles(pooled, ["engine", "connections"],
+                                                  "latency_us", PERCENTILES)
+    return stats.select("engine", "connections", F.col("n").alias("successes"),
+                        *[(F.col(f"p{q}") / F.lit(1000.0)).alias(f"p{q}_ms") for q in PERCENTILES])

@@ -62,3 +62,23 @@ def test_mser_matches_direct_computation(spark):
     best = min(range(k // 2 + 1), key=lambda d: (round(stat(d), 12), d))
     assert (row.batches, row.truncated_batches, row.truncated_requests) == (k, best, 5 * best)
     assert abs(row.steady_mean_ms - sum(y[best:]) / (k - best)) < 1e-9
+
+
+def test_nearest_rank_percentiles_match_sorting(spark):
+    import math
+
+    from benchscope.operators.distribution import nearest_rank_percentiles
+    rng = random.Random(9)
+    rows = []
+    for g in range(4):
+        n = [1, 2, 37, 3000][g]
+        rows += [(g, rng.choice([rng.randint(0, 10), rng.randint(0, 900000)])) for _ in range(n)]
+    rows.append((4, None))  # a group with no values gives no row
+    df = spark.createDataFrame(rows, "g long, v long")
+    got = {r.g: r for r in nearest_rank_percentiles(df, ["g"], "v", [50, 95, 99]).collect()}
+    assert set(got) == {0, 1, 2, 3}
+    for g in range(4):
+        values = sorted(v for k, v in rows if k == g)
+        n = len(values)
+        want = [values[math.ceil(q * n / 100) - 1] for q in (50, 95, 99)]
+        assert (got[g].n, got[g].p50, got[g].p95, got[g].p99, got[g].max) == (n, *want, values[-1])
