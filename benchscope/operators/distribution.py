@@ -22,13 +22,23 @@ from benchscope.operators.sequences import block_of
 VALUE_BLOCK = 65536
 
 
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Occurrences ``count`` of each non-NULL ``value`` per ``keys``."""
+    return (df.where(F.col(value).isNotNull())
+            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("count")))
+
+
 def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
-                             percents: list[int]) -> DataFrame:
+                             percents: list[int], counts: str | None = None) -> DataFrame:
     """Per ``keys``: ``n``; ``p<q>`` = the ceil(q * n / 100)-th smallest non-NULL
     ``value`` (an integer column) for each q in ``percents``; and ``max``.
+
+    With ``counts``, each row stands for that many occurrences of its value
+    (as produced by ``value_counts``).
     """
+    weight = F.col(counts) if counts else F.lit(1)
     counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+               .groupBy(*keys, value).agg(F.sum(weight).cast("bigint").alias("_c"))
                .withColumn("_vb", block_of(F.col(value), VALUE_BLOCK)))
     inside = Window.partitionBy(*keys, "_vb").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

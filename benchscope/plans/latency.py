@@ -230,8 +230,9 @@ def engine_connection_percentiles(spark: SparkSession, base_dir: str) -> DataFra
     counted values and running counts, never from one group's values in one task.
     """
     runs = tables.runs(spark, base_dir).select("run_id", "engine", "connections")
-    pooled = _successes(spark, base_dir).join(runs, "run_id", "inner")
+    per_run = distribution.value_counts(_successes(spark, base_dir), ["run_id"], "latency_us")
+    pooled = per_run.join(runs, "run_id", "inner")  # one row per run and distinct latency
     stats = distribution.nearest_rank_percentiles(pooled, ["engine", "connections"],
-                                                  "latency_us", PERCENTILES)
+                                                  "latency_us", PERCENTILES, counts="count")
     return stats.select("engine", "connections", F.col("n").alias("successes"),
                         *[(F.col(f"p{q}") / F.lit(1000.0)).alias(f"p{q}_ms") for q in PERCENTILES])

@@ -55,18 +55,36 @@ def cli_run_summary_report(spark: SparkSession, base_dir: str, out_dir: str | No
     return datasets.read_latest(spark, target, "cli_metrics").select(*CLI_COLUMNS)
 
 
-def _attempts_with_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+def _per_run_sums(spark: SparkSession, base_dir: str, extra_keys: list | None = None) -> DataFrame:
+    """Attempt, success and latency sums per run (and extra keys), joined to run labels.
+
+    Aggregating per run before the join means only one row per run (and
+    key) meets the registry, instead of every request of a large run.
+    """
     attempts = requests.attempts_of(tables.request_log(spark, base_dir))
-    dims = tables.runs(spark, base_dir).select("run_id", "session_id", "engine", "connections",
-                                               "workload", "host")
-    return attempts.join(dims, "run_id", "inner")
+    keys = ["run_id", *(extra_keys or [])]
+    sums = attempts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("success")).alias("successes"),
+        F.sum("latency_us").alias("latency_sum_us"))
+    dims = tables.runs(spark, base_dir).select("run_id", "engine", "connections")
+    return sums.join(dims, "run_id", "inner")
+
+
+def _pooled() -> list:
+    """Sums of per-run sums: every request weighs the same."""
+    return [F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"),
+            F.sum("latency_sum_us").alias("latency_sum_us")]
 
 
 def engine_connection_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latency and availability pooled over all requests of each engine and connection count."""
-    attempts = _attempts_with_runs(spark, base_dir)
-    return (attempts.groupBy("engine", "connections")
-            .agg(F.count_distinct("run_id").alias("runs"), *requests.outcome_aggregates())
+    """Latency and availability pooled over all requests of each engine and connection count.
+
+    Each request weighs the same whatever its run's size: per-run sums are
+    added, not per-run means averaged.
+    """
+    per_run = _per_run_sums(spark, base_dir)
+    return (per_run.groupBy("engine", "connections")
+            .agg(F.count(F.lit(1)).alias("runs"), *_pooled())
             .select("engine", "connections", "runs", "attempts", "successes",
                     requests.avg_latency_ms().alias("avg_latency_ms"),
                     requests.availability_pct().alias("availability_pct")))
@@ -74,9 +92,9 @@ def engine_connection_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_engine_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly (UTC, by request start) latency and availability per engine."""
-    attempts = (_attempts_with_runs(spark, base_dir)
-                .withColumn("hour_start", utc_trunc(F.col("started_at"), "hour")))
-    return (attempts.groupBy("engine", "hour_start").agg(*requests.outcome_aggregates())
+    per_run_hour = _per_run_sums(spark, base_dir,
+                                 [utc_trunc(F.col("started_at"), "hour").alias("hour_start")])
+    return (per_run_hour.groupBy("engine", "hour_start").agg(*_pooled())
             .select("engine", "hour_start", "attempts", "successes",
                     requests.avg_latency_ms().alias("avg_latency_ms"),
                     requests.availability_pct().alias("availability_pct")))
