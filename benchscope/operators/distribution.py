@@ -37,9 +37,12 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
     (as produced by ``value_counts``).
     """
     weight = F.col(counts) if counts else F.lit(1)
+    # one shuffle, by (group, value block): counting, the in-block window and
+    # the final join all reuse this partitioning
     counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.sum(weight).cast("bigint").alias("_c"))
-               .withColumn("_vb", block_of(F.col(value), VALUE_BLOCK)))
+               .withColumn("_vb", block_of(F.col(value), VALUE_BLOCK))
+               .repartition(*keys, "_vb")
+               .groupBy(*keys, "_vb", value).agg(F.sum(weight).cast("bigint").alias("_c")))
     inside = Window.partitionBy(*keys, "_vb").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = counted.withColumn("_loc", F.sum("_c").over(inside))
