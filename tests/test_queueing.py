@@ -68,3 +68,33 @@ def test_least_squares_rate_matches_brute_force(lat, tps):
     around = around[around > max(tps)]
     best = ((lat_a[None, :] - 1000.0 / (around[:, None] - tps_a[None, :])) ** 2).sum(axis=1).min()
     assert sse <= best + 1e-9 * max(1.0, best)
+
+
+def test_fit_job_matches_brute_force_per_session(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from benchscope.plans import model
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "sf0.01")
+    usable = (model._run_metrics(spark, base)
+              .where((F.col("avg_latency_ms") > 0) & F.col("throughput_tps").isNotNull())
+              .select("session_id", "engine", "avg_latency_ms", "throughput_tps").collect())
+    groups = {}
+    for r in usable:
+        groups.setdefault((r.session_id, r.engine), []).append((r.avg_latency_ms, r.throughput_tps))
+    fitted = {(r.session_id, r.engine): r for r in
+              model.fit_service_rate_least_squares(spark, base).collect()}
+    assert fitted.keys() == groups.keys()
+    for key, pairs in groups.items():
+        lat = np.array([p[0] for p in pairs])
+        tps = np.array([p[1] for p in pairs])
+        row = fitted[key]
+        assert row.runs == len(pairs)
+        coarse = _brute_force(lat, tps)
+        assert row.mu_fit == pytest.approx(coarse, rel=1e-3)
+        near = row.mu_fit * (1 + np.linspace(-1e-5, 1e-5, 2001))
+        near = near[near > tps.max()]
+        sse = ((lat[None, :] - 1000.0 / (near[:, None] - tps[None, :])) ** 2).sum(axis=1)
+        assert row.sse <= sse.min() + 1e-9 * max(1.0, sse.min())
