@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from benchscope.functions.rounding import r2
 from benchscope.functions.text import error_class
 from benchscope.functions.units import to_pct
-from benchscope.operators import requests
+from benchscope.operators import requests, sequences
 from benchscope.sources import tables
 
 CANONICAL_STATUSES = ["COMPLETED", "PENDING", "CANCELLED"]
 AGE_RANGE = (18, 70)
 AMOUNT_RANGE = ("10.00", "500.00")
+SEQ_BLOCK = 4096
 
 
 def _checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
@@ -94,3 +95,28 @@ def error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return (failures.join(totals, "run_id")
             .select("run_id", "error_class", "failures",
                     r2(to_pct(F.col("failures"), F.col("attempts"))).alias("share_pct")))
+
+
+def error_bursts(spark: SparkSession, base_dir: str, min_length: int = 2) -> DataFrame:
+    """Stretches of consecutive failed attempts in issue order, per run.
+
+    A stretch is maximal: the attempts just before and after it (if any)
+    succeeded.  Gaps and islands: with p the attempt's position in the run
+    and f the running count of failures, ``p - f`` is constant inside a
+    stretch.  Both counts come from one two-level running total, so a long
+    run is never ordered in one task.  Stretches shorter than
+    ``min_length`` are left out.
+    """
+    attempts = (requests.attempts_of(tables.request_log(spark, base_dir))
+                .withColumn("_block", sequences.block_of(F.col("seq"), SEQ_BLOCK)))
+    failed = (~F.col("success")).cast("bigint")
+    counted = sequences.running_totals(attempts, ["run_id"], "_block", [F.col("seq")],
+                                       {"_p": F.lit(1).cast("bigint"), "_f": failed})
+    islands = (counted.where(~F.col("success"))
+               .withColumn("_island", F.col("_p") - F.col("_f")))
+    return (islands.groupBy("run_id", "_island")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("seq").alias("first_seq"),
+                 F.max("seq").alias("last_seq"), F.min("started_at").alias("started_at"),
+                 F.max(F.coalesce(F.col("ended_at"), F.col("started_at"))).alias("ended_at"))
+            .where(F.col("length") >= F.lit(int(min_length)))
+            .drop("_island"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchscope.functions.time import utc_trunc
 from benchscope.functions.units import BYTES_PER_MIB
 from benchscope.operators import requests, samples, sequences
 from benchscope.session import materialise
@@ -114,3 +115,21 @@ def run_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("span_start").alias("first_attempt_start"),
                     F.col("span_end").alias("last_attempt_end"), "first_sample", "last_sample",
                     (lead_us / F.lit(1e6)).alias("registration_lead_s")))
+
+
+def host_contention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client host and UTC minute: runs issuing requests, their request rate and host CPU.
+
+    Tells a busy load host (many runs at once, high CPU) from a slow
+    database.  Runs and attempts come from the log (warm-ups left out), CPU
+    from the distinct samples of that host and minute.
+    """
+    attempts = (requests.attempts_of(tables.request_log(spark, base_dir))
+                .withColumn("minute_start", utc_trunc(F.col("started_at"), "minute")))
+    load = (attempts.groupBy("host", "minute_start")
+            .agg(F.count_distinct("run_id").alias("runs"), F.count(F.lit(1)).alias("attempts")))
+    cpu = samples.per_minute_utilisation(tables.host_samples(spark, base_dir)).select(
+        "host", "minute_start", "avg_cpu_pct")
+    return (load.join(cpu, ["host", "minute_start"], "left")
+            .select("host", "minute_start", "runs", "attempts",
+                    (F.col("attempts") / F.lit(60.0)).alias("attempts_per_s"), "avg_cpu_pct"))
