@@ -68,6 +68,8 @@ def cluster_benchmark_tables(spark: SparkSession, base_dir: str, out_dir: str |
     table_name = f"benchscope_orders_{version[:12]}"
     (tables.orders(spark, base_dir).write.bucketBy(int(buckets), "user_id").sortBy("user_id")
      .format("parquet").option("path", orders_path).saveAsTable(table_name))
-    counts = [("users", spark.read.parquet(users_path).count()),
-              ("orders", spark.table(table_name).count())]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+
+    return rows(spark.read.parquet(users_path), "users").unionByName(
+        rows(spark.table(table_name), "orders"))

@@ -98,3 +98,11 @@ def test_fit_job_matches_brute_force_per_session(spark):
         near = near[near > tps.max()]
         sse = ((lat[None, :] - 1000.0 / (near[:, None] - tps[None, :])) ** 2).sum(axis=1)
         assert row.sse <= sse.min() + 1e-9 * max(1.0, sse.min())
+
+
+def test_missing_sheet_folder_fails_instead_of_empty(spark):
+    import tempfile
+
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException):
+        reports.load_run_reports(spark, tempfile.mkdtemp(prefix="no-sheets-"))
