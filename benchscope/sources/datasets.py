@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def write_version(df: DataFrame, base: str, name: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of dataset ``name``; returns its path."""

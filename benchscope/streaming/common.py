@@ -24,8 +24,12 @@ from benchscope.sources import datasets
 BATCH_COLUMN = "stream_batch"
 
 
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def read_files_stream(spark: SparkSession, path: str, schema: StructType,
-                      file_name: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                      file_name: str | None = None,
+                      max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Parquet files arriving anywhere under ``path`` as a stream, oldest first.
 
     ``file_name`` restricts the stream to files with that name (a folder of
@@ -38,6 +42,16 @@ def read_files_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType,
+                 max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream of one table under a folder of tables: ``<name>.parquet`` as a folder of
+    arriving files, or as a single file (then the folder is watched for that name)."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if datasets.is_directory(spark, path):
+        return read_files_stream(spark, path, schema, None, max_files_per_trigger)
+    return read_files_stream(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def batch_writer(out_path: str, partition_by: list[str] | None = None) -> Callable:
     """``foreachBatch`` function writing each batch once under ``batch=<id>``."""
 
@@ -54,16 +68,24 @@ def batch_writer(out_path: str, partition_by: list[str] | None = None) -> Callab
     return write
 
 
-def read_changelog(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """Latest row per key of a changelog sink (NULL keys form their own group)."""
+def read_changelog(spark: SparkSession, out_path: str, keys: list[str],
+                   schema: StructType | None = None) -> DataFrame:
+    """Latest row per key of a changelog sink (NULL keys form their own group).
+
+    A sink that never received a batch reads as empty with ``schema``.
+    """
+    if schema is not None and not datasets.path_exists(spark, out_path):
+        return spark.createDataFrame([], schema)
     rows = spark.read.parquet(out_path)
     latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return (rows.withColumn("_pick", F.row_number().over(latest)).where(F.col("_pick") == 1)
             .drop("_pick", BATCH_COLUMN))
 
 
-def read_appended(spark: SparkSession, out_path: str) -> DataFrame:
-    """All rows of an append-once sink."""
+def read_appended(spark: SparkSession, out_path: str, schema: StructType | None = None) -> DataFrame:
+    """All rows of an append-once sink (empty with ``schema`` if nothing arrived)."""
+    if schema is not None and not datasets.path_exists(spark, out_path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(out_path).drop(BATCH_COLUMN)
 
 

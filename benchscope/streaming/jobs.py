@@ -28,20 +28,18 @@ from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
 from benchscope.sources import tables
 from benchscope.streaming import common, run_fold
 
-LOG_FILE = "request_log.parquet"
-SAMPLES_FILE = "host_samples.parquet"
-
-
-def _log_stream(spark: SparkSession, base_dir: str, source: str | None) -> DataFrame:
+def _log_stream(spark: SparkSession, base_dir: str, source: str | None,
+                files_per_trigger: int) -> DataFrame:
     if source:
-        return common.read_files_stream(spark, source, REQUEST_LOG)
-    return common.read_files_stream(spark, base_dir, REQUEST_LOG, LOG_FILE)
+        return common.read_files_stream(spark, source, REQUEST_LOG, None, files_per_trigger)
+    return common.table_stream(spark, base_dir, "request_log", REQUEST_LOG, files_per_trigger)
 
 
-def _sample_stream(spark: SparkSession, base_dir: str, source: str | None) -> DataFrame:
+def _sample_stream(spark: SparkSession, base_dir: str, source: str | None,
+                   files_per_trigger: int) -> DataFrame:
     if source:
-        return common.read_files_stream(spark, source, HOST_SAMPLES)
-    return common.read_files_stream(spark, base_dir, HOST_SAMPLES, SAMPLES_FILE)
+        return common.read_files_stream(spark, source, HOST_SAMPLES, None, files_per_trigger)
+    return common.table_stream(spark, base_dir, "host_samples", HOST_SAMPLES, files_per_trigger)
 
 
 def _changelog_job(stream: DataFrame, name: str, keys: list[str], checkpoint: str | None,
@@ -50,7 +48,7 @@ def _changelog_job(stream: DataFrame, name: str, keys: list[str], checkpoint: st
     ckpt, out = common.job_dirs(spark, name, checkpoint, out_dir)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(common.batch_writer(out))
     common.run_until_idle(writer, ckpt)
-    return common.read_changelog(spark, out, keys)
+    return common.read_changelog(spark, out, keys, stream.schema)
 
 
 def run_metrics_from_fold(folded: DataFrame, runs: DataFrame) -> DataFrame:
@@ -66,28 +64,33 @@ def run_metrics_from_fold(folded: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _folded_runs(spark: SparkSession, base_dir: str, source: str | None, name: str,
-                 checkpoint: str | None, out_dir: str | None) -> DataFrame:
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source))
+                 checkpoint: str | None, out_dir: str | None, files_per_trigger: int) -> DataFrame:
+    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
     folded = run_fold.fold_runs(run_fold.outcome_rows(distinct))
-    return _changelog_job(folded, name, ["run_id"], checkpoint, out_dir, output_mode="append")
+    blocks = _changelog_job(folded, name, ["run_id", "seq_block"], checkpoint, out_dir,
+                            output_mode="append")
+    return run_fold.finish(blocks)
 
 
 def stream_request_metrics(spark: SparkSession, base_dir: str, source: str | None = None,
-                           checkpoint: str | None = None, out_dir: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, out_dir: str | None = None,
+                           files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Per-run latency, throughput and availability folded from arriving log files."""
-    folded = _folded_runs(spark, base_dir, source, "request_metrics", checkpoint, out_dir)
+    folded = _folded_runs(spark, base_dir, source, "request_metrics", checkpoint, out_dir,
+                          files_per_trigger)
     return run_metrics_from_fold(folded, tables.runs(spark, base_dir)).drop("session_id")
 
 
 def stream_session_model_points(spark: SparkSession, base_dir: str, source: str | None = None,
-                                checkpoint: str | None = None,
-                                out_dir: str | None = None) -> DataFrame:
+                                checkpoint: str | None = None, out_dir: str | None = None,
+                                files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """M/M/1 comparison per session and engine over the streamed run metrics.
 
     The model is recomputed from the latest metrics of every run each time
     it is read, so a session's points follow its runs as they change.
     """
-    folded = _folded_runs(spark, base_dir, source, "session_model_points", checkpoint, out_dir)
+    folded = _folded_runs(spark, base_dir, source, "session_model_points", checkpoint, out_dir,
+                          files_per_trigger)
     per_run = run_metrics_from_fold(folded, tables.runs(spark, base_dir)).where(
         F.col("session_id").isNotNull())
     keys = ["session_id", "engine"]
@@ -97,10 +100,10 @@ def stream_session_model_points(spark: SparkSession, base_dir: str, source: str
 
 
 def stream_throughput_per_minute(spark: SparkSession, base_dir: str, source: str | None = None,
-                                 checkpoint: str | None = None,
-                                 out_dir: str | None = None) -> DataFrame:
+                                 checkpoint: str | None = None, out_dir: str | None = None,
+                                 files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Per-run, per-minute started requests, successes and mean latency, late rows included."""
-    distinct = requests.with_outcome(requests.distinct_requests(_log_stream(spark, base_dir, source)))
+    distinct = requests.with_outcome(requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger)))
     agg = (distinct.withColumn("minute_start", utc_trunc(F.col("started_at"), "minute"))
            .groupBy("run_id", "minute_start")
            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successes"),
@@ -112,9 +115,10 @@ def stream_throughput_per_minute(spark: SparkSession, base_dir: str, source: str
 
 
 def stream_error_counts(spark: SparkSession, base_dir: str, source: str | None = None,
-                        checkpoint: str | None = None, out_dir: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, out_dir: str | None = None,
+                           files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Live failure counts per engine and error class."""
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source))
+    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
     failed = distinct.where(F.col("error").isNotNull() | F.col("ended_at").isNull())
     engines = tables.runs(spark, base_dir).select("run_id", "engine")
     agg = (failed.join(engines, "run_id", "left")
@@ -125,9 +129,10 @@ def stream_error_counts(spark: SparkSession, base_dir: str, source: str | None =
 
 def stream_host_utilization_per_minute(spark: SparkSession, base_dir: str,
                                        source: str | None = None, checkpoint: str | None = None,
-                                       out_dir: str | None = None) -> DataFrame:
+                                       out_dir: str | None = None,
+                                       files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Live per-host, per-minute CPU and client memory, out-of-order samples included."""
-    distinct = samples.distinct_samples(_sample_stream(spark, base_dir, source))
+    distinct = samples.distinct_samples(_sample_stream(spark, base_dir, source, files_per_trigger))
     agg = (distinct.withColumn("minute_start", utc_trunc(F.col("ts"), "minute"))
            .groupBy("host", "minute_start")
            .agg(F.count(F.lit(1)).alias("samples"),
@@ -141,7 +146,8 @@ def stream_host_utilization_per_minute(spark: SparkSession, base_dir: str,
 
 
 def stream_resource_usage(spark: SparkSession, base_dir: str, source: str | None = None,
-                          checkpoint: str | None = None, out_dir: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, out_dir: str | None = None,
+                           files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Mean CPU and client memory per run from arriving samples.
 
     Run spans are static (computed from the request log); each arriving
@@ -151,7 +157,7 @@ def stream_resource_usage(spark: SparkSession, base_dir: str, source: str | None
     attempts = requests.attempts_of(tables.request_log(spark, base_dir))
     spans = (requests.run_spans(attempts)
              .join(tables.runs(spark, base_dir).select("run_id", "host"), "run_id"))
-    distinct = samples.distinct_samples(_sample_stream(spark, base_dir, source))
+    distinct = samples.distinct_samples(_sample_stream(spark, base_dir, source, files_per_trigger))
     agg = samples.tag_samples(distinct, spans).groupBy("run_id").agg(*samples.resource_aggregates())
     latest = _changelog_job(agg, "resource_usage", ["run_id"], checkpoint, out_dir)
     return latest.select("run_id", "samples",
@@ -160,14 +166,14 @@ def stream_resource_usage(spark: SparkSession, base_dir: str, source: str | None
 
 
 def stream_order_status_upserts(spark: SparkSession, base_dir: str, source: str | None = None,
-                                checkpoint: str | None = None,
-                                out_dir: str | None = None) -> DataFrame:
+                                checkpoint: str | None = None, out_dir: str | None = None,
+                                files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Keep the orders table current from arriving committed writes.
 
     The streaming state holds, per order id, the write with the latest
     commit so far; a late write older than it does not replace it.
     """
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source))
+    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
     writes = distinct.where((F.col("op") == "write") & F.col("error").isNull()
                             & F.col("ended_at").isNotNull() & F.col("order_id").isNotNull())
     commit = F.struct(F.col("ended_at").alias("ended_at"), F.col("run_id").alias("run_id"),
@@ -181,14 +187,14 @@ def stream_order_status_upserts(spark: SparkSession, base_dir: str, source: str
 
 
 def stream_ingest_request_log(spark: SparkSession, base_dir: str, source: str | None = None,
-                              checkpoint: str | None = None,
-                              out_dir: str | None = None) -> DataFrame:
+                              checkpoint: str | None = None, out_dir: str | None = None,
+                              files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Append arriving requests to the clean table once each; quarantine bad rows.
 
     Clean rows land under ``clean/`` partitioned by start date, rejected rows
     under ``quarantine/`` with their reason.
     """
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source))
+    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
     runs = tables.runs(spark, base_dir).select("run_id", "session_id", "engine", "connections",
                                                F.lit(True).alias("_known"))
     labelled = distinct.join(runs, "run_id", "left").withColumn(
@@ -210,6 +216,8 @@ def stream_ingest_request_log(spark: SparkSession, base_dir: str, source: str |
             batch.unpersist()
 
     common.run_until_idle(labelled.writeStream.foreachBatch(write), ckpt)
-    return common.read_appended(spark, f"{out}/clean").select(
+    clean_schema = (requests.request_outcomes(labelled.drop("reason", "logged_at"))
+                    .withColumn("start_date", utc_date(F.col("started_at"))).schema)
+    return common.read_appended(spark, f"{out}/clean", clean_schema).select(
         "run_id", "seq", "session_id", "host", "engine", "connections", "op", "order_id",
         "new_status", "started_at", "ended_at", "error", "latency_us", "success")

@@ -1,14 +1,18 @@
-"""Stateful per-run fold of request outcomes that leaves warm-up requests out.
+"""Stateful fold of request outcomes that leaves each run's warm-up requests out.
 
 The warm-up requests of a run are its 3 lowest issue numbers, which a stream
-only knows for sure once every row has arrived.  The state of a run keeps
-the 3 lowest-``seq`` requests seen so far apart from the running sums of all
-other requests.  When a lower ``seq`` arrives, the request it pushes out of
-the warm-up set can never re-enter it, so it is folded into the sums.  The
-state is constant-size per run, and the result after all input equals the
-batch metrics whatever the arrival order.
-
-Input rows must already be deduplicated on ``(run_id, seq)``.
+only knows for sure once every row has arrived.  The fold is keyed by
+(run, block of ``seq``), so even one very large run is spread over many
+small groups.  Each block's state keeps the block's 3 lowest-``seq``
+requests seen so far as *candidates*, apart from running sums over the
+block's other requests; when a lower ``seq`` arrives, the request it pushes
+out can never be a warm-up again and is folded into the sums.  State is
+constant-size per block.
+
+``finish`` turns the latest state of every block into per-run sums: the
+run's warm-ups are the 3 lowest ``seq`` among its blocks' candidates, and
+every other candidate is added back.  The result equals the batch metrics
+whatever the arrival order.  Input rows must already be deduplicated.
 """
 
 from __future__ import annotations
@@ -17,77 +21,125 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from benchscope.session import pickle_by_value
 
 WARMUP = 3
+SEQ_BLOCK = 65536
 
 STATE_SCHEMA = ("version long, attempts long, successes long, latency_sum_us long, "
                 "first_start_us long, last_end_us long, "
-                "warm_seq array<long>, warm_ok array<boolean>, warm_lat array<long>, "
-                "warm_start array<long>, warm_end array<long>")
-OUTPUT_SCHEMA = ("run_id long, version long, attempts long, successes long, latency_sum_us long, "
-                 "first_start_us long, last_end_us long")
-_NULL = -(2 ** 63)  # stands for NULL inside integer arrays of the state
+                "cand_seq array<long>, cand_ok array<boolean>, cand_lat array<long>, "
+                "cand_start array<long>, cand_end array<long>")
+OUTPUT_SCHEMA = ("run_id long, seq_block long, version long, attempts long, successes long, "
+                 "latency_sum_us long, first_start_us long, last_end_us long, "
+                 "cand_seq array<long>, cand_ok array<boolean>, cand_lat array<long>, "
+                 "cand_start array<long>, cand_end array<long>")
 
 
 def outcome_rows(requests: DataFrame) -> DataFrame:
-    """Columns the fold needs: keys, microsecond times, success and latency."""
+    """Columns the fold needs: keys, block, microsecond times, success and latency."""
     success = F.col("error").isNull() & F.col("ended_at").isNotNull()
     return requests.select(
         "run_id", "seq",
+        F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("bigint").alias("seq_block"),
         F.unix_micros("started_at").alias("start_us"),
         F.unix_micros("ended_at").alias("end_us"),
         success.alias("success"),
         F.when(success, F.unix_micros("ended_at") - F.unix_micros("started_at")).alias("latency_us"))
 
 
+def _ints(values: np.ndarray) -> list:
+    return [None if np.isnan(v) else int(v) for v in values]
+
+
+def _floats(values) -> np.ndarray:
+    return np.array([np.nan if v is None else float(v) for v in values], dtype=np.float64)
+
+
 def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         (version, attempts, successes, lat_sum, first_start, last_end,
-         w_seq, w_ok, w_lat, w_start, w_end) = state.get
-        warm = pd.DataFrame({"seq": list(w_seq), "success": list(w_ok),
-                             "latency_us": [np.nan if v == _NULL else v for v in w_lat],
-                             "start_us": [np.nan if v == _NULL else v for v in w_start],
-                             "end_us": [np.nan if v == _NULL else v for v in w_end]})
+         c_seq, c_ok, c_lat, c_start, c_end) = state.get
+        c_seq = np.array(c_seq, dtype=np.int64)
+        c_ok = np.array(c_ok, dtype=bool)
+        c_lat, c_start, c_end = _floats(c_lat), _floats(c_start), _floats(c_end)
     else:
         version, attempts, successes, lat_sum = 0, 0, 0, 0
         first_start, last_end = None, None
-        warm = pd.DataFrame({"seq": [], "success": [], "latency_us": [], "start_us": [],
-                             "end_us": []})
+        c_seq = np.empty(0, dtype=np.int64)
+        c_ok = np.empty(0, dtype=bool)
+        c_lat = c_start = c_end = np.empty(0, dtype=np.float64)
     for chunk in chunks:
-        pool = pd.concat([warm, chunk[["seq", "success", "latency_us", "start_us", "end_us"]]],
-                         ignore_index=True).sort_values("seq", kind="mergesort")
-        warm, out = pool.iloc[:WARMUP], pool.iloc[WARMUP:]
-        if len(out):
-            ok = out["success"].astype(bool)
-            attempts += int(len(out))
-            successes += int(ok.sum())
-            lat_sum += int(out.loc[ok, "latency_us"].astype("int64").sum())
-            s_min = out["start_us"].min()
-            e_max = out["end_us"].max()
-            if not pd.isna(s_min):
-                first_start = int(s_min) if first_start is None else min(first_start, int(s_min))
-            if not pd.isna(e_max):
-                last_end = int(e_max) if last_end is None else max(last_end, int(e_max))
+        # microsecond values stay exact in float64 (below 2**53); NaN marks NULL
+        seq = np.concatenate([c_seq, chunk["seq"].to_numpy(dtype=np.int64)])
+        ok = np.concatenate([c_ok, chunk["success"].to_numpy(dtype=bool)])
+        lat = np.concatenate([c_lat, chunk["latency_us"].to_numpy(dtype=np.float64, na_value=np.nan)])
+        st = np.concatenate([c_start, chunk["start_us"].to_numpy(dtype=np.float64, na_value=np.nan)])
+        en = np.concatenate([c_end, chunk["end_us"].to_numpy(dtype=np.float64, na_value=np.nan)])
+        keep = np.zeros(len(seq), dtype=bool)
+        if len(seq) > WARMUP:
+            keep[np.argpartition(seq, WARMUP - 1)[:WARMUP]] = True
+        else:
+            keep[:] = True
+        out = ~keep
+        if out.any():
+            done = ok & out
+            attempts += int(out.sum())
+            successes += int(done.sum())
+            lat_sum += int(lat[done].sum())
+            if not np.isnan(st[out]).all():
+                s_min = int(np.nanmin(st[out]))
+                first_start = s_min if first_start is None else min(first_start, s_min)
+            if not np.isnan(en[out]).all():
+                e_max = int(np.nanmax(en[out]))
+                last_end = e_max if last_end is None else max(last_end, e_max)
+        c_seq, c_ok, c_lat, c_start, c_end = seq[keep], ok[keep], lat[keep], st[keep], en[keep]
     version += 1
-
-    def ints(col):
-        return [_NULL if pd.isna(v) else int(v) for v in warm[col]]
-
-    state.update((version, attempts, successes, lat_sum, first_start, last_end,
-                  [int(v) for v in warm["seq"]], [bool(v) for v in warm["success"]],
-                  ints("latency_us"), ints("start_us"), ints("end_us")))
-    yield pd.DataFrame({"run_id": [key[0]], "version": [version], "attempts": [attempts],
-                        "successes": [successes], "latency_sum_us": [lat_sum],
-                        "first_start_us": [first_start], "last_end_us": [last_end]})
+    row = (version, attempts, successes, lat_sum, first_start, last_end,
+           [int(v) for v in c_seq], [bool(v) for v in c_ok], _ints(c_lat), _ints(c_start),
+           _ints(c_end))
+    state.update(row)
+    yield pd.DataFrame([(key[0], key[1], *row)],
+                       columns=["run_id", "seq_block", "version", "attempts", "successes",
+                                "latency_sum_us", "first_start_us", "last_end_us", "cand_seq",
+                                "cand_ok", "cand_lat", "cand_start", "cand_end"])
 
 
 def fold_runs(distinct_outcomes: DataFrame) -> DataFrame:
-    """Per-run sums over attempts (warm-ups left out), one updated row per touched run."""
+    """Per (run, seq block): sums over non-candidate rows and up to 3 candidates."""
     pickle_by_value(__name__)
-    return distinct_outcomes.groupBy("run_id").applyInPandasWithState(
+    return distinct_outcomes.groupBy("run_id", "seq_block").applyInPandasWithState(
         _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def finish(blocks: DataFrame) -> DataFrame:
+    """Per-run attempt sums from the latest state of every block (warm-ups excluded)."""
+    sums = (blocks.groupBy("run_id")
+            .agg(F.sum("attempts").alias("a"), F.sum("successes").alias("s"),
+                 F.sum("latency_sum_us").alias("l"), F.min("first_start_us").alias("fs"),
+                 F.max("last_end_us").alias("le")))
+    cands = (blocks.select("run_id", F.explode(F.arrays_zip(
+        "cand_seq", "cand_ok", "cand_lat", "cand_start", "cand_end")).alias("c"))
+        .select("run_id", F.col("c.cand_seq").alias("seq"), F.col("c.cand_ok").alias("ok"),
+                F.col("c.cand_lat").alias("lat"), F.col("c.cand_start").alias("st"),
+                F.col("c.cand_end").alias("en")))
+    lowest = Window.partitionBy("run_id").orderBy("seq")
+    warm = (cands.select("run_id", "seq").withColumn("_r", F.dense_rank().over(lowest))
+            .where(F.col("_r") <= WARMUP).select("run_id", "seq"))
+    extra = (cands.join(warm, ["run_id", "seq"], "left_anti")
+             .groupBy("run_id")
+             .agg(F.count(F.lit(1)).alias("a2"), F.count_if("ok").alias("s2"),
+                  F.sum(F.when(F.col("ok"), F.col("lat"))).alias("l2"),
+                  F.min("st").alias("fs2"), F.max("en").alias("le2")))
+    zero = F.lit(0).cast("bigint")
+    return (sums.join(extra, "run_id", "left")
+            .select("run_id",
+                    (F.col("a") + F.coalesce("a2", zero)).alias("attempts"),
+                    (F.col("s") + F.coalesce("s2", zero)).alias("successes"),
+                    (F.coalesce("l", zero) + F.coalesce("l2", zero)).alias("latency_sum_us"),
+                    F.least("fs", "fs2").alias("first_start_us"),
+                    F.greatest("le", "le2").alias("last_end_us")))

@@ -57,11 +57,9 @@ def streamed(spark):
     runs = [run_row(1), run_row(2, engine="PostgreSQL"), run_row(3, host="h1", connections=10)]
     folder = write_tables(spark, bench_runs=runs, request_log=log, host_samples=samples,
                           bench_orders=orders)
-    log_src = tempfile.mkdtemp(prefix="log-src-")
-    sample_src = tempfile.mkdtemp(prefix="sample-src-")
     log_files = _arrivals(log, 6, rng)
     sample_files = [samples[i::5] for i in range(5)][::-1]
-    return folder, log_src, log_files, sample_src, sample_files
+    return folder, log_files, sample_files
 
 
 @pytest.mark.parametrize("name,kind", [
@@ -71,7 +69,7 @@ def streamed(spark):
     ("stream_host_utilization_per_minute", "samples"), ("stream_resource_usage", "samples"),
 ])
 def test_stream_with_restart_equals_batch(spark, streamed, name, kind):
-    folder, log_src, log_files, sample_src, sample_files = streamed
+    folder, log_files, sample_files = streamed
     files, schema = (log_files, REQUEST_LOG) if kind == "log" else (sample_files, HOST_SAMPLES)
     source = tempfile.mkdtemp(prefix=f"{name}-src-")
     work = tempfile.mkdtemp(prefix=f"{name}-work-")
@@ -79,11 +77,11 @@ def test_stream_with_restart_equals_batch(spark, streamed, name, kind):
     job = getattr(jobs, name)
     half = len(files) // 2
     _write_files(spark, source, files[:half], schema)
-    job(spark, folder, source=source, checkpoint=ckpt, out_dir=out)
+    job(spark, folder, source=source, checkpoint=ckpt, out_dir=out, files_per_trigger=1)
     _write_files(spark, source, files[half:], schema, start=half)
     # restart from the same checkpoint: only the new files are processed
-    result = job(spark, folder, source=source, checkpoint=ckpt, out_dir=out)
+    result = job(spark, folder, source=source, checkpoint=ckpt, out_dir=out, files_per_trigger=1)
     assert_same_rows(result, folder, reference_sql(name))
     # running again with nothing new changes nothing
-    again = job(spark, folder, source=source, checkpoint=ckpt, out_dir=out)
+    again = job(spark, folder, source=source, checkpoint=ckpt, out_dir=out, files_per_trigger=1)
     assert_same_rows(again, folder, reference_sql(name))
