@@ -14,6 +14,7 @@ from benchscope.functions.rounding import r2
 from benchscope.functions.time import utc_trunc
 from benchscope.operators import metrics
 from benchscope.plans import runs as run_jobs
+from benchscope.plans.latency import latency_confidence_interval
 from benchscope.session import materialise
 from benchscope.sources import tables
 
@@ -129,3 +130,23 @@ def cpu_latency_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     corr = F.when((F.col("runs") < 2) | (vx == 0) | (vy == 0), F.lit(None).cast("double")) \
         .otherwise(cov / F.sqrt(vx * vy))
     return grouped.select("engine", "connections", "runs", corr.alias("correlation"))
+
+
+def latency_regression_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Significance-checked regressions: each run against the previous session's run.
+
+    A run is ``slower`` when its 95% latency interval lies wholly above the
+    previous run's, ``faster`` when wholly below, else ``same``.  Pairs come
+    from ``session_over_session_change``; intervals from
+    ``latency_confidence_interval`` (runs with at least 2 successes).
+    """
+    pairs = session_over_session_change(spark, base_dir).select("run_id", "prev_run_id")
+    ci = latency_confidence_interval(spark, base_dir).select("run_id", "mean_ms", "low_ms", "high_ms")
+    prev = ci.select(F.col("run_id").alias("prev_run_id"), F.col("mean_ms").alias("prev_mean_ms"),
+                     F.col("low_ms").alias("prev_low_ms"), F.col("high_ms").alias("prev_high_ms"))
+    verdict = (F.when(F.col("low_ms") > F.col("prev_high_ms"), F.lit("slower"))
+               .when(F.col("high_ms") < F.col("prev_low_ms"), F.lit("faster"))
+               .otherwise(F.lit("same")))
+    return (pairs.join(ci, "run_id").join(prev, "prev_run_id")
+            .select("run_id", "prev_run_id", "mean_ms", "low_ms", "high_ms", "prev_mean_ms",
+                    "prev_low_ms", "prev_high_ms", verdict.alias("verdict")))

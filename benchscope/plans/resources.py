@@ -133,3 +133,41 @@ def host_contention(spark: SparkSession, base_dir: str) -> DataFrame:
     return (load.join(cpu, ["host", "minute_start"], "left")
             .select("host", "minute_start", "runs", "attempts",
                     (F.col("attempts") / F.lit(60.0)).alias("attempts_per_s"), "avg_cpu_pct"))
+
+
+def sampler_gaps_by_probe(spark: SparkSession, base_dir: str, threshold_ms: float = 1000.0,
+                          bucket_seconds: int = 3600) -> DataFrame:
+    """Sampling gaps longer than ``threshold_ms`` per host and probe, and whether load ran.
+
+    Consecutive distinct sample times per (host, probe) come from the
+    two-level previous-value pass.  ``during_run`` tells whether any run
+    span on that host overlaps the gap; gaps and spans meet through an
+    equi-join on (host, hour bucket) before the exact overlap test.
+    """
+    times = (samples.distinct_samples(tables.host_samples(spark, base_dir))
+             .select("host", "probe", F.unix_micros("ts").alias("t")).distinct()
+             .withColumn("_block", sequences.block_of(F.col("t"), TIME_BLOCK_US)))
+    gaps = (sequences.previous_value(times, ["host", "probe"], "_block", "t", "prev_t")
+            .where(F.col("prev_t").isNotNull()
+                   & ((F.col("t") - F.col("prev_t")) > F.lit(float(threshold_ms) * 1000.0)))
+            .select("host", "probe", F.col("prev_t").alias("gap_start_us"),
+                    F.col("t").alias("gap_end_us")))
+    bucket_us = int(bucket_seconds) * 1_000_000
+
+    def buckets(lo, hi):
+        return F.explode(F.sequence(sequences.block_of(lo, bucket_us), sequences.block_of(hi, bucket_us)))
+
+    spans = (run_spans_with_host(spark, base_dir)
+             .where(F.col("span_end").isNotNull() & (F.col("span_end") >= F.col("span_start")))
+             .select("host", F.unix_micros("span_start").alias("s"), F.unix_micros("span_end").alias("e")))
+    span_b = spans.select("host", "s", "e", buckets(F.col("s"), F.col("e")).alias("_b"))
+    gap_b = gaps.select("*", buckets(F.col("gap_start_us"), F.col("gap_end_us")).alias("_b"))
+    overlapping = (gap_b.join(span_b, ["host", "_b"])
+                   .where((F.col("s") < F.col("gap_end_us")) & (F.col("e") > F.col("gap_start_us")))
+                   .select("host", "probe", "gap_start_us").distinct()
+                   .withColumn("during_run", F.lit(True)))
+    return (gaps.join(overlapping, ["host", "probe", "gap_start_us"], "left")
+            .select("host", "probe", F.timestamp_micros("gap_start_us").alias("gap_start"),
+                    F.timestamp_micros("gap_end_us").alias("gap_end"),
+                    ((F.col("gap_end_us") - F.col("gap_start_us")) / F.lit(1000.0)).alias("gap_ms"),
+                    F.coalesce(F.col("during_run"), F.lit(False)).alias("during_run")))
