@@ -81,11 +81,14 @@ def pickle_by_value(module_name: str) -> None:
 
 
 def materialise(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where a derived table feeds several branches of one job (so the
-    branches do not each recompute it) and before iterative algorithms.
-    The checkpoint is reliable: losing an executor does not lose it.
+    branches do not each recompute it) and before iterative algorithms.  The
+    table is columnar and compressed, and it lives in the shared folder, so
+    losing an executor does not lose it; each call writes a fresh folder.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stages")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
