@@ -57,3 +57,44 @@ def test_request_dedup_spreads_on_the_request_key(spark, base):
     assert re.search(r"hashpartitioning\(run_id#\d+L, seq#\d+L", plan)
     # warm-up keys are limited per task before their shuffle
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _largest_share(df) -> float:
+    """Share of rows in the fullest partition, with small partitions left unmerged."""
+    from pyspark.sql import functions as F
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # tiny test data would otherwise be merged into one partition
+    try:
+        sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(key, before)
+    return max(sizes) / sum(sizes)
+
+
+def test_one_huge_run_is_spread_over_partitions(spark):
+    from benchscope.operators import requests
+    from benchscope.schemas import REQUEST_LOG
+    from tests.helpers import request_row
+    rows = [request_row(1, s, s * 0.001, 1.0) for s in range(6000)]  # half of all rows
+    rows += [request_row(r, s, s * 0.01, 1.0) for r in range(2, 62) for s in range(100)]
+    log = spark.createDataFrame(rows, REQUEST_LOG).coalesce(1)
+    assert _largest_share(requests.attempts_of(log)) < 0.3
+
+
+def test_busy_host_samples_are_spread_in_the_interval_join(spark):
+    from pyspark.sql import functions as F
+
+    from benchscope.operators import samples
+    from benchscope.schemas import HOST_SAMPLES
+    from tests.helpers import sample_row, ts
+    rows = [sample_row("soak", i * 0.5, 10.0, 1000, probe=f"p{i % 4}") for i in range(8000)]
+    rows += [sample_row(f"h{k}", i, 10.0, 1000) for k in range(20) for i in range(50)]
+    sample_df = spark.createDataFrame(rows, HOST_SAMPLES)
+    spans = spark.createDataFrame(
+        [(1, "soak", ts(0), ts(4000))] + [(k + 2, f"h{k}", ts(0), ts(49)) for k in range(20)],
+        "run_id long, host string, span_start timestamp, span_end timestamp")
+    tagged = samples.tag_samples(samples.distinct_samples(sample_df), spans)
+    assert tagged.where(F.col("host") == "soak").count() == 8000
+    assert _largest_share(tagged) < 0.3
