@@ -97,4 +97,10 @@ def test_busy_host_samples_are_spread_in_the_interval_join(spark):
         "run_id long, host string, span_start timestamp, span_end timestamp")
     tagged = samples.tag_samples(samples.distinct_samples(sample_df), spans)
     assert tagged.where(F.col("host") == "soak").count() == 8000
-    assert _largest_share(tagged) < 0.3
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # both test sides are tiny; measure the shuffled (host, bucket) join
+    try:
+        assert _largest_share(tagged) < 0.3
+    finally:
+        spark.conf.set(key, before)
