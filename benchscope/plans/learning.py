@@ -97,13 +97,33 @@ def request_features(spark: SparkSession, base_dir: str) -> DataFrame:
                     _split(F.col("run_id"), F.col("seq")).alias("split")))
 
 
+REQUEST_CATEGORICAL = ["engine", "workload", "op"]
+REQUEST_NUMERIC = ["log_connections", "hour", "host_cpu_pct", "cpu_missing"]
+
+
 def request_failure_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that a request fails, by logistic regression on request features."""
-    data = materialise(request_features(spark, base_dir))
-    stages = _features(["engine", "workload", "op"],
-                       ["log_connections", "hour", "host_cpu_pct", "cpu_missing"])
-    lr = LogisticRegression(labelCol="failed", featuresCol="features", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*stages, lr]).fit(data.where(F.col("split") == "train"))
+    """Probability that a request fails, by logistic regression on request features.
+
+    Requests with the same feature vector are collapsed before training into
+    one failed and one succeeded row weighted by their counts: the weighted
+    log-likelihood is exactly that of the individual requests, so the fitted
+    model is the same while training reads one row per distinct vector
+    instead of one per request.  Every request is then scored in one pass.
+    """
+    data = request_features(spark, base_dir)
+    features = REQUEST_CATEGORICAL + REQUEST_NUMERIC
+    counts = (data.where(F.col("split") == "train").groupBy(*features)
+              .agg(F.sum("failed").alias("_k"), F.count(F.lit(1)).alias("_n")))
+    weighted = materialise(
+        counts.select(*features, F.lit(1.0).alias("failed"), F.col("_k").cast("double").alias("w"))
+        .unionByName(counts.select(*features, F.lit(0.0).alias("failed"),
+                                   (F.col("_n") - F.col("_k")).cast("double").alias("w")))
+        .where(F.col("w") > 0))
+    # without standardisation the weighted objective is exactly the per-request one
+    # (MLlib's weighted feature scaling would shift the penalty slightly)
+    lr = LogisticRegression(labelCol="failed", featuresCol="features", weightCol="w",
+                            maxIter=100, regParam=0.01, standardization=False)
+    model = Pipeline(stages=[*_features(REQUEST_CATEGORICAL, REQUEST_NUMERIC), lr]).fit(weighted)
     return (model.transform(data)
             .select("run_id", "seq", "split", "failed",
                     vector_to_array(F.col("probability"))[1].alias("p_fail")))

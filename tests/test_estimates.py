@@ -91,3 +91,29 @@ def test_latency_model_and_anomaly_scores(spark, base):
     scores = learning.run_anomaly_scoring(spark, base).collect()
     assert len(scores) == len(pred)
     assert all(r.score >= 0 for r in scores)
+
+
+def test_collapsed_weighted_training_equals_per_row_training(spark):
+    import random
+
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    rng = random.Random(4)
+    rows = []
+    for _ in range(3000):
+        a, b = rng.randint(0, 3), rng.choice([0.0, 1.0])
+        p = 1 / (1 + math.exp(-(0.8 * a - 1.5 + b)))
+        rows.append((float(a), b, 1.0 if rng.random() < p else 0.0))
+    each = spark.createDataFrame(rows, "a double, b double, y double")
+    counts = each.groupBy("a", "b").agg(F.sum("y").alias("k"), F.count(F.lit(1)).alias("n"))
+    collapsed = (counts.select("a", "b", F.lit(1.0).alias("y"), F.col("k").alias("w"))
+                 .unionByName(counts.select("a", "b", F.lit(0.0).alias("y"),
+                                            (F.col("n") - F.col("k")).cast("double").alias("w")))
+                 .where(F.col("w") > 0))
+    assemble = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    lr = dict(labelCol="y", maxIter=200, regParam=0.01, tol=1e-10, standardization=False)
+    full = LogisticRegression(**lr).fit(assemble.transform(each))
+    weighted = LogisticRegression(weightCol="w", **lr).fit(assemble.transform(collapsed))
+    assert full.intercept == pytest.approx(weighted.intercept, rel=1e-4, abs=1e-6)
+    for x, y in zip(full.coefficients, weighted.coefficients):
+        assert x == pytest.approx(y, rel=1e-4, abs=1e-6)
