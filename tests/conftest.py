@@ -19,7 +19,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from benchscope.session import build_session
-    session = build_session("local[4]", "benchscope-tests", shuffle_partitions=8)
+    session = build_session("local[8]", "benchscope-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="benchscope-test-"))
     yield session

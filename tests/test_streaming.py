@@ -48,6 +48,9 @@ def _write_files(spark, folder, batches, schema, start=0):
 
 @pytest.fixture(scope="module")
 def streamed(spark):
+    # few state partitions: each stateful step opens one state store per partition per batch
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
     rng = random.Random(8)
     log = _log()
     samples = [sample_row("h0" if i % 3 else "h1", 100 + i * 0.5, (i * 7) % 101, 10_000 + i,
@@ -59,7 +62,8 @@ def streamed(spark):
                           bench_orders=orders)
     log_files = _arrivals(log, 6, rng)
     sample_files = [samples[i::5] for i in range(5)][::-1]
-    return folder, log_files, sample_files
+    yield folder, log_files, sample_files
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.mark.parametrize("name,kind", [
