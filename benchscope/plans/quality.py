@@ -17,7 +17,7 @@ AMOUNT_RANGE = ("10.00", "500.00")
 SEQ_BLOCK = 4096
 
 
-def _checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
+def _counted_checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
     """One aggregate pass, then one row per named check."""
     agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
     pairs = ", ".join(f"'{name}', `{name}`" for name in checks)
@@ -31,7 +31,7 @@ def validate_benchmark_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     users = tables.users(spark, base_dir)
     orders = tables.orders(spark, base_dir)
     age = F.col("age")
-    user_rows = _checks(users, "users", {
+    user_rows = _counted_checks(users, "users", {
         "users_null_name": F.col("name").isNull(),
         "users_null_age": age.isNull(),
         "users_age_out_of_range": age.isNotNull() & ((age < AGE_RANGE[0]) | (age > AGE_RANGE[1])),
@@ -46,7 +46,7 @@ def validate_benchmark_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     amount = F.col("amount")
     lo, hi = (F.lit(v).cast("decimal(10,2)") for v in AMOUNT_RANGE)
     status = F.col("status")
-    order_rows = _checks(linked, "orders", {
+    order_rows = _counted_checks(linked, "orders", {
         "orders_null_user": F.col("user_id").isNull(),
         "orders_unknown_user": F.col("user_id").isNotNull() & F.col("_known").isNull(),
         "orders_null_amount": amount.isNull(),
