@@ -101,3 +101,22 @@ def test_time_buckets_are_utc_whatever_the_session_zone(spark):
     # collected timestamps are shown in the test process zone (UTC): whole UTC hours,
     # where a session-zone truncation would give 09:30 and 10:30
     assert got == [("2026-03-02T10:00:00", 1), ("2026-03-02T11:00:00", 1)]
+
+
+def test_request_outcomes_give_zero_latency_on_any_failure(spark):
+    from benchscope.operators import requests as ops
+    from benchscope.schemas import REQUEST_LOG
+    # the error texts below are made up for the test
+    rows = [request_row(1, 0, 0.0, 12.5), request_row(1, 1, 1.0, 30.0, error="timeout"),
+            request_row(1, 2, 2.0, None, ended=False)]
+    got = {r.seq: (r.success, r.latency_us)
+           for r in ops.request_outcomes(spark.createDataFrame(rows, REQUEST_LOG)).collect()}
+    assert got == {0: (True, 12500), 1: (False, 0), 2: (False, 0)}
+
+
+def test_modelled_engines_are_those_with_a_curve(spark):
+    from benchscope.operators import queueing
+    from benchscope.plans import reports
+    rates = spark.createDataFrame([("A", 100.0), ("B", 0.0), ("C", 5.0)], "engine string, mu double")
+    curve = queueing.mm1_curve(rates, ["engine"])
+    assert sorted(r.engine for r in reports.modelled_engines(curve).collect()) == ["A", "C"]
