@@ -10,9 +10,9 @@
    the full sets.
 
 Large groups need no pairs among all members: each member is first tried
-against one leader per list, and lists whose members are all connected are
-done.  When few pairs between different components are left, all of them are
-tried, so no connection is lost.
+against the leader of its longest list, and lists whose members are all connected are
+done.  When few pairs between different components are left, or a turn finds no
+link, all pairs left are tried, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -105,11 +105,11 @@ def rare_postings(signed: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose signatures agree often enough and whose sets are similar enough."""
-    side = lambda name: sets.select(*[F.col(c).alias(f"{c}_{name}") for c in sets.columns])
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (pairs.join(side("a"), F.col("a") == F.col("doc_id_a")).join(side("b"), F.col("b") == F.col("doc_id_b"))
-            .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES)
-            .withColumn("common", common)
+    side = lambda name, column: sets.select(F.col("doc_id").alias(name), F.col(column).alias(f"{column}_{name}"))
+    likely = (pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b")
+              .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES).select("a", "b"))
+    return (likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+            .withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
             .where(100 * F.col("common") >= percent * (F.size("shingles_a") + F.size("shingles_b") - F.col("common")))
             .select("a", "b"))
 
@@ -117,7 +117,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_lists(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and ``component`` of all documents in ``postings``, by their confirmed links."""
     labels = materialise(postings.select("doc_id").distinct().withColumn("component", F.col("doc_id")))
-    size, turn, linked = postings.count(), 0, True
+    size, turn, linked = labels.count(), 0, True
     while True:
         tagged = postings.join(labels, "doc_id")
         counts = tagged.groupBy("key", "component").count().groupBy("key").agg(
@@ -126,16 +126,18 @@ def link_lists(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         left = open_lists.agg(F.sum((F.col("n").cast("double") * F.col("n") - F.col("same")) / 2)).first()[0]
         if not left:
             return labels
-        tagged = tagged.join(open_lists.select("key"), "key")
-        if last := left <= 2 * size or not linked:
+        tagged = tagged.join(open_lists.select("key", "n"), "key")
+        if last := left <= size or not linked:
             other = tagged.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
             pairs = tagged.join(other, "key").where("component < other").select(F.col("doc_id").alias("a"), "b").distinct()
         else:
             order = F.col("doc_id") if not turn else F.xxhash64("doc_id", F.lit(turn))
             leaders = tagged.groupBy("key").agg(F.min(F.struct(order.alias("o"), "doc_id", "component")).alias("leader"))
-            pairs = (tagged.join(leaders, "key").where("component != leader.component")
-                     .groupBy(F.col("doc_id").alias("a")).agg(F.min("leader").alias("leader"))
-                     .select("a", F.col("leader.doc_id").alias("b")))
+            # each document tries the leader of its longest list
+            longest = tagged.groupBy("doc_id", "component").agg(F.max(F.struct("n", "key")).alias("longest")).select(
+                F.col("doc_id").alias("a"), "component", F.col("longest.key").alias("key"))
+            pairs = longest.join(leaders, "key").where("component != leader.component").select(
+                "a", F.col("leader.doc_id").alias("b"))
         links = materialise(confirmed(pairs, sets, percent))
         linked = not links.isEmpty()
         if linked:
