@@ -85,8 +85,13 @@ def mark_warmup(requests: DataFrame, warmup: int = WARMUP_REQUESTS) -> DataFrame
 
 
 def attempts_of(log: DataFrame, warmup: int = WARMUP_REQUESTS) -> DataFrame:
-    """Distinct requests with outcome, warm-ups left out."""
-    return with_outcome(drop_warmup(distinct_requests(log), warmup))
+    """Distinct requests with outcome, warm-ups left out.
+
+    The outcome is taken before copies are dropped, so that long error texts
+    are shuffled only where they are used.  Copies do not change the warm-up keys.
+    """
+    attempts = distinct_requests(with_outcome(log))
+    return attempts if warmup <= 0 else attempts.join(warmup_keys(log, warmup), REQUEST_KEY, "left_anti")
 
 
 def successful_requests(requests: DataFrame) -> DataFrame:

@@ -20,9 +20,12 @@ ORDER_COLUMNS = ["id", "user_id", "amount", "status"]
 
 
 def committed_writes(log: DataFrame) -> DataFrame:
-    """Distinct successful writes (warm-up and late rows included)."""
-    return (distinct_requests(log)
-            .where((F.col("op") == "write") & F.col("error").isNull() & F.col("ended_at").isNotNull()))
+    """Distinct successful writes (warm-up and late rows included).
+
+    Copies of a request are identical, so the filter comes first and reaches the scan.
+    """
+    return distinct_requests(
+        log.where((F.col("op") == "write") & F.col("error").isNull() & F.col("ended_at").isNotNull()))
 
 
 def commit_key():

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from benchscope.functions.moments import centred_sum
 from benchscope.operators import distribution, requests, sequences
 from benchscope.session import materialise
 from benchscope.sources import tables
@@ -83,9 +84,8 @@ def latency_confidence_interval(spark: SparkSession, base_dir: str) -> DataFrame
     grouped = (_successes(spark, base_dir).groupBy("run_id")
                .agg(F.count(F.lit(1)).alias("n"), F.sum(d).alias("s1"), F.sum(d * d).alias("s2"))
                .where(F.col("n") >= 2))
-    n = F.col("n").cast("decimal(20,0)")
-    var_us = ((n * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
-              / (F.col("n") * (F.col("n") - 1)).cast("double"))
+    n = F.col("n").cast("double")
+    var_us = centred_sum(F.col("n"), F.col("s2"), F.col("s1"), F.col("s1")) / (n * (n - 1))
     mean_ms = (F.col("s1").cast("double") / F.col("n")) / F.lit(1000.0)
     sd_ms = F.sqrt(var_us) / F.lit(1000.0)
     half = (F.lit(1.96) * F.col("sd_ms")) / F.sqrt(F.col("n").cast("double"))
@@ -210,8 +210,7 @@ def steady_state_truncation(spark: SparkSession, base_dir: str,
     m = (F.col("k") - F.col("d"))
     s1 = F.col("t1") - F.col("c1")
     s2 = F.col("t2") - F.col("c2")
-    stat = ((m.cast("decimal(20,0)") * s2 - s1 * s1).cast("double")
-            / (m * m * m).cast("double"))
+    stat = centred_sum(m, s2, s1, s1) / (m.cast("double") * m * m)
     best = (cands.select("run_id", "k", "d", stat.alias("stat"),
                          ((s1.cast("double") / m) / F.lit(float(batch) * 1000.0)).alias("steady"))
             .groupBy("run_id", "k")

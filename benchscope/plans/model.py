@@ -45,8 +45,7 @@ def session_model_points(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     points = model_points(_run_metrics(spark, base_dir)).select(*POINT_COLUMNS)
     target = report_dir(spark, out_dir)
-    datasets.write_version(points, target, "points")
-    return datasets.read_latest(spark, target, "points").select(*POINT_COLUMNS)
+    return datasets.write_and_read(points, target, "points").select(*POINT_COLUMNS)
 
 
 def session_model_curve(spark: SparkSession, base_dir: str) -> DataFrame:

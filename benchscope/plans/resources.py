@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from benchscope.functions.time import utc_trunc
 from benchscope.functions.units import BYTES_PER_MIB
+from benchscope.functions.moments import centred_sum
 from benchscope.operators import requests, samples, sequences
 from benchscope.session import materialise
 from benchscope.sources import tables
@@ -71,9 +72,8 @@ def rss_growth_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.sum(x).alias("sx"), F.sum(y).alias("sy"),
                     F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
                .where(F.col("_times") >= 2))
-    n = F.col("samples").cast("decimal(20,0)")
-    cov = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
-    var = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    cov = centred_sum(F.col("samples"), F.col("sxy"), F.col("sx"), F.col("sy"))
+    var = centred_sum(F.col("samples"), F.col("sxx"), F.col("sx"), F.col("sx"))
     return grouped.select(
         "run_id", "samples",
         ((cov / var) * F.lit(1e6)).alias("slope_bytes_per_s"),

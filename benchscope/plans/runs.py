@@ -40,19 +40,18 @@ def run_summary_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     Returns the rows read back from what was written.
     """
     target = report_dir(spark, out_dir)
-    datasets.write_version(run_summary(spark, base_dir), target, "metrics")
-    return datasets.read_latest(spark, target, "metrics", RUN_RESULTS)
+    return datasets.write_and_read(run_summary(spark, base_dir), target, "metrics", RUN_RESULTS)
 
 
 def cli_run_summary_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Command-line layout: cli-tool runs, six columns, no memory and no method tag."""
     runs = tables.runs(spark, base_dir)
     cli_runs = runs.where(F.col("tool") == "cli")
-    summary = metrics.run_summary(tables.request_log(spark, base_dir),
+    log = tables.request_log(spark, base_dir).join(cli_runs.select("run_id"), "run_id", "left_semi")
+    summary = metrics.run_summary(log,
                                   tables.host_samples(spark, base_dir), cli_runs)
     target = report_dir(spark, out_dir)
-    datasets.write_version(summary.select(*CLI_COLUMNS), target, "cli_metrics")
-    return datasets.read_latest(spark, target, "cli_metrics").select(*CLI_COLUMNS)
+    return datasets.write_and_read(summary.select(*CLI_COLUMNS), target, "cli_metrics").select(*CLI_COLUMNS)
 
 
 def _per_run_sums(spark: SparkSession, base_dir: str, extra_keys: list | None = None) -> DataFrame:

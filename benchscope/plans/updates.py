@@ -26,8 +26,7 @@ def table_dir(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def _new_orders_version(spark: SparkSession, df: DataFrame, out_dir: str | None) -> DataFrame:
     target = table_dir(spark, out_dir)
-    datasets.write_version(df.select(*updates.ORDER_COLUMNS), target, "orders")
-    return datasets.read_latest(spark, target, "orders", BENCH_ORDERS)
+    return datasets.write_and_read(df.select(*updates.ORDER_COLUMNS), target, "orders", BENCH_ORDERS)
 
 
 def apply_status_updates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +56,7 @@ def orders_changed_by_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_key_contention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes per order id: how many, how many succeeded, from how many runs and hosts."""
-    writes = distinct_requests(tables.request_log(spark, base_dir)).where(F.col("op") == "write")
+    writes = distinct_requests(tables.request_log(spark, base_dir).where(F.col("op") == "write"))
     ok = F.col("error").isNull() & F.col("ended_at").isNotNull()
     return (writes.groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("writes"), F.count_if(ok).alias("successful"),

@@ -15,19 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
@@ -44,10 +44,17 @@ def write_version(df: DataFrame, base: str, name: str, partition_by: list[str] |
     return path
 
 
+def write_and_read(df: DataFrame, base: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Write a new version and read back that version, whatever others write meanwhile."""
+    path = write_version(df, base, name)
+    reader = df.sparkSession.read
+    return (reader.schema(schema) if schema is not None else reader).parquet(path)
+
+
 def versions(spark: SparkSession, base: str, name: str) -> list[str]:
     """Committed versions of a dataset, oldest first."""
     root = f"{base.rstrip('/')}/{name}"
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     found = []

@@ -3,15 +3,17 @@
 Sinks never rewrite data:
 
 * a *changelog* sink appends every micro-batch's updated rows, tagged with
-  the batch id, under ``batch=<id>``; a batch that is replayed after a
-  restart finds its folder committed and is skipped, so nothing is written
-  twice.  Readers take, per key, the row of the highest batch.
+  the batch id, under ``stream_batch=<id>/attempt=<name>``.  A batch that is
+  replayed after a restart is skipped if one of its attempts is complete, and
+  written anew if it was interrupted; readers see complete attempts only.
+  Per key they take the row of the highest batch.
 * an *append-once* sink does the same for tables whose rows are final
   (each request appears in exactly one batch).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +24,7 @@ from benchscope.session import new_work_dir
 from benchscope.sources import datasets
 
 BATCH_COLUMN = "stream_batch"
+ATTEMPT_COLUMN = "attempt"
 
 
 DEFAULT_FILES_PER_TRIGGER = 64
@@ -52,14 +55,30 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructTy
     return read_files_stream(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
 
 
+def complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has been completed."""
+    fs, path = datasets.file_system(spark, f"{pattern}/_SUCCESS")
+    return [str(status.getPath().getParent()) for status in fs.globStatus(path) or []]
+
+
+def _committed_rows(spark: SparkSession, out_path: str, schema: StructType | None) -> DataFrame:
+    """Rows of all complete batches; a sink without any reads as empty with ``schema``."""
+    base = out_path.rstrip("/")
+    found = complete_attempts(spark, f"{base}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
+    if not found and schema is not None:
+        return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0))
+    return spark.read.option("basePath", base).parquet(*found).drop(ATTEMPT_COLUMN)
+
+
 def batch_writer(out_path: str, partition_by: list[str] | None = None) -> Callable:
     """``foreachBatch`` function writing each batch once under ``batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{out_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
-        if datasets.path_exists(spark, f"{target}/_SUCCESS"):
+        folder = f"{out_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
+        if complete_attempts(spark, f"{folder}/{ATTEMPT_COLUMN}=*"):
             return  # replay of a batch that was already committed
+        target = f"{folder}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}"
         writer = batch.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -74,9 +93,7 @@ def read_changelog(spark: SparkSession, out_path: str, keys: list[str],
 
     A sink that never received a batch reads as empty with ``schema``.
     """
-    if schema is not None and not datasets.path_exists(spark, out_path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(out_path)
+    rows = _committed_rows(spark, out_path, schema)
     latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return (rows.withColumn("_pick", F.row_number().over(latest)).where(F.col("_pick") == 1)
             .drop("_pick", BATCH_COLUMN))
@@ -84,9 +101,7 @@ def read_changelog(spark: SparkSession, out_path: str, keys: list[str],
 
 def read_appended(spark: SparkSession, out_path: str, schema: StructType | None = None) -> DataFrame:
     """All rows of an append-once sink (empty with ``schema`` if nothing arrived)."""
-    if schema is not None and not datasets.path_exists(spark, out_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(out_path).drop(BATCH_COLUMN)
+    return _committed_rows(spark, out_path, schema).drop(BATCH_COLUMN)
 
 
 def run_until_idle(writer, checkpoint: str) -> None:
@@ -100,6 +115,17 @@ def run_until_idle(writer, checkpoint: str) -> None:
 
 def job_dirs(spark: SparkSession, name: str, checkpoint: str | None,
              out_dir: str | None) -> tuple[str, str]:
-    """Checkpoint and output folders for a streaming job (fresh ones when not given)."""
-    base = new_work_dir(spark, f"streams/{name}")
-    return checkpoint or f"{base}/checkpoint", out_dir or f"{base}/output"
+    """Checkpoint and output folders for a streaming job (fresh ones when not given).
+
+    The progress of a given ``out_dir`` is kept in it unless ``checkpoint``
+    names another folder.  An output that already has batches needs the
+    checkpoint they were written with: with a new one, batch numbers would
+    start again and new rows would be taken for replays.
+    """
+    output = out_dir or f"{new_work_dir(spark, f'streams/{name}')}/output"
+    progress = checkpoint or f"{output.rstrip('/')}/_checkpoint"
+    used = any(complete_attempts(spark, f"{output.rstrip('/')}{inner}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
+               for inner in ("", "/*"))
+    if used and not datasets.path_exists(spark, progress):
+        raise ValueError(f"{output} already holds batches, but {progress} does not exist")
+    return progress, output

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
-from benchscope.streaming import jobs, reference_sql
+from benchscope.streaming import common, jobs, reference_sql
 from tests.helpers import order_row, request_row, run_row, sample_row, write_tables
 from tests.oracle import assert_same_rows
 
@@ -89,3 +89,26 @@ def test_stream_with_restart_equals_batch(spark, streamed, name, kind):
     # running again with nothing new changes nothing
     again = job(spark, folder, source=source, checkpoint=ckpt, out_dir=out, files_per_trigger=1)
     assert_same_rows(again, folder, reference_sql(name))
+
+
+def test_interrupted_batch_is_written_anew_and_replays_are_skipped(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "out")
+    write = common.batch_writer(out)
+    # what a stopped process leaves: files of an attempt, but no mark of success
+    left = os.path.join(out, f"{common.BATCH_COLUMN}=0", f"{common.ATTEMPT_COLUMN}=left")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+    write(spark.range(5), 0)
+    write(spark.range(7), 0)
+    write(spark.range(10, 12), 1)
+    assert sorted(r.id for r in common.read_appended(spark, out).collect()) == [0, 1, 2, 3, 4, 10, 11]
+
+
+def test_used_output_goes_on_with_its_own_checkpoint_only(spark):
+    out = tempfile.mkdtemp(prefix="sink-")
+    checkpoint, _ = common.job_dirs(spark, "any", None, out)
+    assert checkpoint.startswith(out)
+    common.batch_writer(f"{out}/clean")(spark.range(1), 0)
+    with pytest.raises(ValueError):
+        common.job_dirs(spark, "any", None, out)
+    os.makedirs(checkpoint)
+    assert common.job_dirs(spark, "any", None, out) == (checkpoint, out)
