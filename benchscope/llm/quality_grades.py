@@ -99,17 +99,36 @@ def telling_words(buckets: list[np.ndarray], grades: np.ndarray, levels: int) ->
     Most words are rare and say nothing; with weights, they would only learn
     the examples by heart.
     """
-    flat, owner = np.concatenate(buckets), np.repeat(grades, [len(one) for one in buckets])
-    used, flat = np.unique(flat, return_inverse=True)
-    seen = np.bincount(flat * levels + owner, minlength=len(used) * levels).reshape(-1, levels)
-    expected = seen.sum(axis=1, keepdims=True) * np.bincount(grades, minlength=levels) / len(grades)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = 2 * np.where(seen > 0, seen * np.log(seen / expected), 0).sum(axis=1)
-    texts = seen.sum(axis=1)
-    return used[(ratio >= TELLING) & (ratio >= 2 * TELLING_EACH * texts) & (texts >= LEAST_TEXTS)]
-
-
-def fit(buckets: list[np.ndarray], pair_counts: np.ndarray, grades: np.ndarray, levels: int,
+    seen = np.zeros((levels, WORD_BUCKETS), np.int32)
+    for one, grade in zip(buckets, grades):
+        seen[grade, one] += 1
+    texts = seen.sum(axis=0)
+    ratio = np.zeros(WORD_BUCKETS)
+    for count, share in zip(seen, np.bincount(grades, minlength=levels) / len(grades)):
+        at = np.flatnonzero(count)
+        ratio[at] += 2 * count[at] * np.log(count[at] / (share * texts[at]))
+    return np.flatnonzero((ratio >= TELLING) & (ratio >= 2 * TELLING_EACH * texts) & (texts >= LEAST_TEXTS))
+
+
+def mixed_shares(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class pairs that several texts have, their smoothed share in each text, and the usual share of all pairs."""
+    usual, texts = np.zeros(N_CLASSES ** 2), np.zeros(N_CLASSES ** 2, np.int64)
+    lengths = np.array([times.sum() for _, times in pairs])
+    for (places, times), length in zip(pairs, lengths):
+        usual[places] += times / max(length, 1) / len(pairs)
+        texts[places] += 1
+    common = np.flatnonzero(texts >= LEAST_TEXTS)
+    column = np.full(N_CLASSES ** 2, -1)
+    column[common] = np.arange(len(common))
+    shares = np.tile((USUAL_BYTES * usual[common]).astype(np.float32), (len(pairs), 1))
+    for row, (places, times) in enumerate(pairs):
+        known = column[places] >= 0
+        shares[row, column[places[known]]] += times[known]
+    shares *= (_PAIR_SCALE / (lengths + USUAL_BYTES)).astype(np.float32)[:, None]
+    return common, shares, usual
+
+
+def fit(buckets: list[np.ndarray], pairs: list[np.ndarray], grades: np.ndarray, levels: int,
         steps: int = 400, rate: float = 0.1) -> GradeModel:
     """Maximum likelihood with a quadratic penalty, by Adam over all examples."""
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -117,19 +136,16 @@ def fit(buckets: list[np.ndarray], pair_counts: np.ndarray, grades: np.ndarray,
     buckets = [np.searchsorted(used, one[np.isin(one, used)]) for one in buckets]
     flat, counts = np.concatenate(buckets), np.array([len(one) for one in buckets])
     bounds = np.concatenate(([0], np.cumsum(counts)))
-    common_pairs = np.flatnonzero(np.count_nonzero(pair_counts, axis=0) >= LEAST_TEXTS)
-    lengths = pair_counts.sum(axis=1, dtype=float)[:, None]
-    usual = (pair_counts / np.maximum(lengths, 1)).mean(axis=0)
-    pair_shares = _PAIR_SCALE * (pair_counts[:, common_pairs] + USUAL_BYTES * usual[common_pairs]) / (lengths + USUAL_BYTES)
+    common_pairs, pair_shares, usual = mixed_shares(pairs)
     n, n_pairs = len(grades), len(common_pairs)
     # words, class pairs, first threshold, logarithms of the steps to the next ones
     weights = np.zeros(len(used) + n_pairs + levels - 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     below, above = np.maximum(grades - 1, 0), np.minimum(grades, levels - 2)
     for step in range(1, steps + 1):
-        words, pairs, cuts = np.split(weights, [len(used), len(used) + n_pairs])
+        words, mix, cuts = np.split(weights, [len(used), len(used) + n_pairs])
         thresholds = np.cumsum(np.concatenate((cuts[:1], np.exp(cuts[1:]))))
-        score = _sums(words[flat], bounds) + pair_shares @ pairs
+        score = _sums(words[flat], bounds) + pair_shares @ mix.astype(np.float32)
         high = np.where(grades < levels - 1, sigmoid(thresholds[above] - score), 1.0)
         low = np.where(grades > 0, sigmoid(thresholds[below] - score), 0.0)
         chance = np.maximum(high - low, 1e-12)
@@ -140,12 +156,12 @@ def fit(buckets: list[np.ndarray], pair_counts: np.ndarray, grades: np.ndarray,
         later = np.cumsum(by_cut[::-1])[::-1]
         gradient = np.concatenate((
             np.bincount(flat, np.repeat(by_score, counts), len(used)) + WORD_PENALTY * words,
-            pair_shares.T @ by_score + PAIR_PENALTY * pairs, later[:1], later[1:] * np.exp(cuts[1:])))
+            by_score.astype(np.float32) @ pair_shares + PAIR_PENALTY * mix, later[:1], later[1:] * np.exp(cuts[1:])))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    words, pairs, cuts = np.split(weights, [len(used), len(used) + n_pairs])
+    words, mix, cuts = np.split(weights, [len(used), len(used) + n_pairs])
     all_words, all_pairs = np.zeros(WORD_BUCKETS, np.float32), np.zeros(N_CLASSES ** 2, np.float32)
-    all_words[used], all_pairs[common_pairs] = words, pairs
+    all_words[used], all_pairs[common_pairs] = words, mix
     return GradeModel(all_words, all_pairs, usual, np.cumsum(np.concatenate((cuts[:1], np.exp(cuts[1:])))))
 
 
@@ -175,11 +191,8 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, levels: int, most_rows:
     if not examples:
         return GradeModel(np.zeros(WORD_BUCKETS, np.float32), *np.zeros((2, N_CLASSES ** 2), np.float32),
                           np.full(levels - 1, -np.inf))
-    counts = np.zeros((len(examples), N_CLASSES ** 2), np.int32)
-    for row, example in enumerate(examples):
-        pairs, times = np.frombuffer(example.pairs, "<i4").reshape(2, -1)
-        counts[row, pairs] = times
-    return fit([np.frombuffer(example.buckets, np.int32) for example in examples], counts,
+    return fit([np.frombuffer(example.buckets, np.int32) for example in examples],
+               [np.frombuffer(example.pairs, "<i4").reshape(2, -1) for example in examples],
                np.array([example.grade for example in examples]), levels)
 
 
