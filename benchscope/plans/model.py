@@ -103,3 +103,20 @@ def validation_chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
         "session_id", "engine", F.lit("measured").alias("series"), "rho",
         F.col("measured_latency_ms").alias("latency_ms"))
     return curve.unionByName(measured)
+
+
+def connection_scaling_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far ten connections pay off over one, per session and engine.
+
+    ``speedup`` is the ratio of mean throughputs, and ``efficiency`` its share
+    of linear scaling.  An M/M/1 server holding n requests on average serves
+    ``mu * n / (n + 1)`` per second, which gives ``model_speedup``.
+    """
+    usable = _run_metrics(spark, base_dir).where("throughput_tps is not null and avg_latency_ms > 0")
+    mean_at = lambda connections: F.avg(F.when(F.col("connections") == connections, F.col("throughput_tps")))
+    speedup = F.col("tps_10") / F.col("tps_1")
+    model_speedup = F.lit((10 / 11) / (1 / 2))
+    return (usable.groupBy(*SESSION_KEYS).agg(mean_at(1).alias("tps_1"), mean_at(10).alias("tps_10"))
+            .where("tps_1 > 0 and tps_10 is not null")
+            .select(*SESSION_KEYS, "tps_1", "tps_10", speedup.alias("speedup"), (speedup / 10).alias("efficiency"),
+                    model_speedup.alias("model_speedup"), (speedup / model_speedup).alias("speedup_vs_model")))

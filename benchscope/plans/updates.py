@@ -160,3 +160,16 @@ def write_conflict_rate(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(F.col("runs") >= 2).alias("contended_minutes"))
             .withColumn("contended_pct",
                         (F.lit(100.0) * F.col("contended_minutes")) / F.col("minutes_written")))
+
+
+def order_hotness_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Committed writes and writing runs per order id and UTC hour: is contention steady or bursty?
+
+    Writes are first counted per run, so an order that most writes hit is
+    spread over the tasks of its runs.
+    """
+    writes = updates.committed_writes(tables.request_log(spark, base_dir)).where(F.col("order_id").isNotNull())
+    per_run = (writes.withColumn("hour_start", utc_trunc(F.col("ended_at"), "hour"))
+               .groupBy("order_id", "hour_start", "run_id").agg(F.count(F.lit(1)).alias("writes")))
+    return per_run.groupBy("order_id", "hour_start").agg(
+        F.sum("writes").alias("writes"), F.count(F.lit(1)).alias("runs"))

@@ -1,7 +1,7 @@
 from benchscope.operators import updates
 from benchscope.plans import updates as update_jobs
 from benchscope.schemas import BENCH_ORDERS, REQUEST_LOG
-from tests.helpers import order_row, request_row, write_tables
+from tests.helpers import order_row, request_row, ts, write_tables
 
 
 def _write(run_id, seq, at_s, order_id, status, logged_s=None, error=None):
@@ -60,3 +60,12 @@ def test_history_versions_and_changes(spark):
     hot = {r.order_id: (r.writes, r.successful, r.runs)
            for r in update_jobs.hot_key_contention(spark, folder).collect()}
     assert hot[1] == (3, 2, 2) and hot[42] == (1, 1, 1)
+
+
+def test_order_hotness_counts_writes_and_runs_per_hour(spark):
+    later = _write(7, 10, 3700.0, 1, "PENDING")
+    folder = write_tables(spark, request_log=[*LOG, later])
+    got = {(r.order_id, r.hour_start): (r.writes, r.runs)
+           for r in update_jobs.order_hotness_over_time(spark, folder).collect()}
+    first, second = ts(0), ts(3600)
+    assert got == {(1, first): (2, 2), (2, first): (2, 2), (42, first): (1, 1), (1, second): (1, 1)}
