@@ -12,22 +12,25 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchscope.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),  # the name before it is found backwards
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_NAME_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HINT = re.compile("[0-9@]")
 _SPACE = re.compile(r"\s|$")
 _REPEATED = re.compile(r"(.)\1+")
@@ -37,6 +40,8 @@ _SHAPES = {**{ord(c): "9" for c in "0123456789"}, **{ord(c): "a" for c in map(ch
 SAMPLE_ROWS = 10_000
 MOST_WORDS = 4
 BUCKETS = 1 << 12
+# Words of a run whose candidate spans are held at once
+BLOCK_WORDS = 4096
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,by_pattern:boolean>>"
 
@@ -55,6 +60,18 @@ def holds(kind: str, found: str) -> bool:
             "phone": lambda: 10 <= len(digits) <= 15}[kind]()
 
 
+def matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost matches without overlap, in linear time even where a text is one endless word."""
+    past = 0
+    for match in PATTERNS[kind].finditer(text):
+        start = match.start()
+        while kind == "email" and start > past and text[start - 1] in _NAME_SIGNS:
+            start -= 1
+        if kind != "email" or start < match.start():
+            yield start, match.end()
+            past = match.end()
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind number, end)`` of all matches that pass, in order."""
     if not _HINT.search(text):
@@ -63,7 +80,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     for number, kind in enumerate(KINDS):
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        found += [(m.start(), number, m.end()) for m in PATTERNS[kind].finditer(text) if holds(kind, m[0])]
+        found += [(start, number, stop) for start, stop in matches(kind, text) if holds(kind, text[start:stop])]
     return sorted(found)
 
 
@@ -105,9 +122,11 @@ class SpanField:
         self.weights = np.zeros((BUCKETS, len(KINDS) + 1))
         self.moves = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
 
-    def features(self, text: str, run: list[tuple[int, int]]) -> dict[tuple[int, int], list[int]]:
+    def features(self, text: str, run: list[tuple[int, int]], done: int = 0,
+                 upto: int | None = None) -> dict[tuple[int, int], list[int]]:
+        """Features of the spans that end after word ``done`` and by word ``upto``."""
         return {(a, b): span_features(text, run[a][0], run[b - 1][1], b - a)
-                for a in range(len(run)) for b in range(a + 1, min(a + MOST_WORDS, len(run)) + 1)}
+                for b in range(done + 1, min(len(run), upto or len(run)) + 1) for a in range(max(0, b - MOST_WORDS), b)}
 
     def span_scores(self, features: dict) -> dict[tuple[int, int], np.ndarray]:
         found = dict(zip(features, self.weights[np.array(list(features.values()))].sum(axis=1)))
@@ -118,19 +137,21 @@ class SpanField:
 
     def best(self, text: str, run: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
         """The likeliest cut of a run into spans ``(first word, last word + 1, kind)`` of some kind."""
-        scores, n = self.span_scores(self.features(text, run)), len(run)
+        n = len(run)
         value = np.full((n + 1, len(KINDS) + 1), -np.inf)
         value[0, 0] = 0
-        back = {}
+        back = np.zeros((*value.shape, 2), np.int64)
         for b in range(1, n + 1):
+            if b % BLOCK_WORDS == 1:
+                scores = self.span_scores(self.features(text, run, b - 1, b - 1 + BLOCK_WORDS))
             for a in range(max(0, b - MOST_WORDS), b):
                 path = value[a][:, None] + self.moves
                 total = path.max(axis=0) + scores[a, b]
                 for kind in np.flatnonzero(total > value[b]):
-                    value[b, kind], back[b, kind] = total[kind], (a, int(path[:, kind].argmax()))
+                    value[b, kind], back[b, kind] = total[kind], (a, path[:, kind].argmax())
         found, b, kind = [], n, int(value[n].argmax())
         while b:
-            a, earlier = back[b, kind]
+            a, earlier = map(int, back[b, kind])
             if kind:
                 found.append((a, b, kind))
             b, kind = a, earlier
@@ -206,10 +227,11 @@ def all_spans(text: str, field: SpanField) -> list[tuple[int, int, int, bool]]:
     """Pattern matches, and the random field's spans that touch none of them: ``(start, kind, end, by pattern)``."""
     base = pattern_spans(text)
     found = [(*span, True) for span in base]
+    starts, ends = [start for start, _, _ in base], [0, *accumulate((stop for _, _, stop in base), max)]
     for run in runs(text):
         for a, b, kind in field.best(text, run):
             start, stop = run[a][0], run[b - 1][1]
-            if all(stop <= one[0] or start >= one[2] for one in base):
+            if ends[bisect_left(starts, stop)] <= start:
                 found.append((start, kind - 1, stop, False))
     return sorted(found)
 
@@ -236,23 +258,31 @@ def find_personal_data(documents: DataFrame, field: SpanField) -> DataFrame:
     return kept.mapInArrow(run, f"{fields}, spans {SPANS}")
 
 
-def masked(text: Column, spans: Column) -> Column:
+def masked(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
     """``text`` with every span replaced by its kind in angle brackets; of overlapping spans the first counts."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"))
-    copy = lambda state, upto: F.substring(text, (state["at"] + 1).cast("int"), (upto - state["at"]).cast("int"))
-    step = lambda state, span: F.when(span["start"] < state["at"], state).otherwise(F.struct(
-        F.concat(state["done"], copy(state, span["start"]), F.lit("<"), span["kind"], F.lit(">")).alias("done"),
-        span["end"].alias("at")))
-    rest = lambda state: F.concat(state["done"], copy(state, F.length(text).cast("bigint")))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+    pieces, at = [], 0
+    for start, kind, stop, _ in spans:
+        if start >= at:
+            pieces += [text[at:start], f"<{KINDS[kind]}>"]
+            at = stop
+    return "".join([*pieces, text[at:]])
 
 
 def mask_documents(documents: DataFrame, field: SpanField) -> DataFrame:
-    """``documents`` with all personal data replaced by its kind; ``n_chars`` follows the new text."""
-    found = find_personal_data(documents, field).withColumn("text", masked(F.col("text"), F.col("spans")))
-    if "n_chars" in documents.columns:
-        found = found.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return found.select(*documents.columns)
+    """``documents`` with all personal data replaced by its kind; ``n_chars`` follows a changed text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                columns = dict(zip(rows.schema.names, rows.columns))
+                old = columns["text"].to_pylist()
+                new = [text and masked(text, all_spans(text, field)) for text in old]
+                columns["text"] = pa.array(new, columns["text"].type)
+                if "n_chars" in columns:
+                    columns["n_chars"] = pa.array([n if a == b else len(b) for a, b, n in zip(
+                        old, new, columns["n_chars"].to_pylist())], columns["n_chars"].type)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def personal_data_in_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

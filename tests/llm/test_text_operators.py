@@ -174,7 +174,7 @@ def test_byte_probabilities_sum_to_one_and_words_match_counts(documents, texts,
     assert unknown.score == pytest.approx(-3 * np.log10(256)) and unknown.n_known == 0
 
 
-def test_patterns_and_random_field_find_personal_data(spark, nothing):
+def test_patterns_and_random_field_find_personal_data(spark, nothing, monkeypatch):
     # Made-up contacts and numbers
     card, lines = "4337166598464399", []
     for i in range(60):
@@ -187,7 +187,24 @@ def test_patterns_and_random_field_find_personal_data(spark, nothing):
     assert [s for s in spans if s[3]] == [(text.index("b@"), 0, text.index(";"), True)]
     masked = personal_data.mask_documents(table.withColumnRenamed("n", "n_chars"), field).orderBy("doc_id").first()
     assert masked.text == "ta ri <email> mo, <phone> né <card> ka <ip>." and masked.n_chars == len(masked.text)
+    assert masked.spans == "x"
     assert personal_data.find_personal_data(nothing, personal_data.fit_field(nothing)).count() == 0
+    assert personal_data.mask_documents(nothing, field).count() == 0
+    # A text may be one endless word, or hold nothing but numbers
+    assert personal_data.pattern_spans("a" * 10**6 + "@b " + "7" * 10**6) == []
+    numbers = f"{card} 12 10.0.0.1 " * 3000
+    found = personal_data.all_spans(numbers, field)
+    monkeypatch.setattr(personal_data, "BLOCK_WORDS", 10**6)
+    assert found == personal_data.all_spans(numbers, field) and len(found) >= 3000
+
+
+def test_patterns_match_leftmost_without_overlap():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    rng = np.random.default_rng(5)
+    for kind, signs in (("email", list("ab@@.._- é")), ("ip", list("12...0 a"))):
+        for _ in range(3000):
+            text = "".join(rng.choice(signs, 30))
+            assert list(personal_data.matches(kind, text)) == [m.span() for m in re.finditer(plain[kind], text)]
 
 
 def test_grades_of_held_out_texts(spark, nothing):
