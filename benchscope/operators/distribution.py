@@ -3,9 +3,11 @@
 Nearest-rank percentiles need the k-th smallest value of a group.  Instead
 of collecting the group's values:
 
-1. values are counted per (group, value) -- combined map-side;
+1. values are counted per (group, value) -- combined map-side, and spread over
+   tasks by value;
 2. the counts get running sums inside blocks of the value range, and the
-   block totals get prefix sums per group (one row per block);
+   block totals get prefix sums per group (one row per block).  A block has
+   at most ``VALUE_BLOCK`` rows, however often its values occur;
 3. the group size and the target ranks ride on that small per-block table,
    so the only join of the counted values is on (group, block), which
    spreads even a group holding a third of all rows;
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from benchscope.operators.sequences import block_of
 
-VALUE_BLOCK = 65536
+VALUE_BLOCK = 4096
 
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -37,12 +39,9 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
     (as produced by ``value_counts``).
     """
     weight = F.col(counts) if counts else F.lit(1)
-    # one shuffle, by (group, value block): counting, the in-block window and
-    # the final join all reuse this partitioning
     counted = (df.where(F.col(value).isNotNull())
-               .withColumn("_vb", block_of(F.col(value), VALUE_BLOCK))
-               .repartition(*keys, "_vb")
-               .groupBy(*keys, "_vb", value).agg(F.sum(weight).cast("bigint").alias("_c")))
+               .groupBy(*keys, value).agg(F.sum(weight).cast("bigint").alias("_c"))
+               .withColumn("_vb", block_of(F.col(value), VALUE_BLOCK)))
     inside = Window.partitionBy(*keys, "_vb").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = counted.withColumn("_loc", F.sum("_c").over(inside))

@@ -200,12 +200,14 @@ def steady_state_truncation(spark: SparkSession, base_dir: str,
                                    {"c1": b, "c2": b * b})
     totals = batches.groupBy("run_id").agg(F.count(F.lit(1)).alias("k"), F.sum(b).alias("t1"),
                                            F.sum(b * b).alias("t2"))
+    # one row per block, so that joining totals to batches splits long runs
+    block_totals = counted.select("run_id", "_block").distinct().join(totals, "run_id")
     # candidate d = j (cut after batch j) for j in 0..floor(k/2); d = 0 uses no prefix
-    cands = (cum.select("run_id", F.col("j").alias("d"), "c1", "c2")
+    none = F.lit(0).cast("decimal(38,0)")
+    cands = (cum.join(block_totals, ["run_id", "_block"])
+             .select("run_id", F.col("j").alias("d"), "c1", "c2", "k", "t1", "t2")
              .unionByName(totals.select("run_id", F.lit(0).cast("bigint").alias("d"),
-                                        F.lit(0).cast("decimal(38,0)").alias("c1"),
-                                        F.lit(0).cast("decimal(38,0)").alias("c2")))
-             .join(totals, "run_id")
+                                        none.alias("c1"), none.alias("c2"), "k", "t1", "t2"))
              .where((F.col("k") >= 2) & (F.col("d") <= F.floor(F.col("k") / 2))))
     m = (F.col("k") - F.col("d"))
     s1 = F.col("t1") - F.col("c1")

@@ -78,7 +78,9 @@ def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     known = writes.join(ids, "order_id", "left_semi")
     staged = (known.select("order_id", "new_status", "run_id", "seq", "ended_at",
                            F.unix_micros("ended_at").alias("_t"))
-              .withColumn("_block", sequences.block_of(F.col("_t"), TIME_BLOCK_US)))
+              .withColumn("_block", sequences.block_of(F.col("_t"), TIME_BLOCK_US))
+              # the join may leave all writes of an order in one task
+              .repartition("order_id", "_block"))
     versioned = materialise(sequences.running_totals(
         staged, ["order_id"], "_block", [F.col("_t"), F.col("run_id"), F.col("seq")],
         {"version": F.lit(1).cast("bigint")}))
