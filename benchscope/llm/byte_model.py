@@ -3,12 +3,16 @@
 The model is a trie of contexts of up to ``ORDER`` bytes with the counts of the
 bytes that followed.  A byte not seen after its context costs an escape to the
 next shorter one, where the bytes of the longer context are excluded.  Counts
-come from all training texts; a branch with less than a fixed share of all
-bytes is left to the escape, so the trie has a bounded size for any corpus and
-can be sent to every task.
+come from all training texts, and every branch counts, however rare.
 
-A unigram word model serves as a yardstick.  Words with more than a fixed share
-of all tokens (a bounded number) are looked up in memory, the others by a join.
+The trie grows with the corpus, so it stays a partitioned table.  The score of a
+byte depends only on the ``ORDER`` bytes before it: what has more than a fixed
+share of all bytes (a bounded number) is looked up in memory, everything else goes to
+its part of the trie and is scored there.  A part holds all contexts that end
+in the same ``SHARED_ORDER + 1`` bytes; shorter contexts are sent to every task.
+
+A unigram word model serves as a yardstick, with frequent words in memory and
+the others joined in the same way.
 """
 
 from __future__ import annotations
@@ -25,11 +29,14 @@ from benchscope.llm.words import LOWER, mix, slices, utf8, word_hashes
 from benchscope.session import materialise
 
 ORDER = 6
-BRANCH_SHARE = 2.0 ** -20
+SHARED_ORDER = 2
+GRAM_SHARE = 2.0 ** -22
 WORD_SHARE = 2.0 ** -18
 
 # Keys counted before a task hands them on
 HELD_KEYS = 1_500_000
+# Bytes with their context in one part of the trie, about
+PART_GRAMS = 250_000
 END = np.uint64(0xE0D)
 
 U8 = np.uint64(8)
@@ -139,34 +146,35 @@ def _log(x: np.ndarray) -> np.ndarray:
 class ByteTrie:
     """Contexts of each length with their escape costs, prepared for scoring whole arrays."""
 
-    def __init__(self, branches: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """``branches``: for each order, keys (context and byte), counts, and counts of the whole context."""
-        self.levels = []
-        shorter = None
-        for order, (keys, counts, totals) in enumerate(branches):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, most: int = ORDER, shorter: ByteTrie | None = None):
+        """Contexts of up to ``most`` bytes, from counts of bytes with that many before them.
+
+        The levels of ``shorter`` are taken over, so ``keys`` may be a part of
+        the corpus that is complete for the longer contexts.
+        """
+        self.levels = list(shorter.levels) if shorter else []
+        branches = []
+        for order in range(most, len(self.levels) - 1, -1):
+            keys, same = np.unique(keys & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
+            counts = np.bincount(same, counts, len(keys))
+            branches.append((order, keys, counts))
+        for order, keys, counts in reversed(branches):
             contexts, node = np.unique(keys >> U8, return_inverse=True)
-            distinct, kept = np.bincount(node), np.bincount(node, counts)
-            total = np.zeros(len(contexts))
-            total[node] = totals
+            distinct, total = np.bincount(node, minlength=len(contexts)), np.bincount(node, counts, len(contexts))
             level = {"branch": Table(keys), "node": Table(contexts), "count": _log(counts), "distinct": distinct,
-                     "total": total, "kept": kept, "all": _log(total + distinct), "counts": counts,
-                     "escape": _log((total - kept + distinct) / (total + distinct))}
-            if shorter is not None and len(keys):
+                     "total": total, "counts": counts, "escape": _log(distinct / (total + distinct)),
+                     "direct": _log(counts) - _log(total + distinct)[node]}
+            if order and len(keys):
                 # the same byte after the context without its first byte, and what is left there for others
-                mask = np.uint64((1 << (8 * order)) - 1)
-                below = shorter["branch"].find(keys & mask)
-                under = shorter["node"].find(contexts & (mask >> U8))
-                taken = np.bincount(node, shorter["counts"][below])
-                others = shorter["distinct"][under] - distinct
-                left = shorter["total"][under] - taken + others
+                below, mask = self.levels[-1], np.uint64((1 << (8 * order)) - 1)
+                under = below["node"].find(contexts & (mask >> U8))
+                taken = np.bincount(node, below["counts"][below["branch"].find(keys & mask)])
+                others = below["distinct"][under] - distinct
+                left = below["total"][under] - taken + others
                 level["all_below"] = _log(left)
-                level["escape_below"] = np.where(
-                    left > 0, _log((shorter["total"][under] - shorter["kept"][under] + others) / np.maximum(left, 1)), 0)
-            level["direct"] = level["count"] - level["all"][node] if len(keys) else level["count"]
+                level["escape_below"] = np.where(left > 0, _log(others / np.maximum(left, 1)), 0)
             self.levels.append(level)
-            shorter = level
-        first = branches[0][0] if branches else ()
-        self.unseen = -np.log10(max(256 - len(first), 1))
+        self.unseen = -np.log10(max(256 - len(self.levels[0]["counts"]), 1))
 
     def score(self, codes: np.ndarray) -> np.ndarray:
         """log10 of the probability of every byte after its context."""
@@ -193,21 +201,46 @@ class ByteTrie:
         return result
 
 
-def build_trie(counts: DataFrame) -> ByteTrie:
-    """Trie of the branches that hold at least ``BRANCH_SHARE`` of all counted bytes."""
-    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER)))
-    last_bytes = F.expr("key & (shiftleft(1L, 8 * (order + 1)) - 1)")
-    levels = materialise(counts.where("kind = 1").select("key", "n", orders.alias("order"))
-                         .groupBy("order", last_bytes.alias("key")).agg(F.sum("n").alias("n")))
-    levels = levels.withColumn("context", F.shiftrightunsigned("key", 8))
-    least = (levels.where("order = 0").agg(F.sum("n")).first()[0] or 0) * BRANCH_SHARE
-    totals = (levels.groupBy("order", "context").agg(F.sum("n").alias("total"), F.max("n").alias("most"))
-              .where(F.col("most") >= least))
-    found = (levels.where(F.col("n") >= least).join(totals, ["order", "context"])
-             .select("order", "key", "n", "total").toArrow())
-    order, key, n, total = (found[name].to_numpy() for name in ("order", "key", "n", "total"))
-    return ByteTrie([(key[at].view(np.uint64), n[at].astype(float), total[at].astype(float))
-                     for at in (order == one for one in range(ORDER + 1))])
+def build_trie(counts: DataFrame, most: int = ORDER) -> ByteTrie:
+    """Trie of all contexts of up to ``most`` bytes, in memory."""
+    last_bytes = F.col("key").bitwiseAND(F.lit((1 << (8 * (most + 1))) - 1))
+    found = counts.where("kind = 1").groupBy(last_bytes.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    return ByteTrie(found["key"].to_numpy().view(np.uint64), found["n"].to_numpy().astype(float), most)
+
+
+def frequent_grams(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes with their whole context that occur more than ``least`` times, and their log10 probabilities."""
+    grams_ = counts.where("kind = 1").select("key", "n", F.shiftright("key", 8).alias("context"))
+    frequent = grams_.where(F.col("n") > least)
+    totals = (grams_.join(F.broadcast(frequent.select("context").distinct()), "context", "left_semi")
+              .groupBy("context").agg((F.sum("n") + F.count("*")).alias("all")))
+    found = frequent.join(totals, "context").select("key", "n", "all").toArrow()
+    return found["key"].to_numpy().view(np.uint64), np.log10(found["n"].to_numpy() / found["all"].to_numpy())
+
+
+def score_in_parts(asked: DataFrame, counts: DataFrame, shorter: ByteTrie) -> DataFrame:
+    """``row`` and ``rest_score``: summed log10 probabilities of the bytes in ``asked(row, key)``, seen in training or not.
+
+    ``shorter`` is the trie of contexts up to ``SHARED_ORDER``.
+    """
+    known = counts.where("kind = 1").select("key", "n", F.lit(0).cast("bigint").alias("row"))
+    parts = 1 + known.count() // PART_GRAMS
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * (SHARED_ORDER + 1))) - 1))
+    shared = asked.sparkSession.sparkContext.broadcast([shorter])
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, n, rows = (table[name].to_numpy() for name in ("key", "n", "row"))
+        keys, new = keys.view(np.uint64), n == 0
+        rows, place = np.unique(rows[new], return_inverse=True)
+        if len(rows):
+            trie = ByteTrie(keys[~new], n[~new].astype(float), shorter=shared.value[0])
+            return pa.table({"row": rows, "score": np.bincount(place, trie.score(keys[new]))})
+        return pa.table({"row": rows, "score": np.empty(0)})
+
+    return (known.union(asked.select("key", F.lit(0).cast("bigint"), "row"))
+            .withColumn("part", F.pmod(F.xxhash64(ending), F.lit(parts)))
+            .groupBy("part").applyInArrow(run, "row bigint, score double")
+            .groupBy("row").agg(F.sum("score").alias("rest_score")))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -228,12 +261,14 @@ def score_documents(documents: DataFrame, counts: DataFrame) -> DataFrame:
     frequent = words.where(F.col("n") > total * WORD_SHARE).toArrow()
     known = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((build_trie(counts), Table(known[0]), np.log10(known[1] + 0.1)))
+    shorter = build_trie(counts, SHARED_ORDER)
+    keys, byte_logs = frequent_grams(counts, shorter.levels[0]["total"].sum() * GRAM_SHARE)
+    shared = spark.sparkContext.broadcast((Table(known[0]), np.log10(known[1] + 0.1), Table(keys), byte_logs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, table, logs = shared.value
+        table, logs, gram_table, gram_logs = shared.value
         row = TaskContext.get().partitionId() << 40
-        logs = np.append(logs, 0.0)  # for words that are not in the table
+        logs, gram_logs = np.append(logs, 0.0), np.append(gram_logs, 0.0)  # for what is not in the tables
         for batch in batches:
             for rows in slices(batch, "text"):
                 texts = rows.column("text")
@@ -244,27 +279,30 @@ def score_documents(documents: DataFrame, counts: DataFrame) -> DataFrame:
                 places = table.find(hashes)
                 missing = places < 0
                 codes, bounds = grams(texts)
+                gram_places = gram_table.find(codes)
+                rare = gram_places < 0
                 sums = lambda values, cuts: np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=float)))[cuts])
-                left = np.concatenate(([0], np.cumsum(missing)))[firsts]
+                left, rest = (np.concatenate(([0], np.cumsum(x)))[cuts] for x, cuts in ((missing, firsts), (rare, bounds)))
+                lists = lambda values, cuts: pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row + np.arange(len(texts))), rows.column("doc_id"), pa.array(np.diff(firsts)),
                     pa.array(np.diff(firsts) - np.diff(left)), pa.array(sums(logs[places], firsts)),
-                    pa.array(sums(trie.score(codes), bounds)),
-                    pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), pa.array(hashes[missing].view(np.int64)))],
-                    names=["row", "doc_id", "n_tokens", "frequent", "frequent_logs", "score", "others"])
+                    pa.array(sums(gram_logs[gram_places], bounds)), lists(hashes[missing], left), lists(codes[rare], rest)],
+                    names=["row", "doc_id", "n_tokens", "frequent", "frequent_logs", "frequent_score", "others", "grams"])
                 row += len(texts)
 
     scored = materialise(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "row bigint, doc_id bigint, n_tokens bigint, frequent bigint, frequent_logs double, score double, "
-             "others array<bigint>"))
+        run, "row bigint, doc_id bigint, n_tokens bigint, frequent bigint, frequent_logs double, "
+             "frequent_score double, others array<bigint>, grams array<bigint>"))
     rare = (scored.select("row", F.explode("others").alias("key")).join(words, "key", "left").groupBy("row")
             .agg(F.count("n").alias("rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_logs")))
+    rest = score_in_parts(scored.select("row", F.explode("grams").alias("key")), counts, shorter)
     each = float(np.log10(total + 0.1 * (distinct + 1)))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
         (F.col("frequent") + F.coalesce("rare", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("bigint").alias("train_tokens"),
         (F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(each)).alias("base_score"),
-        "score")
+        (F.col("frequent_score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"))
 
 
 def scored_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

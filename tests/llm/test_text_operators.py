@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from benchscope.llm import (
@@ -174,6 +175,23 @@ def test_byte_probabilities_sum_to_one_and_words_match_counts(documents, texts,
     assert unknown.score == pytest.approx(-3 * np.log10(256)) and unknown.n_known == 0
 
 
+def test_rare_contexts_count_in_byte_scores(spark, monkeypatch):
+    # A rare text among so many others that its bytes are a tiny share of all
+    rare = "zq xv wj"
+    table = spark.range(40_000).selectExpr("id as doc_id", f"if(id = 7, '{rare}', repeat('ta ri mo ', 8)) as text")
+    counts = byte_model.count_corpus(table)
+    whole = byte_model.build_trie(counts)
+    asked = spark.createDataFrame([(1, rare), (2, "ta ri mo zq xv"), (3, "unseen ta")], "doc_id bigint, text string")
+    expected = {r.doc_id: whole.score(byte_model.grams(pa.array([r.text]))[0]).sum() for r in asked.collect()}
+    # every byte after the second is certain but for the escape: one of two
+    assert expected[1] > 8 * np.log10(0.5) - 7
+    for share in (byte_model.GRAM_SHARE, 0.05, 2.0):
+        monkeypatch.setattr(byte_model, "GRAM_SHARE", share)
+        monkeypatch.setattr(byte_model, "PART_GRAMS", 10)
+        found = {r.doc_id: r.score for r in byte_model.score_documents(asked, counts).collect()}
+        assert found == pytest.approx(expected)
+
+
 def test_patterns_and_random_field_find_personal_data(spark, nothing, monkeypatch):
     # Made-up contacts and numbers
     card, lines = "4337166598464399", []
