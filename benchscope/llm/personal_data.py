@@ -38,7 +38,8 @@ _SHAPES = {**{ord(c): "9" for c in "0123456789"}, **{ord(c): "a" for c in map(ch
 
 # Documents that the random field is fitted on, at most about so many
 SAMPLE_ROWS = 10_000
-MOST_WORDS = 4
+# The longest number has 19 digits, which may stand one by one
+MOST_WORDS = 19
 BUCKETS = 1 << 12
 # Words of a run whose candidate spans are held at once
 BLOCK_WORDS = 4096

@@ -216,6 +216,19 @@ def test_patterns_and_random_field_find_personal_data(spark, nothing, monkeypatc
     assert found == personal_data.all_spans(numbers, field) and len(found) >= 3000
 
 
+def test_random_field_finds_numbers_in_many_groups(spark):
+    # Made-up phone and card numbers
+    pairs = lambda i: " ".join(f"{(i * k) % 90 + 10}" for k in (7, 11, 13, 17))
+    rows = [(i, f"ta ri +33 6 {pairs(i)} mo né {i} ka", "x", 1, 2) for i in range(60)]
+    cards = [card for card in map(str, range(4337166598464399, 4337166598464399 + 60_000, 97)) if personal_data.passes_luhn(card)]
+    rows += [(100 + i, f"ri {' '.join(re.findall('..', card))} mo", "x", 1, 2) for i, card in enumerate(cards)]
+    field = personal_data.fit_field(spark.createDataFrame(rows, SCHEMA))
+    for number, kind, after in (("+33 6 12 34 56 78", "phone", " 75011 Paris"), ("43 37 16 65 98 46 43 99", "card", " 20301 mo")):
+        text = f"ta {number}{after}"
+        assert personal_data.pattern_spans(text) == []
+        assert personal_data.masked(text, personal_data.all_spans(text, field)) == f"ta <{kind}>{after}"
+
+
 def test_patterns_match_leftmost_without_overlap():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     rng = np.random.default_rng(5)
