@@ -32,3 +32,22 @@ def test_licences_come_from_notices_and_the_nearest_directory(spark):
     assert rows == {"a/LICENSE": ("MIT", None), "a/b/COPYING": ("CC-BY-NC-4.0", None), "a/b/c/x": ("CC-BY-NC-4.0", "a/b"),
                     "a/y": ("MIT", "a"), "a/z": ("Apache-2.0", None), "q": (None, None), None: (None, None)}
     assert scan_licences(table.limit(0)).count() == 0
+
+
+def test_licences_in_headers_titles_and_running_text(spark):
+    gpl = ("/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+           "License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any "
+           "later version.\n *\n * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY; "
+           "without even the implied warranty of\n * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n * GNU General "
+           "Public License for more details. */\nint main;")
+    expected = {
+        "GPL-2.0": gpl, "GPL-3.0": gpl.replace("version 2", "version 3"), "MIT": "MIT License\n\nCopyright (c) 2020 A. Person",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999", "Zlib": "# SPDX-License-Identifier: Zlib\nx = 1",
+        "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+        "Apache-2.0": "A small tool for birds. Licensed under the\nApache License,\nVersion 2.0. It sings every morning."}
+    rows = [(name, text) for name, text in expected.items()]
+    rows += [("inline", "We count birds here. Released under the MIT License. They come back in spring."),
+             ("mention", "Some prefer the license of others, and general public opinion varies.")]
+    found = {r.path: r.licence for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {name: name for name in expected} | {"inline": "MIT", "mention": None}
