@@ -34,16 +34,15 @@ def encode_partitions(documents: DataFrame, tokenizer: str, end_id: int) -> Data
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], model.dtype).tobytes()
         for batch in batches:
             for rows in slices(batch, "text"):
-                found = [ids + end for ids in model.encode([t or "" for t in rows.column("text").to_pylist()])]
-                counts = np.array([len(ids) for ids in found]) // model.dtype.itemsize
-                places = before + np.cumsum(counts) - counts
-                before += int(counts.sum())
+                ids, starts = model.encode(rows.column("text"), end_id)
+                edges = pa.py_buffer((starts * model.dtype.itemsize).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(found), part, np.int32)), pa.array(places),
-                    rows.column("doc_id"), pa.array(found, pa.binary())], names=["part", "before", "doc_id", "ids"])
+                    pa.array(np.full(rows.num_rows, part, np.int32)), pa.array(before + starts[:-1]), rows.column("doc_id"),
+                    pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, edges, pa.py_buffer(ids)])],
+                    names=["part", "before", "doc_id", "ids"])
+                before += len(ids)
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(encode, ENCODED)
 

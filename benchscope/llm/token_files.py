@@ -141,7 +141,6 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         model, part = encoder(tokenizer), TaskContext.get().partitionId()
         store, path = open_folder(folder)
         name, draft = f"{path}/ids/part-{part:06d}.ids", f"{path}/ids/.{uuid.uuid4().hex}"
-        end = np.array([end_id], model.dtype)
         bits = max(int(model.vocabulary - 1).bit_length(), int(end_id).bit_length(), 1)
         writer = stream = None
         for batch in batches:
@@ -150,9 +149,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                     store.create_dir(f"{path}/ids", recursive=True)
                     stream = store.open_output_stream(draft)
                     writer = TokenFileWriter(stream, bits)
-                texts = [text or "" for text in rows.column("text").to_pylist()]
-                for document, ids in zip(rows.column("doc_id").to_pylist(), model.encode(texts)):
-                    writer.add(document, np.concatenate([np.frombuffer(ids, model.dtype), end]))
+                ids, starts = model.encode(rows.column("text"), end_id)
+                for document, first, last in zip(rows.column("doc_id").to_pylist(), starts[:-1], starts[1:]):
+                    writer.add(document, ids[first:last])
         if writer is not None:
             writer.close()
             stream.close()

@@ -8,17 +8,20 @@ not multiply in memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 _BASE = 0x9E3779B97F4A7C15
+_CHUNKED_BYTES = 64
+_FIRST_BYTES = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -65,6 +68,36 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = SLICE_BYTES) ->
         first = last
 
 
+def word_spans(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of the texts begins and ends, and each text's first word (one more entry: their number)."""
+    begins = ~IS_SPACE[raw]
+    ends = begins.copy()
+    filled = bounds[:-1] < bounds[1:]
+    heads, tails = bounds[:-1][filled], bounds[1:][filled] - 1
+    at_edges = begins[heads], ends[tails]
+    begins[1:] &= ~ends[:-1]
+    ends[:-1] &= IS_SPACE[raw[1:]]
+    begins[heads], ends[tails] = at_edges
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds)
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span's bytes, their case included; up to 8 bytes, different spans of one length never share one."""
+    lengths = ends - starts
+    eights = np.ndarray(len(raw) + 1, "<u8", np.concatenate([raw, np.zeros(8, np.uint8)]), strides=(1,))
+    found, rows = mix(lengths.astype(np.uint64) + np.uint64(1)), np.arange(len(starts))
+    for skipped in range(0, _CHUNKED_BYTES, 8):
+        rows = rows[lengths[rows] > skipped]
+        if not len(rows):
+            break
+        kept = _FIRST_BYTES[np.minimum(lengths[rows] - skipped, 8)]
+        found[rows] = mix(found[rows] + (eights[starts[rows] + skipped] & kept) * np.uint64(_BASE))
+    for row in rows[lengths[rows] > _CHUNKED_BYTES].tolist():
+        found[row] = int.from_bytes(blake2b(raw[starts[row]:ends[row]].tobytes(), digest_size=8).digest(), "little")
+    return found
+
+
 def word_hashes(texts: pa.Array, between: np.ndarray = IS_SPACE,
                 stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, and each text's first word (one more entry: the number of words).

@@ -62,12 +62,18 @@ def test_packed_ids_come_back(bits):
     assert (token_files.unpack(token_files.pack(ids, bits), bits)[:1000] == ids).all()
 
 
-def test_remembered_words_give_the_tokenizers_ids(tokenizer, texts):
-    model = Encoder(tokenizer, memory=5)
-    odd = [*(t or "" for t in texts.values()), "It's THE end,. á e ́  x y ΟΔΟΣ, İx 12,5 a,b. ,"]
+@pytest.mark.parametrize("slot_bits,most_ids", [(20, 1 << 22), (2, 1 << 22), (20, 1)])
+def test_remembered_words_give_the_tokenizers_ids(tokenizer, texts, slot_bits, most_ids):
+    model = Encoder(tokenizer, slot_bits, most_ids)
+    odd = [*texts.values(), "It's THE end,. á e ́  x y ΟΔΟΣ, İx 12,5 a,b. ,", "ΟΔΟΣ. ΟΔΟΣ.a aΣ. A.Σ dogs' 'tis it'S. (so), ...",
+           "<|ENDOFTEXT|> <|endoftext|>. a<|endoftext|>, <|startoftext|>", "\u00a0wide\u2003space.\x1cx", "x" * 3000 + "! " + "y" * 65,
+           "Same8byt Same8byte same8byte. trailing*** *** a***b***", "emoji 🎉🎉. e\u0301t\u00e9. ß. ẞ!", " ", "end "]
     for _ in range(2):
-        for text, found in zip(odd, model.encode(odd)):
-            assert np.frombuffer(found, model.dtype).tolist() == plain_ids(tokenizer, text, 0)[:-1]
+        ids, starts = model.encode(pa.array(odd), 7)
+        assert starts[0] == 0 and starts[-1] == len(ids)
+        for text, first, last in zip(odd, starts[:-1], starts[1:]):
+            assert ids[first:last].tolist() == plain_ids(tokenizer, text, 7)
+    assert [part.tolist() for part in model.encode(pa.array([], pa.string()), 7)] == [[], [0]]
 
 
 def test_token_files_keep_order_and_ids(spark, documents, texts, tokenizer):
