@@ -10,6 +10,9 @@ Every job:
 * writes through an idempotent sink (see ``common``) and returns the final
   result as a batch DataFrame read back from that sink.
 
+Run metrics, model points and the orders table are brought up to date with
+every batch: readers of the sink see complete rows between two batches.
+
 State sizes: deduplication keeps one key per distinct record; aggregations
 keep one small row per group (run, minute, order id ...), never raw rows.
 """
@@ -23,10 +26,12 @@ from benchscope.functions.rounding import r2
 from benchscope.functions.text import error_class
 from benchscope.functions.time import utc_date, utc_trunc
 from benchscope.operators import queueing, requests, samples
-from benchscope.operators.updates import apply_winners
-from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
+from benchscope.operators.updates import ORDER_COLUMNS, last_writes, merge_winners
+from benchscope.schemas import BENCH_ORDERS, HOST_SAMPLES, REQUEST_LOG
+from benchscope.session import materialise
 from benchscope.sources import tables
-from benchscope.streaming import common, run_fold
+from benchscope.streaming import common, live_runs
+
 
 def _log_stream(spark: SparkSession, base_dir: str, source: str | None,
                 files_per_trigger: int) -> DataFrame:
@@ -46,57 +51,90 @@ def _changelog_job(stream: DataFrame, name: str, keys: list[str], checkpoint: st
                    out_dir: str | None, output_mode: str = "update") -> DataFrame:
     spark = stream.sparkSession
     ckpt, out = common.job_dirs(spark, name, checkpoint, out_dir)
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(common.batch_writer(out))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(common.changelog_writer(out, keys, stream.schema))
     common.run_until_idle(writer, ckpt)
     return common.read_changelog(spark, out, keys, stream.schema)
 
 
-def run_metrics_from_fold(folded: DataFrame, runs: DataFrame) -> DataFrame:
-    """Metrics from the fold's sums: latency, throughput and availability, rounded."""
-    span_us = F.col("last_end_us") - F.col("first_start_us")
-    dims = runs.select("run_id", "engine", "connections", "session_id")
-    return (folded.where(F.col("attempts") > 0).join(dims, "run_id", "left")
-            .select("run_id", "session_id", "engine", "connections", "attempts", "successes",
-                    requests.avg_latency_ms().alias("avg_latency_ms"),
-                    r2(F.col("attempts") / (F.nullif(span_us, F.lit(0)) / F.lit(1e6)))
-                    .alias("throughput_tps"),
-                    requests.availability_pct().alias("availability_pct")))
+def latest_run_states(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    schema = spark.createDataFrame([], live_runs.STATE).schema
+    return common.read_changelog(spark, f"{out.rstrip('/')}/runs", ["run_id"], schema, before)
 
 
-def _folded_runs(spark: SparkSession, base_dir: str, source: str | None, name: str,
-                 checkpoint: str | None, out_dir: str | None, files_per_trigger: int) -> DataFrame:
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
-    folded = run_fold.fold_runs(run_fold.outcome_rows(distinct))
-    blocks = _changelog_job(folded, name, ["run_id", "seq_block"], checkpoint, out_dir,
-                            output_mode="append")
-    return run_fold.finish(blocks)
+def live_run_metrics(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Metrics of every run from the requests in the complete batches so far."""
+    return live_runs.run_metrics(latest_run_states(spark, out_dir), tables.runs(spark, base_dir)).drop("session_id")
+
+
+def _advance_runs(out: str):
+    """``foreachBatch`` function that brings the states of the runs in a batch up to date."""
+    write_states = common.changelog_writer(f"{out.rstrip('/')}/runs", ["run_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialise(batch)  # several steps read it, and a stream's batch should be computed once
+        write_states(live_runs.advanced(latest_run_states(batch.sparkSession, out, batch_id), arrived), batch_id)
+
+    return write
 
 
 def stream_request_metrics(spark: SparkSession, base_dir: str, source: str | None = None,
                            checkpoint: str | None = None, out_dir: str | None = None,
                            files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Per-run latency, throughput and availability folded from arriving log files."""
-    folded = _folded_runs(spark, base_dir, source, "request_metrics", checkpoint, out_dir,
-                          files_per_trigger)
-    return run_metrics_from_fold(folded, tables.runs(spark, base_dir)).drop("session_id")
+    """Per-run latency, throughput and availability, current after each batch of arriving log files.
+
+    ``live_run_metrics`` reads them from ``out_dir`` while the stream goes on.
+    """
+    distinct = requests.distinct_requests(live_runs.outcomes(_log_stream(spark, base_dir, source, files_per_trigger)))
+    ckpt, out = common.job_dirs(spark, "request_metrics", checkpoint, out_dir)
+    common.run_until_idle(distinct.writeStream.foreachBatch(_advance_runs(out)), ckpt)
+    return live_run_metrics(spark, base_dir, out)
+
+
+MODEL_KEYS = ["session_id", "engine"]
+MODEL_POINTS = ("session_id bigint, engine string, points array<struct<run_id: bigint, connections: int, rho: double, "
+                "measured_latency_ms: double, model_latency_ms: double, residual_ms: double, note: string>>")
+
+
+def live_model_points(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The M/M/1 comparison of all sessions from the requests in the complete batches so far."""
+    schema = spark.createDataFrame([], MODEL_POINTS).schema
+    latest = common.read_changelog(spark, f"{out_dir.rstrip('/')}/points", MODEL_KEYS, schema)
+    point = [f"point.{name}" for name in ("rho", "measured_latency_ms", "model_latency_ms", "residual_ms", "note")]
+    return (latest.select(*MODEL_KEYS, F.explode("points").alias("point"))
+            .select("session_id", "point.run_id", "engine", "point.connections", *point))
 
 
 def stream_session_model_points(spark: SparkSession, base_dir: str, source: str | None = None,
                                 checkpoint: str | None = None, out_dir: str | None = None,
                                 files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """M/M/1 comparison per session and engine over the streamed run metrics.
+    """M/M/1 comparison per session and engine, refreshed for the sessions whose runs a batch changes.
 
-    The model is recomputed from the latest metrics of every run each time
-    it is read, so a session's points follow its runs as they change.
+    One run can set the service rate of its engine, so all points of a session
+    and engine are replaced together.  ``live_model_points`` reads them while
+    the stream goes on.
     """
-    folded = _folded_runs(spark, base_dir, source, "session_model_points", checkpoint, out_dir,
-                          files_per_trigger)
-    per_run = run_metrics_from_fold(folded, tables.runs(spark, base_dir)).where(
-        F.col("session_id").isNotNull())
-    keys = ["session_id", "engine"]
-    rates = queueing.service_rates(per_run, keys)
-    return queueing.mm1_points(per_run, rates, keys, ["session_id", "run_id", "engine",
-                                                      "connections"])
+    distinct = requests.distinct_requests(live_runs.outcomes(_log_stream(spark, base_dir, source, files_per_trigger)))
+    ckpt, out = common.job_dirs(spark, "session_model_points", checkpoint, out_dir)
+    advance, runs = _advance_runs(out), tables.runs(spark, base_dir)
+    write_points = common.changelog_writer(f"{out.rstrip('/')}/points", MODEL_KEYS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        advance(batch, batch_id)
+        session = batch.sparkSession
+        states = latest_run_states(session, out, batch_id + 1)
+        changed = common.read_batch(session, f"{out.rstrip('/')}/runs", batch_id).select("run_id")
+        touched = runs.join(changed, "run_id", "left_semi").select(*MODEL_KEYS).distinct()
+        members = runs.join(touched, MODEL_KEYS, "left_semi")
+        per_run = materialise(live_runs.run_metrics(states.join(members, "run_id", "left_semi"), members))
+        points = queueing.mm1_points(per_run, queueing.service_rates(per_run, MODEL_KEYS), MODEL_KEYS,
+                                     [*MODEL_KEYS, "run_id", "connections"])
+        point = F.struct("run_id", "connections", "rho", "measured_latency_ms", "model_latency_ms", "residual_ms", "note")
+        # The runs of one session and engine are a handful.  Without usable ones the earlier points go.
+        grouped = points.groupBy(*MODEL_KEYS).agg(F.collect_list(point).alias("points"))
+        write_points(touched.join(grouped, MODEL_KEYS, "left"), batch_id)
+
+    common.run_until_idle(distinct.writeStream.foreachBatch(write), ckpt)
+    return live_model_points(spark, out)
 
 
 def stream_throughput_per_minute(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -118,8 +156,9 @@ def stream_error_counts(spark: SparkSession, base_dir: str, source: str | None =
                         checkpoint: str | None = None, out_dir: str | None = None,
                            files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Live failure counts per engine and error class."""
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
-    failed = distinct.where(F.col("error").isNotNull() | F.col("ended_at").isNull())
+    log = _log_stream(spark, base_dir, source, files_per_trigger)
+    # Copies are equal, so only failures need to be remembered.
+    failed = requests.distinct_requests(log.where(F.col("error").isNotNull() | F.col("ended_at").isNull()))
     engines = tables.runs(spark, base_dir).select("run_id", "engine")
     agg = (failed.join(engines, "run_id", "left")
            .withColumn("error_class", error_class(F.col("error")))
@@ -165,25 +204,44 @@ def stream_resource_usage(spark: SparkSession, base_dir: str, source: str | None
                          F.coalesce(r2(samples.mean_ram_mb()), F.lit(0.0)).alias("ram_mb"))
 
 
+def live_orders(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The orders table after the writes in the complete batches so far."""
+    changed = common.read_changelog(spark, f"{out_dir.rstrip('/')}/orders", ["id"], BENCH_ORDERS)
+    return tables.orders(spark, base_dir).join(changed, "id", "left_anti").unionByName(changed)
+
+
 def stream_order_status_upserts(spark: SparkSession, base_dir: str, source: str | None = None,
                                 checkpoint: str | None = None, out_dir: str | None = None,
                                 files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Keep the orders table current from arriving committed writes.
+    """Merge arriving committed writes into the orders table, batch by batch.
 
-    The streaming state holds, per order id, the write with the latest
-    commit so far; a late write older than it does not replace it.
+    Each batch writes the orders it changes under ``orders/``, which replace
+    those of the stored table when read (``live_orders``), and the last commit
+    to each order under ``commits/``.  A late write older than that commit does
+    not replace it.  The last of equal commits is the same commit, so repeated
+    deliveries need not be remembered.
     """
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
-    writes = distinct.where((F.col("op") == "write") & F.col("error").isNull()
-                            & F.col("ended_at").isNotNull() & F.col("order_id").isNotNull())
-    commit = F.struct(F.col("ended_at").alias("ended_at"), F.col("run_id").alias("run_id"),
-                      F.col("seq").alias("seq"))
-    agg = (writes.groupBy("order_id")
-           .agg(F.max(F.struct(commit.alias("commit"), F.col("new_status").alias("new_status")))
-                .alias("w"))
-           .select("order_id", F.col("w.new_status").alias("new_status")))
-    winners = _changelog_job(agg, "order_status_upserts", ["order_id"], checkpoint, out_dir)
-    return apply_winners(tables.orders(spark, base_dir), winners)
+    log = _log_stream(spark, base_dir, source, files_per_trigger)
+    writes = log.where((F.col("op") == "write") & F.col("error").isNull()
+                       & F.col("ended_at").isNotNull() & F.col("order_id").isNotNull())
+    ckpt, out = common.job_dirs(spark, "order_status_upserts", checkpoint, out_dir)
+    commits, changed_orders = f"{out.rstrip('/')}/commits", f"{out.rstrip('/')}/orders"
+    schema = last_writes(tables.request_log(spark, base_dir)).drop("writes").schema
+    write_commits = common.changelog_writer(commits, ["order_id"], schema)
+    write_orders = common.changelog_writer(changed_orders, ["id"], BENCH_ORDERS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        arrived = materialise(last_writes(batch).drop("writes"))
+        known = common.read_changelog(session, commits, ["order_id"], schema, before=batch_id)
+        write_commits(merge_winners(known.join(arrived, "order_id", "left_semi"), arrived), batch_id)
+        winners = common.read_batch(session, commits, batch_id, schema)
+        orders = tables.orders(session, base_dir).drop("status")
+        write_orders(orders.join(winners, orders["id"] == winners["order_id"])
+                     .withColumnRenamed("new_status", "status").select(*ORDER_COLUMNS), batch_id)
+
+    common.run_until_idle(writes.writeStream.foreachBatch(write), ckpt)
+    return live_orders(spark, base_dir, out)
 
 
 def stream_ingest_request_log(spark: SparkSession, base_dir: str, source: str | None = None,
