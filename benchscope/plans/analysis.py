@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from benchscope.functions.moments import centred_sum
 from benchscope.functions.rounding import r2
 from benchscope.functions.time import utc_trunc
 from benchscope.operators import metrics
@@ -150,3 +151,50 @@ def latency_regression_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return (pairs.join(ci, "run_id").join(prev, "prev_run_id")
             .select("run_id", "prev_run_id", "mean_ms", "low_ms", "high_ms", "prev_mean_ms",
                     "prev_low_ms", "prev_high_ms", verdict.alias("verdict")))
+
+
+def engine_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which database answers faster, and whether beyond noise, per workload and connection count.
+
+    Both engines' runs are paired within their session, which cancels what the
+    sessions differ in.  ``latency_ratio`` is the geometric mean of MySQL's over
+    PostgreSQL's latency, with a normal-approximation 95% interval; an engine
+    wins when the whole interval is on its side of 1.
+    """
+    labels = tables.runs(spark, base_dir).select("run_id", "workload")
+    latency = _run_metrics(spark, base_dir).where(F.col("avg_latency_ms") > 0).join(labels, "run_id")
+    mean = lambda engine: F.avg(F.when(F.col("engine") == engine, _hundredths(F.col("avg_latency_ms"))))
+    pairs = (latency.groupBy("session_id", "workload", "connections")
+             .agg(mean("MySQL").alias("m"), mean("PostgreSQL").alias("p")).where("m is not null and p is not null")
+             .withColumn("d", F.log(F.col("m") / F.col("p"))))
+    found = pairs.groupBy("workload", "connections").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("m") < F.col("p")).alias("mysql_faster"),
+        F.count_if(F.col("p") < F.col("m")).alias("postgresql_faster"), F.avg("d").alias("mean"), F.stddev_samp("d").alias("s"))
+    half = F.lit(1.96) * F.col("s") / F.sqrt("pairs")
+    return (found.withColumn("latency_ratio", F.exp("mean")).withColumn("ratio_low", F.exp(F.col("mean") - half))
+            .withColumn("ratio_high", F.exp(F.col("mean") + half))
+            .withColumn("verdict", F.when(F.col("ratio_high") < 1, "MySQL").when(F.col("ratio_low") > 1, "PostgreSQL").otherwise("undecided"))
+            .drop("mean", "s"))
+
+
+def dataset_size_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How run latency grows with the rows loaded: a least-squares line per engine, connection count and workload.
+
+    Indexed reads should grow little.  Scenarios measured at one size only are left out.
+    """
+    labels = tables.runs(spark, base_dir).select("run_id", "workload", "dataset_rows")
+    runs = (_run_metrics(spark, base_dir).where(F.col("avg_latency_ms") > 0).join(labels, "run_id")
+            .withColumn("x", F.col("dataset_rows").cast("decimal(19,0)"))
+            .withColumn("y", _hundredths(F.col("avg_latency_ms")).cast("decimal(19,0)")))
+    total = lambda c: F.sum(c.cast("decimal(38,0)"))
+    x, y, n = F.col("x"), F.col("y"), F.col("runs")
+    sums = runs.groupBy(*SCENARIO).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("dataset_rows").alias("sizes"), total(x).alias("x"), total(y).alias("y"),
+        total(x * x).alias("xx"), total(x * y).alias("xy"), total(y * y).alias("yy")).where("sizes >= 2")
+    xx, xy, yy = (centred_sum(n, F.col(a + b), F.col(a), F.col(b)) for a, b in ("xx", "xy", "yy"))
+    # x counts rows and y hundredths of a millisecond
+    slope = xy / xx * 10
+    return sums.select(
+        *SCENARIO[:2], "workload", "runs", slope.alias("ms_per_1000_rows"),
+        ((y.cast("double") / 100 - slope * x.cast("double") / 1000) / n).alias("intercept_ms"),
+        F.when(yy != 0, xy / xx * xy / yy).alias("r_squared"))

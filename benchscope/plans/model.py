@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchscope.operators import metrics, queueing
+from benchscope.functions.moments import centred_sum
+from benchscope.operators import metrics, queueing, requests, sequences
+from benchscope.plans.reports import modelled_engines
 from benchscope.plans.runs import report_dir
 from benchscope.session import materialise
 from benchscope.sources import datasets, tables
@@ -120,3 +122,74 @@ def connection_scaling_efficiency(spark: SparkSession, base_dir: str) -> DataFra
             .where("tps_1 > 0 and tps_10 is not null")
             .select(*SESSION_KEYS, "tps_1", "tps_10", speedup.alias("speedup"), (speedup / 10).alias("efficiency"),
                     model_speedup.alias("model_speedup"), (speedup / model_speedup).alias("speedup_vs_model")))
+
+
+def model_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which session engines have runs but no usable model, or a rate that failed requests set.
+
+    One row per session and engine of the registry.  Attempts count towards
+    throughput even when they fail, so a run without any success can be the
+    fastest and set the service rate: ``rate_from_failed_run``.
+    """
+    per_run = _run_metrics(spark, base_dir)
+    curves = modelled_engines(model_curve(per_run), tuple(SESSION_KEYS)).withColumn("has_curve", F.lit(True))
+    usable = (F.col("avg_latency_ms") > 0) & F.col("throughput_tps").isNotNull()
+    measured = per_run.groupBy(*SESSION_KEYS).agg(
+        F.count(F.lit(1)).alias("measured_runs"), F.count_if(usable).alias("usable_runs"),
+        # among equally fast runs, one with successes counts
+        F.max(F.struct("throughput_tps", "avg_latency_ms")).alias("fastest"))
+    registered = tables.runs(spark, base_dir).groupBy(*SESSION_KEYS).agg(F.count(F.lit(1)).alias("runs"))
+    has_curve = F.coalesce("has_curve", F.lit(False))
+    return (registered.join(measured, SESSION_KEYS, "left").join(curves, SESSION_KEYS, "left")
+            .select(*SESSION_KEYS, "runs", F.coalesce("measured_runs", F.lit(0)).alias("measured_runs"),
+                    F.when(has_curve, F.col("usable_runs")).otherwise(0).alias("compared_runs"), has_curve.alias("has_curve"),
+                    (has_curve & (F.coalesce("fastest.avg_latency_ms", F.lit(0.0)) <= 0)).alias("rate_from_failed_run")))
+
+
+LATENCY_BLOCK_US = 65_536
+TIME_BLOCK_US = 60_000_000
+
+
+def _coefficient_of_variation(n, total, squares):
+    """Sample standard deviation over the mean, from exact sums."""
+    variance = centred_sum(n, squares, total, total) / (n.cast("double") * (n - 1))
+    return F.sqrt(variance) / (total.cast("double") / n)
+
+
+def mm1_assumption_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each run is from an M/M/1 queue: exponential latencies and gaps between starts.
+
+    In such a queue both coefficients of variation are near 1.  ``ks_distance``
+    is the largest difference between the share of latencies up to any value
+    and the exponential distribution with the same mean.  The share only
+    jumps at measured latencies, so both sides of every jump are compared.
+
+    Latencies are counted per value first; running counts and gaps go over
+    blocks of values and of time, so no run has to fit in one task.
+    """
+    attempts = materialise(requests.attempts_of(tables.request_log(spark, base_dir))
+                           .select("run_id", "success", "latency_us", F.unix_micros("started_at").alias("start_us")))
+    square = lambda c: (F.col(c).cast("decimal(19,0)") * F.col(c).cast("decimal(19,0)")).cast("decimal(38,0)")
+    counted = materialise(attempts.where("success").groupBy("run_id", "latency_us").agg(F.count(F.lit(1)).alias("n"))
+                          .withColumn("block", sequences.block_of(F.col("latency_us"), LATENCY_BLOCK_US)))
+    whole = lambda c: c.cast("decimal(38,0)")
+    runs = counted.groupBy("run_id").agg(
+        F.sum("n").alias("successes"), F.sum(whole(F.col("latency_us").cast("decimal(19,0)") * F.col("n"))).alias("total"),
+        F.sum(whole(square("latency_us") * F.col("n"))).alias("squares")).where("successes >= 2 and total > 0")
+    mean_us = F.col("total").cast("double") / F.col("successes")
+    model = F.greatest(1 - F.exp(-F.col("latency_us") / mean_us), F.lit(0.0))
+    gap = lambda count: F.abs(count / F.col("successes") - model)
+    distance = (sequences.running_totals(counted, ["run_id"], "block", [F.col("latency_us")], {"up_to": F.col("n")})
+                .join(runs, "run_id").groupBy("run_id")
+                .agg(F.max(F.greatest(gap(F.col("up_to")), gap(F.col("up_to") - F.col("n")))).alias("ks_distance")))
+    # Equal starts are gaps of 0: they count, but add nothing to the sums.
+    starts = attempts.select("run_id", "start_us").distinct().withColumn("block", sequences.block_of(F.col("start_us"), TIME_BLOCK_US))
+    gaps = (sequences.previous_value(starts, ["run_id"], "block", "start_us").withColumn("gap", F.col("start_us") - F.col("previous"))
+            .groupBy("run_id").agg(F.sum(whole(F.col("gap"))).alias("gap_total"), F.sum(square("gap")).alias("gap_squares")))
+    counts = attempts.groupBy("run_id").agg((F.count(F.lit(1)) - 1).alias("gaps"))
+    gap_cv = F.when((F.col("gaps") >= 2) & (F.col("gap_total") > 0),
+                    _coefficient_of_variation(F.col("gaps"), F.col("gap_total"), F.col("gap_squares")))
+    return (runs.join(distance, "run_id").join(gaps, "run_id").join(counts, "run_id")
+            .select("run_id", "successes", (mean_us / 1000).alias("mean_latency_ms"),
+                    _coefficient_of_variation(F.col("successes"), F.col("total"), F.col("squares")).alias("latency_cv"),
+                    "ks_distance", gap_cv.alias("start_gap_cv")))

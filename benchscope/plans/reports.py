@@ -35,9 +35,9 @@ def report_columns(results: DataFrame, layout: str = "ui") -> DataFrame:
     return results.select(*(UI_LAYOUT if layout == "ui" else CLI_LAYOUT))
 
 
-def modelled_engines(curve: DataFrame) -> DataFrame:
-    """Distinct engines that have a model curve."""
-    return curve.select("engine").distinct()
+def modelled_engines(curve: DataFrame, keys: tuple[str, ...] = ("engine",)) -> DataFrame:
+    """Distinct engines (or other ``keys``, such as session and engine) that have a model curve."""
+    return curve.select(*keys).distinct()
 
 
 def sheet_connections() -> Column:

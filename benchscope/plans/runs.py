@@ -8,13 +8,16 @@ error text and an end time, latency is end minus start, and the three lowest
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchscope.functions.time import utc_trunc
 from benchscope.operators import metrics, queueing, requests
 from benchscope.schemas import RUN_RESULTS
-from benchscope.session import shared_dir
+from benchscope.session import materialise, shared_dir
 from benchscope.sources import datasets, tables
 
 REPORT_FOLDER = "benchscope/reports"
@@ -132,3 +135,33 @@ def session_service_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """``mu`` per session and engine from request throughput alone (no samples needed)."""
     per_run = metrics.run_metrics(tables.request_log(spark, base_dir), tables.runs(spark, base_dir))
     return queueing.service_rates(per_run, ["session_id", "engine"])
+
+
+REPORTED = ["attempts", "avg_latency_ms", "throughput_tps", "availability_pct"]
+
+
+def restated_run_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs whose first reported metrics changed because log rows arrived late.
+
+    A run is first reported at the UTC midnight after its registration, from the
+    rows logged before it; the corrected report has all rows.  Each report has
+    warm-up requests of its own, the lowest issue numbers that it holds.  Both
+    are written as versions of the ``nightly_metrics`` dataset, the corrected
+    one last, and both stay readable.
+    """
+    nights = tables.runs(spark, base_dir).select(
+        "run_id", (utc_trunc(F.col("created_at"), "day") + F.expr("interval 24 hours")).alias("reported_at"))
+    log = requests.with_outcome(tables.request_log(spark, base_dir)).select(
+        *requests.REQUEST_KEY, "success", "latency_us", "started_at", "ended_at", "logged_at")
+    rows = materialise(requests.distinct_requests(log).join(nights, "run_id"))
+    target = report_dir(spark, out_dir)
+    first, final = (
+        datasets.write_and_read(
+            metrics.request_metrics(requests.drop_warmup(part), ["run_id"]).select("run_id", *REPORTED), target, "nightly_metrics")
+        for part in (rows.where(F.col("logged_at") < F.col("reported_at")), rows))
+    pairs = final.select("run_id", *(F.col(name).alias(f"final_{name}") for name in REPORTED)).join(
+        first.select("run_id", *(F.col(name).alias(f"first_{name}") for name in REPORTED)), "run_id", "left")
+    pairs = pairs.withColumn("first_attempts", F.coalesce("first_attempts", F.lit(0)))
+    same = reduce(and_, (F.col(f"first_{name}").eqNullSafe(F.col(f"final_{name}")) for name in REPORTED))
+    return pairs.join(nights, "run_id").select(
+        "run_id", "reported_at", *(f"{report}_{name}" for name in REPORTED for report in ("first", "final")), (~same).alias("restated"))

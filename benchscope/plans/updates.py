@@ -13,7 +13,7 @@ from benchscope.functions.time import utc_trunc
 from benchscope.operators import sequences, updates
 from benchscope.operators.requests import distinct_requests
 from benchscope.schemas import BENCH_ORDERS
-from benchscope.session import materialise, shared_dir
+from benchscope.session import materialise, new_work_dir, shared_dir
 from benchscope.sources import datasets, tables
 
 TABLE_FOLDER = "benchscope/tables"
@@ -93,58 +93,98 @@ def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_status_updates_incremental(spark: SparkSession, base_dir: str, batch_hours: int = 1,
                                      out_dir: str | None = None) -> DataFrame:
-    """Upsert batches of committed writes, grouped by arrival hour, into a versioned table.
+    """Merge the batches of committed writes that the orders table does not hold yet.
 
     Batch ``b`` holds the writes logged in ``[b * batch_hours, (b + 1) * batch_hours)``.
-    Merging a batch keeps, per order id, the later commit of the current
-    winner and the batch's own winner, so a late-arriving older write never
-    replaces a newer one and re-merging a batch changes nothing.
-
-    All versions are produced in one distributed pass: per (order id, batch)
-    the batch winner, then a running max over that order's batches in
-    arrival order.  The result is a change log keyed by batch -- version
-    ``b`` of the table is the stored orders overlaid with, per order id, the
-    latest change-log row with batch <= b.  The change log holds at most one
-    row per (order id, batch that touched it); it is written once, sorted by
-    batch so that reading version b skips row groups of later batches, and
-    the table after the last batch is returned.
+    With an ``out_dir``, a later call goes on where the last one ended: it reads
+    only log rows that arrived since, and without any it writes nothing.
+    Otherwise all batches are merged into a table of their own.  A batch must be
+    complete when it is merged.
+
+    The table is stored as its changes: one row per order and batch that gave
+    it another last commit.  Version ``b`` is the stored orders with the latest
+    of these up to ``b`` (``orders_as_of_batch``), so every version stays
+    readable and merging never rewrites the orders.  A late-arriving write older
+    than an order's current one does not replace it.  Returns the newest version.
     """
     if batch_hours <= 0:
         raise ValueError("batch_hours must be positive")
-    writes = updates.committed_writes(tables.request_log(spark, base_dir)).where(
-        F.col("order_id").isNotNull())
-    batch_us = int(batch_hours) * 3_600_000_000
-    per_batch = (writes.withColumn("batch", F.floor(F.unix_micros("logged_at") / F.lit(batch_us))
-                                   .cast("bigint"))
-                 .groupBy("order_id", "batch")
-                 .agg(F.max(F.struct(updates.commit_key().alias("commit"),
-                                     F.col("new_status").alias("new_status"))).alias("w")))
-    # One row per (order id, batch that touched it): bounded by the number of batches.
-    so_far = Window.partitionBy("order_id").orderBy("batch").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    changelog = per_batch.select("order_id", "batch", F.max("w").over(so_far).alias("w")) \
-        .select("order_id", "batch", F.col("w.commit").alias("commit"),
-                F.col("w.new_status").alias("new_status"))
-    target = table_dir(spark, out_dir)
-    log_path = datasets.write_version(changelog.sortWithinPartitions("batch", "order_id"),
-                                      target, "order_status_changelog")
-    stored = spark.read.parquet(log_path)
-    final = (stored.groupBy("order_id")
-             .agg(F.max(F.struct("batch", "new_status")).alias("_w"))
-             .select("order_id", F.col("_w.new_status").alias("new_status")))
-    return updates.apply_winners(tables.orders(spark, base_dir), final)
-
-
-def orders_as_of_batch(spark: SparkSession, orders: DataFrame, changelog_path: str,
-                       batch: int) -> DataFrame:
-    """Version ``batch`` of the incrementally merged orders table."""
-    stored = spark.read.parquet(changelog_path).where(F.col("batch") <= F.lit(batch))
-    winners = (stored.groupBy("order_id")
+    target = f"{out_dir or new_work_dir(spark, 'merged-orders')}/changes_{int(batch_hours)}h"
+    merge_new_batches(tables.request_log(spark, base_dir), target, batch_hours)
+    return orders_as_of_batch(tables.orders(spark, base_dir), target)
+
+
+CHANGES = "order_id bigint, batch bigint, commit struct<ended_at: timestamp, run_id: bigint, seq: bigint>, new_status string"
+
+
+def _changes(spark: SparkSession, target: str) -> DataFrame:
+    found = datasets.versions(spark, target, "merges")
+    return spark.read.schema(CHANGES).parquet(*found) if found else spark.createDataFrame([], CHANGES)
+
+
+def merge_new_batches(log: DataFrame, target: str, batch_hours: int) -> None:
+    """Add the changes of all batches after the last one merged into ``target``, in one pass.
+
+    A row without an order marks the last batch, which may have changed nothing.
+    """
+    spark, batch_us = log.sparkSession, int(batch_hours) * 3_600_000_000
+    stored = _changes(spark, target)
+    merged = stored.agg(F.max("batch")).first()[0]
+    if merged is not None:
+        log = log.where(F.col("logged_at") >= F.timestamp_micros(F.lit((merged + 1) * batch_us)))
+    last = log.agg(F.floor(F.unix_micros(F.max("logged_at")) / F.lit(batch_us)).cast("bigint")).first()[0]
+    if last is None:
+        return
+    batch = F.floor(F.unix_micros("logged_at") / F.lit(batch_us)).cast("bigint")
+    winner = F.max(F.struct(updates.commit_key().alias("commit"), "new_status"))
+    arrived = materialise(updates.committed_writes(log).where(F.col("order_id").isNotNull())
+                          .groupBy("order_id", batch.alias("batch")).agg(winner.alias("w")))
+    current = (stored.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+               .groupBy("order_id").agg(F.max("batch").alias("batch"), F.max(F.struct("commit", "new_status")).alias("w")))
+    # One row per order and batch that touched it: bounded by the number of new batches.
+    in_turn = Window.partitionBy("order_id").orderBy("batch")
+    so_far = F.max("w").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = F.max("w").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    changes = (arrived.unionByName(current).select("order_id", "batch", so_far.alias("w"), earlier.alias("earlier"))
+               .where((F.col("batch") > F.lit(-1 if merged is None else merged)) & ~F.col("w").eqNullSafe(F.col("earlier")))
+               .select("order_id", "batch", "w.commit", "w.new_status"))
+    mark = spark.createDataFrame([(None, last, None, None)], CHANGES)
+    datasets.write_version(changes.unionByName(mark).sortWithinPartitions("batch", "order_id"), target, "merges")
+
+
+def orders_as_of_batch(orders: DataFrame, target: str, batch: int | None = None) -> DataFrame:
+    """The merged orders table after ``batch`` (default: the last one)."""
+    stored = _changes(orders.sparkSession, target)
+    if batch is not None:
+        stored = stored.where(F.col("batch") <= F.lit(batch))
+    winners = (stored.where(F.col("order_id").isNotNull()).groupBy("order_id")
                .agg(F.max(F.struct("batch", "new_status")).alias("_w"))
                .select("order_id", F.col("_w.new_status").alias("new_status")))
     return updates.apply_winners(orders, winners)
 
 
+def replica_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that the two databases leave a session with in different states.
+
+    Both begin every session with the stored orders.  Only orders that a
+    session wrote on either engine can differ, so the writes are reduced to the
+    last one per session, engine and order before they meet the orders.
+    """
+    engines = ["MySQL", "PostgreSQL"]
+    runs = tables.runs(spark, base_dir).where(F.col("engine").isin(engines)).select("run_id", "session_id", "engine")
+    both = runs.groupBy("session_id").agg(F.count_distinct("engine").alias("engines")).where("engines = 2")
+    writes = updates.committed_writes(tables.request_log(spark, base_dir)).where(F.col("order_id").isNotNull())
+    labelled = writes.join(runs.join(both.select("session_id"), "session_id"), "run_id")
+    last = [F.max(F.when(F.col("engine") == engine, F.struct(updates.commit_key(), "new_status"))).alias(engine.lower())
+            for engine in engines]
+    touched = labelled.groupBy("session_id", "order_id").agg(*last)
+    orders = tables.orders(spark, base_dir).select(F.col("id").alias("order_id"), "status")
+    final = [F.when(F.col(engine.lower()).isNull(), F.col("status")).otherwise(F.col(f"{engine.lower()}.new_status"))
+             .alias(f"{engine.lower()}_status") for engine in engines]
+    return (touched.join(orders, "order_id").select("session_id", "order_id", *final)
+            .where("not (mysql_status <=> postgresql_status)"))
+
+
 def write_conflict_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often concurrent runs commit writes to the same order within one UTC minute.
 

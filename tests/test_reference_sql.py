@@ -9,7 +9,7 @@ import os
 import pytest
 
 from benchscope.plans import (
-    analysis, generate, ingest, latency, model, quality, reference_sql, reference_sql_names,
+    analysis, cleaning, generate, ingest, latency, model, quality, reference_sql, reference_sql_names,
     reports, resources, runs, updates, workload,
 )
 from benchscope.streaming import jobs as streams
@@ -18,7 +18,7 @@ from benchscope.streaming import reference_sql_names as stream_sql_names
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
-MODULES = [analysis, generate, ingest, latency, model, quality, reports, resources, runs, updates,
+MODULES = [analysis, cleaning, generate, ingest, latency, model, quality, reports, resources, runs, updates,
            workload]
 
 
@@ -32,7 +32,8 @@ def _job(name):
 DIRTY = ["run_summary_report", "error_breakdown", "apply_status_updates", "validate_benchmark_tables",
          "order_status_distribution", "read_query_full", "orphan_orders", "load_run_reports",
          "ingest_request_log", "session_model_points", "latency_percentiles_exact",
-         "concurrency_profile", "order_status_history", "sample_coverage"]
+         "concurrency_profile", "order_status_history", "sample_coverage", "clean_benchmark_tables",
+         "model_coverage", "replica_divergence", "restated_run_metrics"]
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
