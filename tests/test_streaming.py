@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from benchscope.operators import metrics, requests
 from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
 from benchscope.streaming import common, jobs, reference_sql
 from tests.helpers import order_row, request_row, run_row, sample_row, write_tables
@@ -112,3 +113,37 @@ def test_used_output_goes_on_with_its_own_checkpoint_only(spark):
         common.job_dirs(spark, "any", None, out)
     os.makedirs(checkpoint)
     assert common.job_dirs(spark, "any", None, out) == (checkpoint, out)
+
+
+def test_run_rows_are_right_after_every_batch(spark, streamed, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_BATCHES", 2)
+    folder, log_files, _ = streamed
+    source, out = (tempfile.mkdtemp(prefix=f"live-{name}-") for name in ("src", "out"))
+    _write_files(spark, source, log_files, REQUEST_LOG)
+    columns = ["run_id", "attempts", "successes", "avg_latency_ms", "throughput_tps", "availability_pct"]
+    seen = []
+    live = jobs.live_run_metrics
+
+    def check(batch_id):
+        log = spark.createDataFrame([row for part in log_files[:batch_id + 1] for row in part], REQUEST_LOG)
+        expected = metrics.request_metrics(requests.attempts_of(log), ["run_id"]).select(columns)
+        assert sorted(map(tuple, live(spark, folder, out).select(columns).collect())) == sorted(map(tuple, expected.collect()))
+        seen.append(batch_id)
+
+    advance = jobs._advance_runs
+
+    def advance_and_check(folder):
+        write = advance(folder)
+        return lambda batch, batch_id: (write(batch, batch_id), check(batch_id))
+
+    monkeypatch.setattr(jobs, "_advance_runs", advance_and_check)
+    jobs.stream_request_metrics(spark, folder, source=source, out_dir=out, files_per_trigger=1)
+    assert seen == list(range(len(log_files)))
+
+
+def test_a_log_without_any_good_row_leaves_an_empty_clean_table(spark, streamed):
+    folder, _, _ = streamed
+    source, out = (tempfile.mkdtemp(prefix=f"bad-{name}-") for name in ("src", "out"))
+    _write_files(spark, source, [[request_row(77, 1, 5.0, 3.0)]], REQUEST_LOG)  # no such run
+    assert jobs.stream_ingest_request_log(spark, folder, source=source, out_dir=out).count() == 0
+    assert common.read_appended(spark, f"{out}/quarantine").count() == 1

@@ -1,6 +1,9 @@
+import datetime as dt
+
 from benchscope.operators import updates
 from benchscope.plans import updates as update_jobs
 from benchscope.schemas import BENCH_ORDERS, REQUEST_LOG
+from benchscope.sources import datasets
 from tests.helpers import order_row, request_row, ts, write_tables
 
 
@@ -69,3 +72,22 @@ def test_order_hotness_counts_writes_and_runs_per_hour(spark):
            for r in update_jobs.order_hotness_over_time(spark, folder).collect()}
     first, second = ts(0), ts(3600)
     assert got == {(1, first): (2, 2), (2, first): (2, 2), (42, first): (1, 1), (1, second): (1, 1)}
+
+
+def test_later_batches_are_merged_into_the_stored_table(spark, tmp_out):
+    orders = spark.createDataFrame(ORDERS, BENCH_ORDERS)
+    hour = int(ts(0).replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+    early, late = [row for row in LOG if row[9] < ts(3600)], [row for row in LOG if row[9] >= ts(3600)]
+    merge = lambda rows: update_jobs.merge_status_updates_incremental(
+        spark, write_tables(spark, bench_orders=ORDERS, request_log=rows), out_dir=tmp_out)
+    state = lambda table: {row.id: row.status for row in table.collect()}
+    assert state(merge(early)) == {1: "COMPLETED", 2: "COMPLETED", 3: " odd "}
+    # Rows of merged batches are not read again: without them the later ones still find the right winners.
+    assert state(merge(late)) == {1: "CANCELLED", 2: "COMPLETED", 3: " odd "}
+    target = f"{tmp_out}/changes_1h"
+    written = datasets.versions(spark, target, "merges")
+    assert state(merge(LOG)) == {1: "CANCELLED", 2: "COMPLETED", 3: " odd "}
+    assert datasets.versions(spark, target, "merges") == written
+    versions = [state(update_jobs.orders_as_of_batch(orders, target, hour + after)) for after in (-1, 0, 1, 2)]
+    assert [(one[1], one[2]) for one in versions] == [
+        ("PENDING", None), ("COMPLETED", "COMPLETED"), ("CANCELLED", "COMPLETED"), ("CANCELLED", "COMPLETED")]
