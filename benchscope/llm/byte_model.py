@@ -218,18 +218,44 @@ def frequent_grams(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndar
     return found["key"].to_numpy().view(np.uint64), np.log10(found["n"].to_numpy() / found["all"].to_numpy())
 
 
+PARCEL = "part bigint, keys binary, n binary, rows binary"
+
+
+def _parcels(parts: int, keys: np.ndarray, n: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """One row for each part of the trie with all that goes there: 64-bit numbers in a row."""
+    ending = (keys >> U8) & np.uint64((1 << (8 * (SHARED_ORDER + 1))) - 1)
+    part = (mix(ending) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    numbers, firsts = np.unique(part[order], return_index=True)
+    cuts = [*firsts.tolist(), len(part)]
+    packed = ([one[order[first:last]].tobytes() for first, last in zip(cuts[:-1], cuts[1:])] for one in (keys, n, rows))
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *(pa.array(one, pa.binary()) for one in packed)],
+                                      names=[field.split()[0] for field in PARCEL.split(", ")])
+
+
 def score_in_parts(asked: DataFrame, counts: DataFrame, shorter: ByteTrie) -> DataFrame:
-    """``row`` and ``rest_score``: summed log10 probabilities of the bytes in ``asked(row, key)``, seen in training or not.
+    """``row`` and ``rest_score``: summed log10 probabilities of the bytes in ``asked(row, grams)``, seen in training or not.
 
     ``shorter`` is the trie of contexts up to ``SHARED_ORDER``.
     """
-    known = counts.where("kind = 1").select("key", "n", F.lit(0).cast("bigint").alias("row"))
+    known = counts.where("kind = 1").select("key", "n")
     parts = 1 + known.count() // PART_GRAMS
-    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * (SHARED_ORDER + 1))) - 1))
     shared = asked.sparkSession.sparkContext.broadcast([shorter])
 
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = (np.asarray(batch.column(name)) for name in ("key", "n"))
+            yield _parcels(parts, keys.view(np.uint64), n, np.zeros_like(n))
+
+    def send_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams_ = batch.column("grams")
+            keys = np.asarray(grams_.flatten()).view(np.uint64)
+            rows = np.repeat(np.asarray(batch.column("row")), np.asarray(grams_.value_lengths()))
+            yield _parcels(parts, keys, np.zeros_like(rows), rows)
+
     def run(table: pa.Table) -> pa.Table:
-        keys, n, rows = (table[name].to_numpy() for name in ("key", "n", "row"))
+        keys, n, rows = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("keys", "n", "rows"))
         keys, new = keys.view(np.uint64), n == 0
         rows, place = np.unique(rows[new], return_inverse=True)
         if len(rows):
@@ -237,8 +263,7 @@ def score_in_parts(asked: DataFrame, counts: DataFrame, shorter: ByteTrie) -> Da
             return pa.table({"row": rows, "score": np.bincount(place, trie.score(keys[new]))})
         return pa.table({"row": rows, "score": np.empty(0)})
 
-    return (known.union(asked.select("key", F.lit(0).cast("bigint"), "row"))
-            .withColumn("part", F.pmod(F.xxhash64(ending), F.lit(parts)))
+    return (known.mapInArrow(send_counts, PARCEL).union(asked.mapInArrow(send_questions, PARCEL))
             .groupBy("part").applyInArrow(run, "row bigint, score double")
             .groupBy("row").agg(F.sum("score").alias("rest_score")))
 
@@ -296,7 +321,7 @@ def score_documents(documents: DataFrame, counts: DataFrame) -> DataFrame:
              "frequent_score double, others array<bigint>, grams array<bigint>"))
     rare = (scored.select("row", F.explode("others").alias("key")).join(words, "key", "left").groupBy("row")
             .agg(F.count("n").alias("rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_logs")))
-    rest = score_in_parts(scored.select("row", F.explode("grams").alias("key")), counts, shorter)
+    rest = score_in_parts(scored.select("row", "grams"), counts, shorter)
     each = float(np.log10(total + 0.1 * (distinct + 1)))
     return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
