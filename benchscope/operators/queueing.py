@@ -58,6 +58,19 @@ def mm1_latency(tps: Column, mu: Column) -> Column:
     return r2((F.lit(1.0) / (mu - tps)) * F.lit(1000.0))
 
 
+def multi_server_latency(tps: Column, mu: Column, servers: Column) -> Column:
+    """Unrounded M/M/c response time in ms of ``servers`` servers at rate ``mu`` each; NULL without a steady state.
+
+    The share of blocked requests is built up server by server, so that no
+    factorial or power overflows, and gives the share of requests that wait.
+    """
+    load = tps / mu
+    blocked = F.aggregate(F.sequence(F.lit(1), servers), F.lit(1.0),
+                          lambda share, n: load * share / (n + load * share))
+    waiting = blocked / (F.lit(1.0) - load / servers * (F.lit(1.0) - blocked))
+    return F.when(tps < servers * mu, (F.lit(1.0) / mu + waiting / (servers * mu - tps)) * F.lit(1000.0))
+
+
 def attach_service_rate(results: DataFrame, rates: DataFrame, keys: list[str]) -> DataFrame:
     """Each run with its engine's ``mu`` (an equi-join on the rate keys)."""
     return results.join(rates, keys, "inner")

@@ -7,6 +7,8 @@ use the two-level block helpers so one long run does not land in one task.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -223,6 +225,71 @@ def steady_state_truncation(spark: SparkSession, base_dir: str,
                        F.col("best.steady").alias("steady_mean_ms"))
 
 
+def iterations_to_stable_mean(spark: SparkSession, base_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Attempts each run needed until its mean latency stayed within ``tolerance`` of the final mean.
+
+    Failed attempts count as iterations but leave the mean as it is, so the
+    answer is the attempt after the last one at which the mean so far is still
+    off.  Means are compared as products of whole numbers, hence exactly.
+    """
+    attempts = (requests.attempts_of(tables.request_log(spark, base_dir)).select("run_id", "seq", "latency_us")
+                .withColumn("_block", sequences.block_of(F.col("seq"), SEQ_BLOCK)))
+    exact = lambda value: value.cast("decimal(20,0)")
+    so_far = materialise(sequences.running_totals(
+        attempts, ["run_id"], "_block", [F.col("seq")],
+        {"position": F.lit(1).cast("bigint"), "successes": F.when(F.col("latency_us").isNull(), 0).otherwise(1).cast("bigint"),
+         "total_us": F.coalesce("latency_us", F.lit(0))}).drop("seq", "latency_us"))
+    final = (so_far.groupBy("run_id").agg(F.max(F.struct("position", "successes", "total_us")).alias("end"))
+             .select("run_id", F.col("end.position").alias("attempts"), F.col("end.successes").alias("n"), F.col("end.total_us").alias("sum"))
+             .where("n >= 1 and sum > 0"))
+    # one row per block, so that a long run is joined in many tasks
+    ends = so_far.select("run_id", "_block").distinct().join(final, "run_id")
+    share = Fraction(str(tolerance))
+    miss = F.abs(exact(F.col("total_us")) * exact(F.col("n")) - exact(F.col("sum")) * exact(F.col("successes")))
+    allowed = exact(F.col("sum")) * exact(F.col("successes"))
+    off = (F.col("successes") == 0) | (miss * F.lit(share.denominator) > allowed * F.lit(share.numerator))
+    needed = F.coalesce(F.max(F.when(off, F.col("position"))), F.lit(0)) + 1
+    return (so_far.join(ends, ["run_id", "_block"]).groupBy("run_id", "attempts", "n", "sum").agg(needed.alias("iterations_needed"))
+            .select("run_id", "attempts", requests.mean_latency_ms(F.col("sum"), F.col("n")).alias("final_mean_ms"), "iterations_needed",
+                    (F.col("iterations_needed") <= 200).alias("settled_by_200"),
+                    (F.col("iterations_needed") <= 500).alias("settled_by_500")))
+
+
+def lock_wait_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much slower a status update is while another update of the same order is in flight.
+
+    A sweep over starts and ends counts the updates in flight at each start.
+    Every run is compared with its own undisturbed updates, so fast and slow
+    runs do not mix.
+    """
+    runs = tables.runs(spark, base_dir).select("run_id", "engine", "connections")
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    event = lambda at, turn, change, latency, itself: F.struct(
+        at.alias("at"), F.lit(turn).alias("turn"), F.lit(change).cast("bigint").alias("change"),
+        latency.alias("latency_us"), itself.alias("itself"))
+    nothing, lasting = F.lit(None).cast("bigint"), (end > start).cast("int")
+    # at one instant all starts and ends come first, then the question how many are in flight
+    asked = event(start, 1, 0, F.col("latency_us"), lasting)
+    moves = F.array(event(start, 0, 1, nothing, F.lit(0)), event(end, 0, -1, nothing, F.lit(0)), asked)
+    events = (requests.attempts_of(tables.request_log(spark, base_dir))
+              .where("op = 'write' and order_id is not null and ended_at is not null")
+              .select("run_id", "order_id", F.explode(F.when(end > start, moves).otherwise(F.array(asked))).alias("event"))
+              .select("run_id", "order_id", "event.*")
+              .withColumn("_block", sequences.block_of(F.col("at"), TIME_BLOCK_US)))
+    swept = sequences.running_totals(events, ["run_id", "order_id"], "_block", [F.col("at"), F.col("turn")], {"in_flight": F.col("change")})
+    contended = F.col("in_flight") > F.col("itself")
+    per_run = (swept.where("turn = 1 and latency_us is not null").groupBy("run_id")
+               .agg(F.count_if(contended).alias("slow"), F.sum(F.when(contended, F.col("latency_us"))).alias("slow_us"),
+                    F.avg(F.when(~contended, F.col("latency_us"))).alias("base_us")))
+    pooled = (per_run.where("base_us > 0 and slow > 0").join(runs, "run_id").groupBy("engine", "connections")
+              .agg(F.sum("slow").alias("contended_writes"), F.sum("slow_us").alias("slow_us"),
+                   F.sum(F.col("slow") * F.col("base_us")).alias("base_us")))
+    mean_ms = lambda total: F.col(total) / F.col("contended_writes") / F.lit(1000.0)
+    return (pooled.select("engine", "connections", "contended_writes", mean_ms("slow_us").alias("observed_ms"),
+                          mean_ms("base_us").alias("expected_ms"))
+            .withColumn("slowdown", F.col("observed_ms") / F.col("expected_ms")))
+
+
 def engine_connection_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest-rank latency percentiles pooled over all runs of each engine and connection count.
 

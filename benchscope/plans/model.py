@@ -107,6 +107,26 @@ def validation_chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return curve.unionByName(measured)
 
 
+def multi_server_model_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a queue with one server per connection predicts latency better than M/M/1.
+
+    One server's rate comes from the runs with a single connection of the same
+    session and engine.  Runs with more connections are compared.
+    """
+    per_run = _run_metrics(spark, base_dir)
+    one_server = (queueing.service_rates(per_run.where("connections = 1"), SESSION_KEYS).where("mu > 0")
+                  .withColumnRenamed("mu", "server_rate"))
+    points = (model_points(per_run).where("connections > 1").join(one_server, SESSION_KEYS)
+              .join(per_run.select("run_id", "throughput_tps"), "run_id"))
+    multi = queueing.multi_server_latency(F.col("throughput_tps"), F.col("server_rate"), F.col("connections"))
+    miss = lambda predicted: F.abs(F.col(predicted) - F.col("measured_latency_ms"))
+    return points.select(
+        "run_id", "session_id", "engine", "connections", "measured_latency_ms",
+        F.col("model_latency_ms").alias("single_server_latency_ms"), multi.alias("multi_server_latency_ms"),
+    ).withColumn("multi_server_closer",
+                 F.coalesce(miss("multi_server_latency_ms") < miss("single_server_latency_ms"), F.lit(False)))
+
+
 def connection_scaling_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far ten connections pay off over one, per session and engine.
 

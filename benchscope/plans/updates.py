@@ -185,6 +185,28 @@ def replica_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
             .where("not (mysql_status <=> postgresql_status)"))
 
 
+def in_doubt_order_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose status after a session is uncertain: a write without a known end may still have been committed.
+
+    Such a write matters unless a later commit to the same order replaced it.
+    Only orders with writes in doubt are looked up among the commits.
+    """
+    runs = tables.runs(spark, base_dir).select("run_id", "session_id", "engine")
+    keys = ["session_id", "engine", "order_id"]
+    log = tables.request_log(spark, base_dir).where("op = 'write' and order_id is not null")
+    in_doubt = distinct_requests(log.where("ended_at is null")).join(runs, "run_id").select(*keys, "started_at", "new_status")
+    winner = F.max(F.struct(updates.commit_key().alias("commit"), F.col("new_status").alias("status"))).alias("last")
+    last = updates.committed_writes(log).join(runs, "run_id").groupBy(*keys).agg(winner)
+    orders = tables.orders(spark, base_dir).select(F.col("id").alias("order_id"), "status")
+    open_writes = (in_doubt.join(last, keys, "left")
+                   .where("last is null or last.commit.ended_at <= started_at")
+                   .groupBy(*keys, "new_status", "last").agg(F.count(F.lit(1)).alias("writes")))
+    known = F.when(F.col("last").isNull(), F.col("status")).otherwise(F.col("last.status"))
+    return (open_writes.join(orders, "order_id")
+            .select(*keys, F.col("new_status").alias("possible_status"), known.alias("known_status"), "writes")
+            .where("not (possible_status <=> known_status)"))
+
+
 def write_conflict_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often concurrent runs commit writes to the same order within one UTC minute.
 

@@ -10,7 +10,7 @@ import pytest
 
 from benchscope.plans import (
     analysis, cleaning, generate, ingest, latency, model, quality, reference_sql, reference_sql_names,
-    reports, resources, runs, updates, workload,
+    reports, resources, retention, runs, updates, workload,
 )
 from benchscope.streaming import jobs as streams
 from benchscope.streaming import reference_sql as stream_sql
@@ -18,8 +18,8 @@ from benchscope.streaming import reference_sql_names as stream_sql_names
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
-MODULES = [analysis, cleaning, generate, ingest, latency, model, quality, reports, resources, runs, updates,
-           workload]
+MODULES = [analysis, cleaning, generate, ingest, latency, model, quality, reports, resources, retention, runs,
+           updates, workload]
 
 
 def _job(name):
@@ -33,7 +33,8 @@ DIRTY = ["run_summary_report", "error_breakdown", "apply_status_updates", "valid
          "order_status_distribution", "read_query_full", "orphan_orders", "load_run_reports",
          "ingest_request_log", "session_model_points", "latency_percentiles_exact",
          "concurrency_profile", "order_status_history", "sample_coverage", "clean_benchmark_tables",
-         "model_coverage", "replica_divergence", "restated_run_metrics"]
+         "model_coverage", "replica_divergence", "restated_run_metrics", "archive_old_sessions",
+         "in_doubt_order_statuses", "iterations_to_stable_mean"]
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
