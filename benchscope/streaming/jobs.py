@@ -3,8 +3,10 @@
 Every job:
 
 * reads Parquet files as they arrive, with the declared schema;
-* drops repeated deliveries with streaming ``dropDuplicates`` on the record
-  key, whose state remembers every key, so copies days apart still count once;
+* drops repeated deliveries, so copies days apart still count once: run
+  metrics, model points and the clean log by stored bitmaps of the delivered
+  requests (``deliveries``), the others with streaming ``dropDuplicates``, whose
+  state remembers every key;
 * keeps its progress in a checkpoint, so a stopped job restarts where it
   left off without losing or double counting rows;
 * writes through an idempotent sink (see ``common``) and returns the final
@@ -13,7 +15,7 @@ Every job:
 Run metrics, model points and the orders table are brought up to date with
 every batch: readers of the sink see complete rows between two batches.
 
-State sizes: deduplication keeps one key per distinct record; aggregations
+State sizes: ``dropDuplicates`` keeps one key per distinct record; aggregations
 keep one small row per group (run, minute, order id ...), never raw rows.
 """
 
@@ -30,7 +32,7 @@ from benchscope.operators.updates import ORDER_COLUMNS, last_writes, merge_winne
 from benchscope.schemas import BENCH_ORDERS, HOST_SAMPLES, REQUEST_LOG
 from benchscope.session import materialise
 from benchscope.sources import tables
-from benchscope.streaming import common, live_runs
+from benchscope.streaming import common, deliveries, live_runs
 
 
 def _log_stream(spark: SparkSession, base_dir: str, source: str | None,
@@ -71,7 +73,7 @@ def _advance_runs(out: str):
     write_states = common.changelog_writer(f"{out.rstrip('/')}/runs", ["run_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialise(batch)  # several steps read it, and a stream's batch should be computed once
+        arrived = deliveries.first_deliveries(batch, out, batch_id).drop("host")
         write_states(live_runs.advanced(latest_run_states(batch.sparkSession, out, batch_id), arrived), batch_id)
 
     return write
@@ -84,9 +86,9 @@ def stream_request_metrics(spark: SparkSession, base_dir: str, source: str | Non
 
     ``live_run_metrics`` reads them from ``out_dir`` while the stream goes on.
     """
-    distinct = requests.distinct_requests(live_runs.outcomes(_log_stream(spark, base_dir, source, files_per_trigger)))
+    log = live_runs.outcomes(_log_stream(spark, base_dir, source, files_per_trigger))
     ckpt, out = common.job_dirs(spark, "request_metrics", checkpoint, out_dir)
-    common.run_until_idle(distinct.writeStream.foreachBatch(_advance_runs(out)), ckpt)
+    common.run_until_idle(log.writeStream.foreachBatch(_advance_runs(out)), ckpt)
     return live_run_metrics(spark, base_dir, out)
 
 
@@ -113,7 +115,7 @@ def stream_session_model_points(spark: SparkSession, base_dir: str, source: str
     and engine are replaced together.  ``live_model_points`` reads them while
     the stream goes on.
     """
-    distinct = requests.distinct_requests(live_runs.outcomes(_log_stream(spark, base_dir, source, files_per_trigger)))
+    log = live_runs.outcomes(_log_stream(spark, base_dir, source, files_per_trigger))
     ckpt, out = common.job_dirs(spark, "session_model_points", checkpoint, out_dir)
     advance, runs = _advance_runs(out), tables.runs(spark, base_dir)
     write_points = common.changelog_writer(f"{out.rstrip('/')}/points", MODEL_KEYS)
@@ -133,7 +135,7 @@ def stream_session_model_points(spark: SparkSession, base_dir: str, source: str
         grouped = points.groupBy(*MODEL_KEYS).agg(F.collect_list(point).alias("points"))
         write_points(touched.join(grouped, MODEL_KEYS, "left"), batch_id)
 
-    common.run_until_idle(distinct.writeStream.foreachBatch(write), ckpt)
+    common.run_until_idle(log.writeStream.foreachBatch(write), ckpt)
     return live_model_points(spark, out)
 
 
@@ -252,30 +254,44 @@ def stream_ingest_request_log(spark: SparkSession, base_dir: str, source: str |
     Clean rows land under ``clean/`` partitioned by start date, rejected rows
     under ``quarantine/`` with their reason.
     """
-    distinct = requests.distinct_requests(_log_stream(spark, base_dir, source, files_per_trigger))
+    log = _log_stream(spark, base_dir, source, files_per_trigger)
     runs = tables.runs(spark, base_dir).select("run_id", "session_id", "engine", "connections",
                                                F.lit(True).alias("_known"))
-    labelled = distinct.join(runs, "run_id", "left").withColumn(
-        "reason", F.when(F.col("_known").isNull(), F.lit("unknown_run"))
-        .when(F.col("ended_at") < F.col("started_at"), F.lit("negative_duration"))).drop("_known")
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(runs, "run_id", "left").withColumn(
+            "reason", F.when(F.col("_known").isNull(), F.lit("unknown_run"))
+            .when(F.col("ended_at") < F.col("started_at"), F.lit("negative_duration"))).drop("_known")
+
     ckpt, out = common.job_dirs(spark, "ingest_request_log", checkpoint, out_dir)
     clean_writer = common.batch_writer(f"{out}/clean", partition_by=["start_date"])
     quarantine_writer = common.batch_writer(f"{out}/quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            good = (requests.request_outcomes(batch.where(F.col("reason").isNull()))
-                    .withColumn("start_date", utc_date(F.col("started_at")))
-                    .drop("reason", "logged_at"))
-            clean_writer(good, batch_id)
-            quarantine_writer(batch.where(F.col("reason").isNotNull()), batch_id)
-        finally:
-            batch.unpersist()
-
-    common.run_until_idle(labelled.writeStream.foreachBatch(write), ckpt)
-    clean_schema = (requests.request_outcomes(labelled.drop("reason", "logged_at"))
+        rows = labelled(deliveries.first_deliveries(batch, out, batch_id))
+        good = (requests.request_outcomes(rows.where(F.col("reason").isNull()))
+                .withColumn("start_date", utc_date(F.col("started_at")))
+                .drop("reason", "logged_at"))
+        clean_writer(good, batch_id)
+        quarantine_writer(rows.where(F.col("reason").isNotNull()), batch_id)
+
+    common.run_until_idle(log.writeStream.foreachBatch(write), ckpt)
+    clean_schema = (requests.request_outcomes(labelled(log).drop("reason", "logged_at"))
                     .withColumn("start_date", utc_date(F.col("started_at"))).schema)
     return common.read_appended(spark, f"{out}/clean", clean_schema).select(
         "run_id", "seq", "session_id", "host", "engine", "connections", "op", "order_id",
         "new_status", "started_at", "ended_at", "error", "latency_us", "success")
+
+
+def stream_redelivery_report(spark: SparkSession, base_dir: str, source: str | None = None,
+                             checkpoint: str | None = None, out_dir: str | None = None,
+                             files_per_trigger: int = common.DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Repeated log deliveries per client host, to find clients that resend.
+
+    The rows of a host are published with every batch that holds some of its
+    requests; ``deliveries.live_redeliveries`` reads them from ``out_dir``.
+    """
+    log = _log_stream(spark, base_dir, source, files_per_trigger).select("host", "run_id", "seq")
+    ckpt, out = common.job_dirs(spark, "redelivery_report", checkpoint, out_dir)
+    common.run_until_idle(log.writeStream.foreachBatch(deliveries.advance_redeliveries(out)), ckpt)
+    return deliveries.live_redeliveries(spark, out)

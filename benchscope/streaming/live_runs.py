@@ -26,8 +26,8 @@ _REQUEST_COLUMNS = [field.split()[0] for field in REQUEST.split(", ")]
 
 
 def outcomes(log: DataFrame) -> DataFrame:
-    """What the state needs of each request; error texts are left behind."""
-    return requests.with_outcome(log).select("run_id", *_REQUEST_COLUMNS)
+    """What the state needs of each request, and its host; error texts are left behind."""
+    return requests.with_outcome(log).select("host", "run_id", *_REQUEST_COLUMNS)
 
 
 def advanced(states: DataFrame, arrived: DataFrame) -> DataFrame:

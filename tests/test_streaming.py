@@ -8,7 +8,7 @@ import pytest
 
 from benchscope.operators import metrics, requests
 from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
-from benchscope.streaming import common, jobs, reference_sql
+from benchscope.streaming import common, deliveries, jobs, reference_sql
 from tests.helpers import order_row, request_row, run_row, sample_row, write_tables
 from tests.oracle import assert_same_rows
 
@@ -141,6 +141,32 @@ def test_run_rows_are_right_after_every_batch(spark, streamed, monkeypatch):
     assert seen == list(range(len(log_files)))
 
 
+def test_repeated_deliveries_are_counted_at_any_age(spark, streamed, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_BATCHES", 2)
+    _, log_files, _ = streamed
+    odd = [request_row(5, None, 1.0), request_row(5, None, 1.0), request_row(5, 40_000, 1.0, host=None),
+           request_row(5, 0, 1.0, host=None), request_row(5, 0, 1.0, host="H0")]
+    parts = [*log_files[:3], odd, *log_files[3:], odd[:1]]
+    folder = write_tables(spark, request_log=[row for part in parts for row in part])
+    source, out = (tempfile.mkdtemp(prefix=f"copies-{name}-") for name in ("src", "out"))
+    for first, last in ((0, 4), (4, len(parts))):  # the second call goes on where the first one stopped
+        _write_files(spark, source, parts[first:last], REQUEST_LOG, start=first)
+        report = jobs.stream_redelivery_report(spark, folder, source=source, out_dir=out, files_per_trigger=1)
+    assert_same_rows(report, folder, reference_sql("stream_redelivery_report"))
+
+
+def test_first_deliveries_are_told_from_copies(spark):
+    out, rng, known = tempfile.mkdtemp(prefix="first-"), random.Random(6), set()
+    for batch_id in range(3):
+        keys = [(rng.choice(["a", None]), 1, rng.choice([None, *range(-9, 9), *range(32_760, 32_775), 10**12])) for _ in range(40)]
+        keys = [(host, 1 if host else 2, seq) for host, _, seq in keys]
+        batch = spark.createDataFrame(keys, "host string, run_id bigint, seq bigint")
+        for _ in range(2):  # a replayed batch gives the same rows
+            found = [tuple(row) for row in deliveries.first_deliveries(batch, out, batch_id).collect()]
+            assert sorted(found, key=repr) == sorted(set(keys) - known, key=repr)
+        known |= set(keys)
+
+
 def test_a_log_without_any_good_row_leaves_an_empty_clean_table(spark, streamed):
     folder, _, _ = streamed
     source, out = (tempfile.mkdtemp(prefix=f"bad-{name}-") for name in ("src", "out"))
