@@ -1,9 +1,13 @@
 """Nearest vectors against all products, and licences found and inherited."""
 
+import math
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from benchscope.llm.license_scan import scan_licences
+from benchscope.llm.license_scan import notices, prepared, scan_licences
+from benchscope.llm.license_templates import NOTICES, TITLES
 from benchscope.llm.nearest_vectors import nearest
 
 
@@ -51,3 +55,32 @@ def test_licences_in_headers_titles_and_running_text(spark):
              ("mention", "Some prefer the license of others, and general public opinion varies.")]
     found = {r.path: r.licence for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {name: name for name in expected} | {"inline": "MIT", "mention": None}
+
+
+def test_licences_in_other_spellings_and_short_forms(spark):
+    expected = {"Released under the MIT Licence.": "MIT", "We count birds. It is available under MIT. They sing.": "MIT",
+                "\n  The \"Artistic License\"\n\n Preamble\n": "Artistic-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": "CC0-1.0",
+                "GNU Free Documentation License\n Version 1.3, 3 November 2008": "GFDL-1.3", "Distributed under GPL v2.": "GPL-2.0",
+                "To the extent possible under law, the author has waived all copyright and related rights to this work.": "CC0-1.0",
+                "They walked under the bridge, available to all.": None, "Er kam mit dem Hund under the tree.": None}
+    table = spark.createDataFrame([(text, text) for text in expected], "path string, text string")
+    assert {r.path: r.notice for r in scan_licences(table).collect()} == expected
+
+
+def test_cosines_match_a_plain_calculation(spark):
+    text = "Kindly licensed under the famous MIT license"
+    weights, other, rows = prepared(TITLES, NOTICES)
+    words = text.lower().split()
+    matches = []
+    for anchor, offset, name, size, title, variants, versions, parts in rows:
+        if title or variants or versions:  # the text has none of these
+            continue
+        for at in (i for i, word in enumerate(words) if word == anchor):
+            window = words[max(at - offset, 0):max(at - offset, 0) + size]
+            vector = {word: window.count(word) * weights.get(word, other) for word in window}
+            cosine = sum(value * parts.get(word, 0) for word, value in vector.items()) / math.hypot(*vector.values())
+            if cosine >= 0.3:
+                matches.append((size * cosine, cosine, name))
+    found, = notices(spark.createDataFrame([("a", text)], "path string, text string"), TITLES, NOTICES, least=0.3).collect()
+    _, cosine, name = max(matches)
+    assert (found.notice, found.cosine) == (name, pytest.approx(cosine)) and 0.3 < cosine < 1
