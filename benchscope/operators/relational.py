@@ -49,14 +49,11 @@ def limit_rows(df: DataFrame, n: int = READ_LIMIT, order_by: list[str] | None =
 
 def read_query(users: DataFrame, orders: DataFrame, age: int = MIN_AGE_EXCLUSIVE,
                limit: int = READ_LIMIT) -> DataFrame:
-    """The benchmark read: ``limit`` qualifying rows.
+    """The benchmark read: any ``limit`` qualifying rows.
 
-    The benchmark asks for any ``limit`` rows; taking the lowest order ids
-    makes the answer repeatable and plans as a top-k (``TakeOrderedAndProject``)
-    that keeps only ``limit`` rows per task.
+    Nothing is sorted, so each task stops as soon as it has enough rows.
     """
-    rows = read_query_rows(users, orders, age)
-    return order_details(limit_rows(rows, limit, ["order_id"]))
+    return limit_rows(order_details(read_query_rows(users, orders, age)), limit)
 
 
 def orphan_orders(orders: DataFrame, users: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from benchscope.session import shared_dir
 from benchscope.sources import datasets, tables
 
 DEFAULT_SEED = 42
+ORDERS_PER_BUCKET = 4_000_000
+LEAST_BUCKETS, MOST_BUCKETS = 8, 100_000  # Spark's own limit is the upper one
 
 
 def generate_benchmark_users(spark: SparkSession, base_dir: str, session_id: int | None = None,
@@ -52,12 +54,13 @@ def assign_request_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_benchmark_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             buckets: int = 8) -> DataFrame:
+                             buckets: int | None = None) -> DataFrame:
     """Rewrite users range-partitioned and sorted by age, orders bucketed and sorted by user id.
 
     The age filter then reads few row groups (min/max statistics), and a
     join on ``user_id`` with another table bucketed the same way needs no
     shuffle.  Contents are unchanged; returns the row counts read back.
+    Without ``buckets``, their number follows from the number of orders.
     """
     base = out_dir or f"{shared_dir(spark)}/benchscope/clustered"
     users = tables.users(spark, base_dir)
@@ -66,7 +69,13 @@ def cluster_benchmark_tables(spark: SparkSession, base_dir: str, out_dir: str |
     version = uuid.uuid4().hex
     orders_path = f"{base}/orders/v={version}"
     table_name = f"benchscope_orders_{version[:12]}"
-    (tables.orders(spark, base_dir).write.bucketBy(int(buckets), "user_id").sortBy("user_id")
+    orders = tables.orders(spark, base_dir)
+    if buckets is None:  # the count comes from the files' footers
+        buckets = min(max(LEAST_BUCKETS, -(-orders.count() // ORDERS_PER_BUCKET)), MOST_BUCKETS)
+    # rows of a bucket meet in one task, or in several if a hot user makes it large: few files, no straggler
+    bucket = F.pmod(F.hash("user_id"), F.lit(int(buckets)))
+    gathered = orders.withColumn("_bucket", bucket).hint("rebalance", F.col("_bucket")).drop("_bucket")
+    (gathered.write.bucketBy(int(buckets), "user_id").sortBy("user_id")
      .format("parquet").option("path", orders_path).saveAsTable(table_name))
     def rows(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")

@@ -49,7 +49,8 @@ def test_flagship_pushes_filter_and_prunes_columns(spark, base):
     assert users_scan
     assert "GreaterThan(age,30)" in users_scan[0]
     assert "ReadSchema: struct<id:bigint,name:string,age:int>" in users_scan[0]
-    assert "TakeOrderedAndProject" in plan  # a top-k, not a full sort
+    # any rows will do: tasks stop early instead of ordering all rows
+    assert "Limit" in plan and "TakeOrderedAndProject" not in plan
 
 
 def test_request_dedup_spreads_on_the_request_key(spark, base):
