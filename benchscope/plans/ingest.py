@@ -8,14 +8,13 @@ partitioned by date.  Re-running over the same files gives the same rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchscope.functions.units import BYTES_PER_MIB
 from benchscope.functions.time import utc_date
 from benchscope.operators import requests, samples
-from benchscope.session import shared_dir
+from benchscope.session import materialise, shared_dir
 from benchscope.sources import datasets, tables
 
 CLEAN_FOLDER = "benchscope/clean"
@@ -45,17 +44,14 @@ def clean_requests(labelled: DataFrame) -> DataFrame:
 
 def ingest_request_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean requests table, partitioned by start date; bad rows quarantined with a reason."""
-    labelled = label_requests(tables.request_log(spark, base_dir), tables.runs(spark, base_dir))
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)  # feeds both writes below
-    try:
-        target = clean_dir(spark, out_dir)
-        datasets.write_version(labelled.where(F.col("reason").isNotNull()), target,
-                               "request_quarantine")
-        clean = clean_requests(labelled).withColumn("start_date", utc_date(F.col("started_at")))
-        path = datasets.write_version(clean.select(*REQUEST_COLUMNS, "start_date"), target,
-                                      "requests", partition_by=["start_date"])
-    finally:
-        labelled.unpersist()
+    # feeds both writes below
+    labelled = materialise(label_requests(tables.request_log(spark, base_dir), tables.runs(spark, base_dir)))
+    target = clean_dir(spark, out_dir)
+    datasets.write_version(labelled.where(F.col("reason").isNotNull()), target, "request_quarantine")
+    clean = clean_requests(labelled).withColumn("start_date", utc_date(F.col("started_at")))
+    # rows of a day meet in few tasks, so that not every task writes a file for every day
+    by_day = clean.select(*REQUEST_COLUMNS, "start_date").hint("rebalance", F.col("start_date"))
+    path = datasets.write_version(by_day, target, "requests", partition_by=["start_date"])
     return spark.read.parquet(path).select(*REQUEST_COLUMNS)
 
 

@@ -7,11 +7,13 @@ own; sketches (HyperLogLog++) keep a fixed-size state per group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchscope.functions.random import uniform
-from benchscope.operators import requests, updates
+from benchscope.operators import requests
 from benchscope.sources import tables
 
 LOG_COLUMNS = ["run_id", "seq", "host", "op", "order_id", "new_status", "started_at", "ended_at",
@@ -52,11 +54,16 @@ def sampled_run_metrics(spark: SparkSession, base_dir: str, fraction: float = 0.
 
 def approx_distinct_orders_written(spark: SparkSession, base_dir: str,
                                    rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders updated per session (HyperLogLog++, 1% standard error)."""
-    writes = (updates.committed_writes(tables.request_log(spark, base_dir))
-              .where(F.col("order_id").isNotNull())
-              .select("run_id", "order_id").distinct())
+    """Approximate distinct orders updated per session (HyperLogLog, 1% standard error).
+
+    Each run has a sketch of its own, and only sketches meet in a session.
+    Repeated deliveries do not change a sketch, so they stay in.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))  # log2 of the registers that this error takes
+    written = (F.col("op") == "write") & requests.success_flag() & F.col("order_id").isNotNull()
+    sketches = (tables.request_log(spark, base_dir).where(written)
+                .groupBy("run_id").agg(F.hll_sketch_agg("order_id", size).alias("sketch")))
     runs = tables.runs(spark, base_dir).select("run_id", "session_id")
-    return (writes.join(runs, "run_id", "inner")
+    return (sketches.join(runs, "run_id", "inner")
             .groupBy("session_id")
-            .agg(F.approx_count_distinct("order_id", rsd).alias("distinct_orders")))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_orders")))
