@@ -37,6 +37,8 @@ WORD_SHARE = 2.0 ** -18
 HELD_KEYS = 1_500_000
 # Bytes with their context in one part of the trie, about
 PART_GRAMS = 250_000
+# Bytes scored together, so that memory does not grow with the number of texts
+ASKED_AT_ONCE = 500_000
 END = np.uint64(0xE0D)
 
 U8 = np.uint64(8)
@@ -72,9 +74,12 @@ class Tally:
                 yield from self.rest()
 
     def _merge(self) -> None:
-        keys, place = np.unique(np.concatenate(self.keys), return_inverse=True)
-        self.keys, self.counts = [keys], [np.bincount(place, np.concatenate(self.counts)).astype(np.int64)]
-        self.held = len(keys)
+        keys, counts = np.concatenate(self.keys), np.concatenate(self.counts)
+        self.keys, self.counts = [], []
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        self.keys, self.counts, self.held = [keys[firsts]], [np.add.reduceat(counts, firsts)], len(firsts)
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self.keys:
@@ -218,21 +223,49 @@ def frequent_grams(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndar
     return found["key"].to_numpy().view(np.uint64), np.log10(found["n"].to_numpy() / found["all"].to_numpy())
 
 
-PARCEL = "part bigint, keys binary, n binary, rows binary"
+PARCEL = "part bigint, asked boolean, keys binary, numbers binary"
 
 
-def _parcels(parts: int, keys: np.ndarray, n: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """One row for each part of the trie with all that goes there: 64-bit numbers in a row."""
+def _parcels(parts: int, asked: bool, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """One row for each part of the trie with all that goes there: bytes with their context, and their counts or rows."""
     ending = (keys >> U8) & np.uint64((1 << (8 * (SHARED_ORDER + 1))) - 1)
     part = (mix(ending) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    numbers, firsts = np.unique(part[order], return_index=True)
+    present, firsts = np.unique(part[order], return_index=True)
     cuts = [*firsts.tolist(), len(part)]
-    packed = ([one[order[first:last]].tobytes() for first, last in zip(cuts[:-1], cuts[1:])] for one in (keys, n, rows))
-    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *(pa.array(one, pa.binary()) for one in packed)],
+    packed = ([one[order[first:last]].tobytes() for first, last in zip(cuts[:-1], cuts[1:])] for one in (keys, numbers))
+    return pa.RecordBatch.from_arrays([pa.array(present, pa.int64()), pa.array([asked] * len(present), pa.bool_()),
+                                       *(pa.array(one, pa.binary()) for one in packed)],
                                       names=[field.split()[0] for field in PARCEL.split(", ")])
 
 
+def answers(batches: Iterator[pa.RecordBatch], shorter: ByteTrie) -> Iterator[pa.RecordBatch]:
+    """Summed log10 probabilities by row, from parcels ordered by part, counts before questions.
+
+    Only one part of the trie and ``ASKED_AT_ONCE`` questions are held, however
+    often the bytes of a part are asked for.
+    """
+    part, counts, trie = None, [], None
+    for batch in batches:
+        parts, asked = (np.asarray(batch.column(name).to_numpy(zero_copy_only=False)) for name in ("part", "asked"))
+        cuts = np.flatnonzero((parts[1:] != parts[:-1]) | (asked[1:] != asked[:-1])) + 1
+        for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(parts)]):
+            if parts[first] != part:
+                part, counts, trie = parts[first], [], None
+            keys, numbers = (b"".join(batch.column(name).slice(first, last - first).to_pylist()) for name in ("keys", "numbers"))
+            keys, numbers = np.frombuffer(keys, np.uint64), np.frombuffer(numbers, np.int64)
+            if not asked[first]:
+                counts.append((keys, numbers))
+                continue
+            if trie is None:
+                known = [np.concatenate(one) for one in zip(*counts)] or [np.empty(0, np.uint64), np.empty(0)]
+                trie, counts = ByteTrie(known[0], known[1].astype(float), shorter=shorter), []
+            for begin in range(0, len(keys), ASKED_AT_ONCE):
+                rows, place = np.unique(numbers[begin:begin + ASKED_AT_ONCE], return_inverse=True)
+                scores = np.bincount(place, trie.score(keys[begin:begin + ASKED_AT_ONCE]))
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(scores)], names=["row", "score"])
+
+
 def score_in_parts(asked: DataFrame, counts: DataFrame, shorter: ByteTrie) -> DataFrame:
     """``row`` and ``rest_score``: summed log10 probabilities of the bytes in ``asked(row, grams)``, seen in training or not.
 
@@ -245,26 +278,18 @@ def score_in_parts(asked: DataFrame, counts: DataFrame, shorter: ByteTrie) -> Da
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, n = (np.asarray(batch.column(name)) for name in ("key", "n"))
-            yield _parcels(parts, keys.view(np.uint64), n, np.zeros_like(n))
+            yield _parcels(parts, False, keys.view(np.uint64), n)
 
     def send_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams_ = batch.column("grams")
             keys = np.asarray(grams_.flatten()).view(np.uint64)
             rows = np.repeat(np.asarray(batch.column("row")), np.asarray(grams_.value_lengths()))
-            yield _parcels(parts, keys, np.zeros_like(rows), rows)
-
-    def run(table: pa.Table) -> pa.Table:
-        keys, n, rows = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("keys", "n", "rows"))
-        keys, new = keys.view(np.uint64), n == 0
-        rows, place = np.unique(rows[new], return_inverse=True)
-        if len(rows):
-            trie = ByteTrie(keys[~new], n[~new].astype(float), shorter=shared.value[0])
-            return pa.table({"row": rows, "score": np.bincount(place, trie.score(keys[new]))})
-        return pa.table({"row": rows, "score": np.empty(0)})
+            yield _parcels(parts, True, keys, rows)
 
     return (known.mapInArrow(send_counts, PARCEL).union(asked.mapInArrow(send_questions, PARCEL))
-            .groupBy("part").applyInArrow(run, "row bigint, score double")
+            .repartition("part").sortWithinPartitions("part", "asked")
+            .mapInArrow(lambda batches: answers(batches, shared.value[0]), "row bigint, score double")
             .groupBy("row").agg(F.sum("score").alias("rest_score")))
 
 
@@ -318,10 +343,12 @@ def score_documents(documents: DataFrame, counts: DataFrame) -> DataFrame:
 
     scored = materialise(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         run, "row bigint, doc_id bigint, n_tokens bigint, frequent bigint, frequent_logs double, "
-             "frequent_score double, others array<bigint>, grams array<bigint>"))
-    rare = (scored.select("row", F.explode("others").alias("key")).join(words, "key", "left").groupBy("row")
-            .agg(F.count("n").alias("rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_logs")))
-    rest = score_in_parts(scored.select("row", "grams"), counts, shorter)
+             "frequent_score double, others array<bigint>, grams array<bigint>"), compression="zstd")
+    # stored one after the other, so that their shuffle files never lie side by side
+    rare = materialise(
+        scored.select("row", F.explode("others").alias("key")).join(words, "key", "left").groupBy("row")
+        .agg(F.count("n").alias("rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_logs")))
+    rest = materialise(score_in_parts(scored.select("row", "grams"), counts, shorter))
     each = float(np.log10(total + 0.1 * (distinct + 1)))
     return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens",

@@ -198,6 +198,24 @@ def test_rare_contexts_count_in_byte_scores(spark, monkeypatch):
         assert found == pytest.approx(expected)
 
 
+def test_often_asked_bytes_are_scored_a_few_at_a_time(monkeypatch):
+    # Made-up texts whose bytes all meet in one part of the trie
+    codes = byte_model.grams(pa.array(["ta ri mo " * 50]))[0]
+    known, n = np.unique(codes, return_counts=True)
+    shorter = byte_model.ByteTrie(known, n.astype(float), byte_model.SHARED_ORDER)
+    whole, held, score = byte_model.ByteTrie(known, n.astype(float)), [], byte_model.ByteTrie.score
+    expected = whole.score(codes).sum()
+    monkeypatch.setattr(byte_model, "ASKED_AT_ONCE", 100)
+    monkeypatch.setattr(byte_model.ByteTrie, "score", lambda trie, asked: held.append(len(asked)) or score(trie, asked))
+    parcels = [byte_model._parcels(1, False, known[::2], n[::2]), byte_model._parcels(1, False, known[1::2], n[1::2]),
+               *(byte_model._parcels(1, True, codes, np.full(len(codes), row)) for row in (7, 8))]
+    found = {7: 0.0, 8: 0.0}
+    for batch in byte_model.answers(iter(parcels), shorter):
+        for row in batch.to_pylist():
+            found[row["row"]] += row["score"]
+    assert found == pytest.approx({7: expected, 8: expected}) and max(held) == 100
+
+
 def test_patterns_and_random_field_find_personal_data(spark, nothing, monkeypatch):
     # Made-up contacts and numbers
     card, lines = "4337166598464399", []
