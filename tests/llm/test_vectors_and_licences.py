@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from benchscope.llm.license_scan import notices, prepared, scan_licences
+from benchscope.llm import license_scan
+from benchscope.llm.license_scan import licences_in_corpus, notices, prepared, scan_licences
 from benchscope.llm.license_templates import NOTICES, TITLES
 from benchscope.llm.nearest_vectors import nearest
 
@@ -84,3 +85,13 @@ def test_cosines_match_a_plain_calculation(spark):
     found, = notices(spark.createDataFrame([("a", text)], "path string, text string"), TITLES, NOTICES, least=0.3).collect()
     _, cosine, name = max(matches)
     assert (found.notice, found.cosine) == (name, pytest.approx(cosine)) and 0.3 < cosine < 1
+
+
+def test_documents_have_only_their_own_licence(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(license_scan, "directory", None)  # no directory is looked at
+    # Made-up documents of one source
+    rows = [(1, "Released under the MIT License.", "LICENSE"), (2, "We count birds.", "LICENSE"), (3, None, "LICENSE")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_out}/documents.parquet")
+    found = licences_in_corpus(spark, tmp_out)
+    assert found.columns == ["doc_id", "path", "notice", "cosine", "licence", "inherited_from"]
+    assert {r.doc_id: r.licence for r in found.collect()} == {1: "MIT", 2: None, 3: None}
