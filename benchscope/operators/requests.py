@@ -23,6 +23,7 @@ from benchscope.functions.units import micros_between, to_pct
 
 WARMUP_REQUESTS = 3
 REQUEST_KEY = ["run_id", "seq"]
+REQUESTS_PER_TASK = 500_000
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -32,11 +33,14 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     so a map-side partial dedup would shrink nothing; partitioning up front
     is the one shuffle the dedup needs anyway, and every later step (the
     anti join on the same key, per-run partial aggregates) then runs on all
-    tasks instead of on the scan's few.
+    tasks instead of on the scan's few.  A task holds its requests in memory,
+    so a large log gets more tasks, not larger ones.
     """
     if log.isStreaming:
         return log.dropDuplicates(REQUEST_KEY)
-    return log.repartition(*REQUEST_KEY).dropDuplicates(REQUEST_KEY)
+    tasks = -(-log.count() // REQUESTS_PER_TASK)  # of a stored log, the count comes from the files' footers
+    few = tasks <= log.sparkSession.sparkContext.defaultParallelism
+    return (log.repartition(*REQUEST_KEY) if few else log.repartition(tasks, *REQUEST_KEY)).dropDuplicates(REQUEST_KEY)
 
 
 def success_flag() -> Column:

@@ -1,5 +1,6 @@
 import pytest
 
+from benchscope.operators import requests
 from benchscope.plans import model
 from tests.helpers import request_row, run_row, write_tables
 
@@ -17,3 +18,11 @@ def test_speedup_of_ten_connections_over_one(spark):
     assert (row.session_id, row.engine, row.tps_1, row.tps_10, row.speedup) == (1, "MySQL", 1.0, 2.0, 2.0)
     assert row.efficiency == pytest.approx(0.2)
     assert row.speedup_vs_model == pytest.approx(1.1)
+
+
+def test_a_large_log_gets_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(requests, "REQUESTS_PER_TASK", 10)
+    log = spark.range(400).selectExpr("id % 2 as run_id", "id % 200 as seq")
+    found = requests.distinct_requests(log)
+    assert found.rdd.getNumPartitions() == 40
+    assert found.count() == log.distinct().count()
