@@ -3,7 +3,8 @@
 Two passes give every id its place without sorting or moving texts.  The first
 encodes each partition and counts its ids; prefix sums over the partition
 totals say where each partition begins.  The second cuts every document at the
-multiples of the sequence length.  All sequences are full but the last one.
+multiples of the sequence length, with Spark's own functions, so that no ids go
+through Python again.  All sequences are full but the last one.
 """
 
 from __future__ import annotations
@@ -18,29 +19,29 @@ from pyspark.sql import functions as F
 
 from benchscope.llm.encoding import encoder, word_vocabulary
 from benchscope.llm.words import slices
-from benchscope.session import materialise
+from benchscope.session import TEXTS_TO_PYTHON, materialise
 
 SEQUENCE_TOKENS = 2048
+ID = np.dtype("<u4")
 
 ENCODED = "part int, before bigint, doc_id bigint, ids binary"
-PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
-          "sequence_id bigint, offset bigint, cut_before boolean, cut_after boolean")
 
 
 def encode_partitions(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of every document, numbered within its partition.
 
-    ``before`` counts the ids of the documents that precede it there.
+    ``before`` counts the ids of the documents that precede it there; ``ids``
+    are little-endian unsigned 32-bit numbers.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, starts = model.encode(rows.column("text"), end_id)
-                edges = pa.py_buffer((starts * model.dtype.itemsize).astype(np.int32))
+                edges = pa.py_buffer((starts * ID.itemsize).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(rows.num_rows, part, np.int32)), pa.array(before + starts[:-1]), rows.column("doc_id"),
-                    pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, edges, pa.py_buffer(ids)])],
+                    pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, edges, pa.py_buffer(ids.astype(ID))])],
                     names=["part", "before", "doc_id", "ids"])
                 before += len(ids)
 
@@ -55,34 +56,23 @@ def pack_sequences(documents: DataFrame, tokenizer: str, end_id: int, length: in
     little-endian unsigned 32-bit numbers; ``cut_before`` and ``cut_after``
     mark pieces whose document goes on in the sequence before or after.
     """
-    stored = np.dtype(encoder(tokenizer).dtype)
-    encoded = materialise(encode_partitions(documents, tokenizer, end_id))
-    totals = encoded.groupBy("part").agg(F.expr(f"sum(octet_length(ids)) div {stored.itemsize}").alias("n_ids"))
+    encoded = materialise(encode_partitions(documents, tokenizer, end_id), "zstd", TEXTS_TO_PYTHON).withColumn(
+        "doc_tokens", F.expr(f"octet_length(ids) div {ID.itemsize}"))
+    totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("n_ids"))
     # One row per partition of the first pass: small enough for a single window and a broadcast.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("base"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = []
-            for doc_id, at, data in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "at", "ids"))):
-                ids = np.frombuffer(data, stored).astype("<u4")
-                edges = range((at // length + 1) * length - at, len(ids), length)
-                for start, stop in zip([0, *edges], [*edges, len(ids)]):
-                    sequence, offset = divmod(at + start, length)
-                    pieces.append((doc_id, start, stop - start, ids[start:stop].tobytes(), len(ids), sequence, offset,
-                                   start > 0, stop < len(ids)))
-            columns = zip(*pieces) if pieces else [[]] * len(KINDS)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, KINDS)], names=NAMES)
-
-    placed = encoded.join(F.broadcast(bases), "part").select(
-        "doc_id", (F.col("base") + F.col("before")).alias("at"), "ids")
-    return placed.mapInArrow(cut, PIECES)
-
-
-NAMES = [field.split()[0] for field in PIECES.split(", ")]
-KINDS = [{"bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}[field.split()[1]]
-         for field in PIECES.split(", ")]
+    placed = encoded.join(F.broadcast(bases), "part").withColumn("at", F.col("base") + F.col("before"))
+    pieces = placed.withColumn("sequence_id", F.explode(F.expr(
+        f"sequence(at div {length}, (at + doc_tokens - 1) div {length})")))
+    # Where the sequence begins, counted from the document's first id: below 0 if other documents come first.
+    begin = F.col("sequence_id") * length - F.col("at")
+    start, stop = F.greatest(begin, F.lit(0)), F.least(begin + length, "doc_tokens")
+    ids = F.substring("ids", (start * ID.itemsize + 1).cast("int"), ((stop - start) * ID.itemsize).cast("int"))
+    return pieces.select("doc_id", start.alias("start"), (stop - start).alias("length"), ids.alias("ids"), "doc_tokens",
+                         "sequence_id", (start - begin).alias("offset"), (start > 0).alias("cut_before"),
+                         (stop < F.col("doc_tokens")).alias("cut_after"))
 
 
 def packed_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and returns their
-columns again; the last returns packed sequences.  Between stages the
-documents are stored, so a lost executor costs at most part of one stage.
+columns again; the last returns packed sequences.  Each stage stores the
+documents it keeps, so a lost executor costs at most part of one stage, and
+hands their texts to Python a few MB at a time.
 """
 
 from __future__ import annotations
@@ -15,27 +16,31 @@ from benchscope.llm.packing import pack_sequences
 from benchscope.llm.personal_data import fit_field, mask_documents
 from benchscope.llm.phrase_index import drop_contaminated
 from benchscope.llm.quality_grades import keep_top_grade
-from benchscope.session import materialise
+from benchscope.session import TEXTS_TO_PYTHON, materialise
+
+
+def stored(docs: DataFrame) -> DataFrame:
+    return materialise(docs, rows_to_python=TEXTS_TO_PYTHON)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and toxic documents."""
-    return keep_top_grade(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return stored(keep_top_grade(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return stored(drop_near_duplicates(docs))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with passages of the benchmark."""
-    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return stored(drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return mask_documents(docs, fit_field(docs))
+    return stored(mask_documents(docs, fit_field(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = stage(spark, docs, sf_dir)
     return docs

@@ -4,11 +4,12 @@ import os
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from benchscope.llm.encoding import word_vocabulary
-from benchscope.session import materialise
+from benchscope.session import ROWS_TO_PYTHON, TEXTS_TO_PYTHON, materialise
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -63,3 +64,16 @@ def test_grading_returns_documents_and_keeps_most_good_ones(spark, sf0001):
     kept_ids = {row.doc_id for row in kept.select("doc_id").collect()}
     good_ids = {row.doc_id for row in good.collect()}
     assert len(kept_ids & good_ids) >= 0.9 * len(good_ids)
+
+
+def test_masking_takes_a_bounded_number_of_texts_at_once(spark, tmp_out, monkeypatch):
+    def count(documents, field):
+        sizes = lambda batches: (pa.RecordBatch.from_pydict({"rows": [batch.num_rows]}) for batch in batches)
+        return documents.select("doc_id").mapInArrow(sizes, "rows bigint")
+
+    monkeypatch.setattr(corpus_pipeline, "mask_documents", count)
+    monkeypatch.setattr(corpus_pipeline, "fit_field", lambda documents: None)
+    before = spark.conf.get(ROWS_TO_PYTHON, None)
+    sizes = [row.rows for row in corpus_pipeline.mask_personal_data(spark, spark.range(0, 5000, 1, 1).toDF("doc_id"), tmp_out).collect()]
+    assert sum(sizes) == 5000 and max(sizes) == TEXTS_TO_PYTHON
+    assert spark.conf.get(ROWS_TO_PYTHON, None) == before

@@ -108,6 +108,13 @@ def test_packed_sequences_hold_every_id_once(documents, texts, tokenizer, nothin
     assert packing.pack_sequences(nothing, tokenizer, end_id=1).count() == 0
 
 
+def test_packing_cuts_stored_ids_without_python(documents, tokenizer, capsys):
+    packing.pack_sequences(documents, tokenizer, end_id=1, length=64).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan or "FileScan parquet" in plan
+    assert "Arrow" not in plan and "Python" not in plan
+
+
 def test_near_duplicates_match_all_pairs(spark, nothing):
     rng = np.random.default_rng(5)
     texts = {0: None, 1: "", 2: "a b", 3: "A b"}
