stream_ingest_request_log: read arriving files twice, not three times

Symptom: A batch of arriving log files was scanned three times, and the stored new requests were scanned twice, once only to look for rows to quarantine.
Evidence: For 4.9 million logged requests the job read 29.5 million rows. The bitmaps of delivered requests were computed twice, because their merge uses them twice, and the reason for rejecting a row was only known after it had been stored.
Fix: The bitmaps of a batch are stored once and merged from there. New requests are stored together with their run's labels and the reason for rejecting them, so the quarantine step skips files without rejected rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1626 -> 1434 s, shuffle 1.99 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.48 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 505 -> 509 MB; at 6 GB of input CPU 7332 -> 7039 s, shuffle 19.72 -> 20.25 GB, spill 0.00 -> 0.00 GB, read 32.54 -> 21.56 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 675 -> 594 MB; with hot keys, at 1 GB of input CPU 1595 -> 1452 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.57 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 505 -> 509 MB.

@@ -8,6 +8,7 @@ itself holds no state that grows with the log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -43,18 +44,26 @@ def merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
                          .agg(F.sum("deliveries").alias("deliveries"), F.bitmap_or_agg("bits").alias("bits")))
 
 
-def first_deliveries(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """Requests of ``batch`` that no earlier batch held, once each; its bitmaps are stored under ``out_dir``."""
+def first_deliveries(batch: DataFrame, out_dir: str, batch_id: int,
+                     labelled: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Requests of ``batch`` that no earlier batch held, once each; its bitmaps are stored under ``out_dir``.
+
+    Every use of ``batch`` reads the arrived files anew and in full: once for
+    the bitmaps, once for the requests.  The requests are stored with the
+    columns that ``labelled`` adds, so readers can filter on them in the scan.
+    """
     known = bitmaps_so_far(batch.sparkSession, out_dir, batch_id)
-    common.changelog_writer(_bitmap_folder(out_dir), BITMAP_KEYS)(merged(known, delivered(batch)), batch_id)
+    arrived = materialise(delivered(batch))
+    common.changelog_writer(_bitmap_folder(out_dir), BITMAP_KEYS)(merged(known, arrived), batch_id)
     bit = F.bitmap_bit_position("seq")
     stored = known.select(*(F.col(name).alias(f"_{name}") for name in BITMAP_KEYS), "bits")
     same = (F.col("host").eqNullSafe(F.col("_host")) & F.col("run_id").eqNullSafe(F.col("_run_id"))
             & F.bitmap_bucket_number("seq").eqNullSafe(F.col("_bucket")))
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
     seen_before = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
-    return materialise(batch.dropDuplicates(REQUEST_KEY).join(stored, same, "left")
-                       .where(F.col("bits").isNull() | ~seen_before).select(*batch.columns))
+    first = (batch.dropDuplicates(REQUEST_KEY).join(stored, same, "left")
+             .where(F.col("bits").isNull() | ~seen_before).select(*batch.columns))
+    return materialise(labelled(first) if labelled else first)
 
 
 def host_rows(bitmaps: DataFrame) -> DataFrame:

@@ -268,7 +268,7 @@ def stream_ingest_request_log(spark: SparkSession, base_dir: str, source: str |
     quarantine_writer = common.batch_writer(f"{out}/quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = labelled(deliveries.first_deliveries(batch, out, batch_id))
+        rows = deliveries.first_deliveries(batch, out, batch_id, labelled)
         good = (requests.request_outcomes(rows.where(F.col("reason").isNull()))
                 .withColumn("start_date", utc_date(F.col("started_at")))
                 .drop("reason", "logged_at"))

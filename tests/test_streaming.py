@@ -5,6 +5,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from benchscope.operators import metrics, requests
 from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
@@ -173,3 +174,34 @@ def test_a_log_without_any_good_row_leaves_an_empty_clean_table(spark, streamed)
     _write_files(spark, source, [[request_row(77, 1, 5.0, 3.0)]], REQUEST_LOG)  # no such run
     assert jobs.stream_ingest_request_log(spark, folder, source=source, out_dir=out).count() == 0
     assert common.read_appended(spark, f"{out}/quarantine").count() == 1
+
+
+def test_a_batch_is_read_once_for_its_bitmaps_and_once_for_its_requests(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        read.add(1)
+        return key
+
+    keys = [("a", 1, seq % 30) for seq in range(40)] + [("a", 1, None), ("b", None, 3)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(keys, 2).map(counted), "host string, run_id bigint, seq bigint")
+    found = deliveries.first_deliveries(batch, tempfile.mkdtemp(prefix="read-"), 0, lambda rows: rows.withColumn("odd", F.when(F.col("seq").isNull(), "x")))
+    assert sorted(map(tuple, found.drop("odd").collect()), key=repr) == sorted(set(keys), key=repr)
+    assert read.value == 2 * len(keys)
+    # the added column is stored, so files without such rows can be skipped
+    odd = found.where(F.col("odd").isNotNull())
+    assert "IsNotNull(odd)" in odd._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in odd.collect()] == [("a", 1, None, "x")]
+
+
+def test_rejected_requests_are_quarantined_once_with_their_reason(spark, streamed):
+    folder, _, _ = streamed
+    source, out = (tempfile.mkdtemp(prefix=f"rejected-{name}-") for name in ("src", "out"))
+    good = [request_row(1, 1, 5.0), request_row(1, 2, 5.0, error=""), request_row(2, 1, 5.0, ended=False)]
+    bad = [request_row(77, 1, 5.0), request_row(1, 3, 5.0, -3.0)]  # no such run; ended before it started
+    _write_files(spark, source, [good + bad, good[:2] + bad[1:], [request_row(77, 2, 6.0), *good]], REQUEST_LOG)
+    clean = jobs.stream_ingest_request_log(spark, folder, source=source, out_dir=out, files_per_trigger=1)
+    assert sorted((r.run_id, r.seq, r.engine is not None, r.success) for r in clean.collect()) == [
+        (1, 1, True, True), (1, 2, True, False), (2, 1, True, False)]
+    rejected = common.read_appended(spark, f"{out}/quarantine").select("run_id", "seq", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [(1, 3, "negative_duration"), (77, 1, "unknown_run"), (77, 2, "unknown_run")]
