@@ -73,11 +73,14 @@ def warmup_keys(requests: DataFrame, warmup: int = WARMUP_REQUESTS) -> DataFrame
             .distinct())
 
 
-def drop_warmup(requests: DataFrame, warmup: int = WARMUP_REQUESTS) -> DataFrame:
-    """The run's attempts: every request except its warm-up requests."""
+def drop_warmup(requests: DataFrame, warmup: int = WARMUP_REQUESTS, keys: DataFrame | None = None) -> DataFrame:
+    """The run's attempts: every request except its warm-up requests.
+
+    ``keys`` are those of the warm-up requests, where they are known already.
+    """
     if warmup <= 0:
         return requests
-    return requests.join(warmup_keys(requests, warmup), REQUEST_KEY, "left_anti")
+    return requests.join(warmup_keys(requests, warmup) if keys is None else keys, REQUEST_KEY, "left_anti")
 
 
 def mark_warmup(requests: DataFrame, warmup: int = WARMUP_REQUESTS) -> DataFrame:

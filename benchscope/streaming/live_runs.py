@@ -7,15 +7,17 @@ lower ones push out can never be a warm-up again and is added to the sums.
 The state is of constant size, and after each batch it equals what a batch job
 would compute from the requests so far, in whatever order they arrived.
 
-Only runs with requests in the batch are read, merged and written.
+Only runs with requests in the batch are read, merged and written.  The batch
+itself is read twice: for the lowest requests of its runs, and for the sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchscope.operators import requests
+from benchscope.session import materialise
 
 SUMS = "attempts bigint, successes bigint, latency_sum_us bigint, first_start timestamp, last_end timestamp"
 REQUEST = "seq bigint, success boolean, latency_us bigint, started_at timestamp, ended_at timestamp"
@@ -30,13 +32,21 @@ def outcomes(log: DataFrame) -> DataFrame:
     return requests.with_outcome(log).select("host", "run_id", *_REQUEST_COLUMNS)
 
 
+def lowest_requests(arrived: DataFrame) -> DataFrame:
+    """The requests of each run that are its warm-up if no lower ones have arrived before."""
+    rank = F.dense_rank().over(Window.partitionBy("run_id").orderBy("seq"))
+    return arrived.withColumn("_rank", rank).where(F.col("_rank") <= requests.WARMUP_REQUESTS).drop("_rank")
+
+
 def advanced(states: DataFrame, arrived: DataFrame) -> DataFrame:
     """New states of the runs in ``arrived``, distinct outcomes that are stored and not yet in ``states``."""
-    touched = arrived.select("run_id").distinct()
-    before = states.join(touched, "run_id", "left_semi")
-    pool = arrived.unionByName(before.select("run_id", F.inline("lowest")))
-    lowest = pool.join(requests.warmup_keys(pool), requests.REQUEST_KEY, "left_semi")
-    counted = requests.drop_warmup(pool).groupBy("run_id").agg(*requests.outcome_aggregates())
+    candidates = materialise(lowest_requests(arrived))  # a few of every run in the batch
+    before = states.join(candidates.select("run_id").distinct(), "run_id", "left_semi")
+    earlier = before.select("run_id", F.inline("lowest"))
+    candidates = candidates.unionByName(earlier)
+    lowest = materialise(candidates.join(requests.warmup_keys(candidates), requests.REQUEST_KEY, "left_semi"))
+    counted = (requests.drop_warmup(arrived.unionByName(earlier), keys=lowest.select(*requests.REQUEST_KEY))
+               .groupBy("run_id").agg(*requests.outcome_aggregates()))
     sums = (before.select("run_id", *_SUM_COLUMNS).unionByName(counted).groupBy("run_id")
             .agg(*(F.sum(name).alias(name) for name in _SUM_COLUMNS[:3]),
                  F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end")))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from benchscope.operators import metrics, requests
 from benchscope.schemas import HOST_SAMPLES, REQUEST_LOG
-from benchscope.streaming import common, deliveries, jobs, reference_sql
-from tests.helpers import order_row, request_row, run_row, sample_row, write_tables
+from benchscope.streaming import common, deliveries, jobs, live_runs, reference_sql
+from tests.helpers import order_row, request_row, run_row, sample_row, ts, write_tables
 from tests.oracle import assert_same_rows
 
 
@@ -205,3 +205,27 @@ def test_rejected_requests_are_quarantined_once_with_their_reason(spark, streame
         (1, 1, True, True), (1, 2, True, False), (2, 1, True, False)]
     rejected = common.read_appended(spark, f"{out}/quarantine").select("run_id", "seq", "reason").collect()
     assert sorted(map(tuple, rejected)) == [(1, 3, "negative_duration"), (77, 1, "unknown_run"), (77, 2, "unknown_run")]
+
+
+def test_run_states_advance_with_two_reads_of_a_batch(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(request):
+        read.add(1)
+        return request
+
+    def advanced(states, numbers):
+        rows = [(run, seq, seq != 4, 1000, ts(seq or 0), ts((seq or 0) + 1)) for run, seq in numbers]
+        batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), f"run_id bigint, {live_runs.REQUEST}")
+        return spark.createDataFrame(live_runs.advanced(states, batch).collect(), live_runs.STATE)
+
+    def summary(states):
+        return sorted((r.run_id, r.attempts, r.successes, r.first_start, r.last_end, [q.seq for q in r.lowest]) for r in states.collect())
+
+    # a request without a number takes the place of the lowest one, but counts as an attempt
+    first = advanced(spark.createDataFrame([], live_runs.STATE), [(1, 5), (1, 4), (1, 8), (1, 6), (2, 1), (3, None), (3, 0), (3, 1), (3, 2), (None, 1)])
+    assert read.value == 2 * 10
+    assert summary(first) == [(1, 1, 1, ts(8), ts(9), [4, 5, 6]), (2, 0, 0, None, None, [1]), (3, 2, 2, ts(0), ts(3), [0, 1])]
+    # lower numbers push 5 and 6 out of the warm-up; runs without new requests have no new state
+    assert summary(advanced(first, [(1, 2), (1, 3), (1, 9)])) == [(1, 4, 4, ts(5), ts(10), [2, 3, 4])]
+    assert summary(advanced(first, [])) == []
